@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payscope.functions.models import load
+from payscope.session import ship_package
 
 
 def _col(c):
@@ -24,6 +25,7 @@ def _col(c):
 
 def embed(text: Column | str, encoder, batch_size: int = 256) -> Column:
     """``array<float>`` vector of each text; null texts encode as empty text."""
+    ship_package()
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def _embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -39,6 +41,7 @@ def embed(text: Column | str, encoder, batch_size: int = 256) -> Column:
 
 def pair_cosine(text1: Column | str, text2: Column | str, encoder) -> Column:
     """Cosine similarity of two texts' vectors; null when either vector is all zeros."""
+    ship_package()
 
     @F.pandas_udf(T.DoubleType())
     def _cos(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -63,6 +66,7 @@ CLASSIFICATION = T.StructType([T.StructField("label", T.StringType()), T.StructF
 
 def classify(text: Column | str, classifier) -> Column:
     """``struct<label, score>`` from the classifier, labels passed through unchanged."""
+    ship_package()
 
     @F.pandas_udf(CLASSIFICATION)
     def _classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -77,6 +81,7 @@ def classify(text: Column | str, classifier) -> Column:
 def generate(prompt: Column | str, key: Column | str, generator, seed: int = 42, max_new_tokens: int = 100,
              temperature: float = 0.7, do_sample: bool = True) -> Column:
     """Raw generated text per prompt, seeded by ``(seed, key)`` so reruns repeat."""
+    ship_package()
 
     @F.pandas_udf(T.StringType())
     def _generate(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:

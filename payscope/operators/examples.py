@@ -47,3 +47,56 @@ def prompts(queries: DataFrame, collected: DataFrame, template: str = "inline")
         "examples_text",
         render_prompt("transaction", "examples_text", template).alias("prompt"),
     )
+
+
+# ----------------------------------------------------------- reference SQL
+
+
+def _examples_sql(hits_sql: str) -> dict[str, str]:
+    from payscope.functions.text import render_prompt_duck
+    from payscope.operators.index import EXPORT_ID_TO_TEXT_SQL
+    from payscope.operators.queries import VALID_QUERIES_DUCK
+
+    lookup = f"""
+SELECT h.query_id, h.rank, h.transaction_id, h.distance, m.text
+FROM ({hits_sql}) h JOIN ({EXPORT_ID_TO_TEXT_SQL}) m USING (transaction_id) WHERE m.text IS NOT NULL
+"""
+    collect = f"""
+SELECT q.query_id, coalesce(list(e.text ORDER BY e.rank) FILTER (WHERE e.text IS NOT NULL), []::VARCHAR[]) AS examples,
+       coalesce(array_to_string(list(e.text ORDER BY e.rank) FILTER (WHERE e.text IS NOT NULL), '; '), '') AS examples_text
+FROM {VALID_QUERIES_DUCK} q LEFT JOIN ({lookup}) e USING (query_id) GROUP BY q.query_id
+"""
+    prompt = f"""
+SELECT q.query_id, q.transaction, c.examples, c.examples_text,
+       {render_prompt_duck('q.transaction', 'c.examples_text')} AS prompt
+FROM {VALID_QUERIES_DUCK} q JOIN ({collect}) c USING (query_id)
+"""
+    return {"lookup": lookup, "collect": collect, "prompt": prompt}
+
+
+def _build():
+    from payscope.operators.queries import KNN_SEARCH_FRAUD_ONLY_SQL, KNN_SEARCH_SQL
+
+    return _examples_sql(KNN_SEARCH_SQL), _examples_sql(KNN_SEARCH_FRAUD_ONLY_SQL)
+
+
+_ALL, _FRAUD = _build()
+LOOKUP_EXAMPLES_SQL = _ALL["lookup"]
+COLLECT_EXAMPLES_SQL = _ALL["collect"]
+SIMILAR_TRANSACTIONS_PROMPT_SQL = _ALL["prompt"]
+SIMILAR_FRAUD_PROMPT_SQL = _FRAUD["prompt"]
+
+def _share():
+    from payscope.operators.queries import KNN_SEARCH_SQL, VALID_QUERIES_DUCK
+
+    return f"""
+SELECT q.query_id, CAST(count(h.transaction_id) AS INTEGER) AS neighbours,
+       CAST(count(h.transaction_id) FILTER (WHERE h.transaction_id IN
+            (SELECT transaction_id FROM transactions WHERE is_fraud = 1)) AS INTEGER) AS fraud_neighbours,
+       CAST(count(h.transaction_id) FILTER (WHERE h.transaction_id IN
+            (SELECT transaction_id FROM transactions WHERE is_fraud = 1)) AS DOUBLE) / count(h.transaction_id) AS fraud_share
+FROM {VALID_QUERIES_DUCK} q LEFT JOIN ({KNN_SEARCH_SQL}) h USING (query_id) GROUP BY q.query_id
+"""
+
+
+NEIGHBOUR_FRAUD_SHARE_SQL = _share()

@@ -303,3 +303,23 @@ SELECT m.transaction_id, m.text AS stored_text, v.current_versions
 FROM m JOIN v USING (transaction_id)
 WHERE m.text IS NULL OR NOT EXISTS (SELECT 1 FROM t WHERE t.transaction_id = m.transaction_id AND t.text = m.text)
 """
+
+
+def index_neighbours_sql(k: int = 5) -> str:
+    """Brute-force top-k other ids over the current vector per id, in DuckDB."""
+    dist = (
+        "list_reduce(list_transform(list_zip(a.embedding, b.embedding), "
+        "lambda p: (CAST(p[1] AS DOUBLE) - CAST(p[2] AS DOUBLE)) * (CAST(p[1] AS DOUBLE) - CAST(p[2] AS DOUBLE))), "
+        "lambda x, y: x + y)"
+    )
+    return f"""
+WITH c AS ({_CURRENT_DUCK})
+SELECT transaction_id, CAST(rank AS INTEGER) AS rank, neighbour_id, distance FROM (
+  SELECT a.transaction_id, b.transaction_id AS neighbour_id, {dist} AS distance,
+         row_number() OVER (PARTITION BY a.transaction_id ORDER BY {dist}, b.transaction_id) AS rank
+  FROM c a JOIN c b ON a.transaction_id <> b.transaction_id)
+WHERE rank <= {k}
+"""
+
+
+INDEX_NEIGHBOURS_SQL = index_neighbours_sql()

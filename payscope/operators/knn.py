@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payscope.schemas import INDEX_WIDTH
+from payscope.session import ship_package
 
 # Largest query matrix (float32 bytes) shipped to every executor by broadcast.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -219,6 +220,7 @@ def knn_join(
     ranks ordered by distance then id; with ``exclude_self`` a query never
     matches an index row of its own id.
     """
+    ship_package(queries.sparkSession)
     cap_rows = max(1, max_broadcast_bytes // (4 * width + 8))
     q = queries.select(F.col("query_id").cast("bigint"), F.col("qvec").cast("array<float>"))
     x = index.select(F.col("transaction_id").cast("bigint"), F.col("embedding").cast("array<float>"))

@@ -70,3 +70,36 @@ SELECT query_id, {_QREASON_DUCK} IS NULL AS valid, {_QREASON_DUCK} AS reason FRO
 """
 
 DEDUPE_QUERIES_SQL = f"SELECT * FROM {DISTINCT_QUERIES_DUCK}"
+
+# The index as SQL states it: valid stored rows rounded to float.
+INDEX_ROWS_DUCK = (
+    "(SELECT transaction_id, CAST(embedding AS FLOAT[]) AS embedding FROM embedding_batches "
+    "WHERE embedding IS NOT NULL AND len(embedding) = 384 AND "
+    "len(list_filter(embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0)"
+)
+
+
+def knn_sql(index_rows: str = INDEX_ROWS_DUCK, k: int = 5) -> str:
+    """Brute-force top-k in DuckDB: every valid query against every index row."""
+    dist = (
+        "list_reduce(list_transform(list_zip(q.embedding, x.embedding), "
+        "lambda p: (CAST(p[1] AS DOUBLE) - CAST(p[2] AS DOUBLE)) * (CAST(p[1] AS DOUBLE) - CAST(p[2] AS DOUBLE))), "
+        "lambda a, b: a + b)"
+    )
+    return f"""
+SELECT query_id, CAST(rank AS INTEGER) AS rank, transaction_id, distance FROM (
+  SELECT q.query_id, x.transaction_id, {dist} AS distance,
+         row_number() OVER (PARTITION BY q.query_id ORDER BY {dist}, x.transaction_id) AS rank
+  FROM {VALID_QUERIES_DUCK} q, {index_rows} x)
+WHERE rank <= {k}
+"""
+
+
+KNN_SEARCH_SQL = knn_sql()
+
+FRAUD_INDEX_ROWS_DUCK = (
+    f"(SELECT * FROM {INDEX_ROWS_DUCK} WHERE transaction_id IN "
+    "(SELECT transaction_id FROM transactions WHERE is_fraud = 1))"
+)
+
+KNN_SEARCH_FRAUD_ONLY_SQL = knn_sql(FRAUD_INDEX_ROWS_DUCK)

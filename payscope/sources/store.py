@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from payscope.functions.vectors import from_wide
 from payscope.operators import index as ix
 from payscope.schemas import INDEX_ENCODER, INDEX_WIDTH
+from payscope.session import ship_package
 
 REQUIRED_BATCH_COLUMNS = ("transaction_id", "text", "embedding")
 
@@ -212,6 +213,7 @@ def validate_batch_files(spark: SparkSession, root: str, required: tuple[str, ..
     Files are listed with the ``binaryFile`` source without reading their
     content; each task opens only the Parquet footers of its files.
     """
+    ship_package(spark)
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")

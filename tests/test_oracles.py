@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from payscope.operators import explore, index, log, queries as query_ops
-from payscope.plans import profile, search, store
+from payscope.operators import examples, explore, index, log, queries as query_ops, training
+from payscope.plans import explain, profile, search, store, train
 from tests.conftest import assert_same_rows, duck, sf_dir
 
 CASES = {
@@ -35,6 +35,19 @@ CASES = {
     "wide_embeddings_roundtrip": (store.wide_embeddings_roundtrip, index.WIDE_EMBEDDINGS_ROUNDTRIP_SQL),
     "validate_queries": (search.validate_queries, query_ops.VALIDATE_QUERIES_SQL),
     "dedupe_queries": (search.dedupe_queries, query_ops.DEDUPE_QUERIES_SQL),
+    "knn_search": (search.knn_search, query_ops.KNN_SEARCH_SQL),
+    "knn_search_fraud_only": (search.knn_search_fraud_only, query_ops.KNN_SEARCH_FRAUD_ONLY_SQL),
+    "lookup_examples": (search.lookup_examples, examples.LOOKUP_EXAMPLES_SQL),
+    "collect_examples": (search.collect_examples, examples.COLLECT_EXAMPLES_SQL),
+    "similar_transactions_prompt": (search.similar_transactions_prompt, examples.SIMILAR_TRANSACTIONS_PROMPT_SQL),
+    "similar_fraud_prompt": (search.similar_fraud_prompt, examples.SIMILAR_FRAUD_PROMPT_SQL),
+    "neighbour_fraud_share": (search.neighbour_fraud_share, examples.NEIGHBOUR_FRAUD_SHARE_SQL),
+    "index_neighbours": (search.index_neighbours, index.INDEX_NEIGHBOURS_SQL),
+    "render_prompt": (explain.render_prompt, log.RENDER_PROMPT_SQL),
+    "strip_prompt": (explain.strip_prompt_job, log.STRIP_PROMPT_SQL),
+    "latest_justification_per_query": (explain.latest_justification_per_query, log.LATEST_JUSTIFICATION_PER_QUERY_SQL),
+    "justification_failures": (explain.justification_failures, log.JUSTIFICATION_FAILURES_SQL),
+    "load_labeled_pairs": (train.load_labeled_pairs, training.LOAD_LABELED_PAIRS_SQL),
 }
 
 
