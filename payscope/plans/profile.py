@@ -75,3 +75,22 @@ def row_text_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_text_short(spark: SparkSession, data_dir: str) -> DataFrame:
     return xp.row_texts(transactions(spark, data_dir), with_device=False)
+
+
+def generate_transactions(spark: SparkSession, data_dir: str, seed: int = 42, fraud_rate: float = 0.005) -> DataFrame:
+    """Generate as many synthetic rows as the stored table holds and append them to a new table in batches.
+
+    The stored table gives the column order and types and the row count; the
+    end time is its latest timestamp, so reruns repeat the same rows.
+    """
+    from payscope.operators.generate import transactions_frame
+
+    source = transactions(spark, data_dir)
+    stats = source.agg(F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("end")).first()
+    location = run_dir(spark, "transactions_generated")
+    name = tb.table_name_for(location, "transactions_generated")
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in source.schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{location}'")
+    rows = transactions_frame(spark, int(stats["n"]), seed=seed, end_time=stats["end"], fraud_rate=fraud_rate)
+    tb.append_transactions(rows, name)
+    return spark.table(name)

@@ -115,3 +115,22 @@ def validate_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return qs.dedupe_queries(read_table(spark, data_dir, "fraud_queries"))
+
+
+def approx_knn_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """About the five nearest index rows per valid query, probing a quarter of the IVF lists."""
+    from payscope.operators.ann import ivf_join
+
+    return ivf_join(search_queries(spark, data_dir), search_index(spark, data_dir), k=k)
+
+
+def approx_index_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """About the five nearest other ids of every indexed id, over the current vector per id."""
+    from payscope.operators.ann import ivf_join
+
+    current = ix.current_vectors(ix.valid_rows(read_table(spark, data_dir, "embedding_batches")))
+    queries = current.select(F.col("transaction_id").alias("query_id"), F.col("embedding").alias("qvec"))
+    hits = ivf_join(queries, current.select("transaction_id", "embedding"), k=k, exclude_self=True)
+    return hits.select(
+        F.col("query_id").alias("transaction_id"), "rank", F.col("transaction_id").alias("neighbour_id"), "distance"
+    )

@@ -85,3 +85,14 @@ def validate_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "batch_files")
     store.write_batch_files(batches(spark, data_dir), root)
     return store.validate_batch_files(spark, root)
+
+
+def random_placeholder_index(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    """A seeded placeholder index of ``n`` vectors with the stored batches' width."""
+    from payscope.operators.generate import random_vectors
+
+    widths = batches(spark, data_dir).where(F.col("embedding").isNotNull()).agg(
+        F.mode(F.size("embedding")).alias("w")
+    ).first()
+    width = int(widths["w"]) if widths and widths["w"] is not None else 384
+    return random_vectors(spark, n, width, seed)
