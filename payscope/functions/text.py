@@ -76,21 +76,22 @@ def amount_text(c: Column | str) -> Column:
     the point: 10.0, 0.0001, 12500000.0, -56.7. NaN and infinities print as
     nan, inf and -inf. Java's own printing is not always shortest for 16 or more
     significant digits, so such values are re-printed at 15, 16 or 17 digits
-    and the first that reads back exactly is kept.
+    and the first that reads back exactly is kept (subnormals try every length).
     """
     v = F.col(c) if isinstance(c, str) else c
     java = v.cast("string")
     mantissa_digits = F.regexp_replace(F.regexp_replace(java, r"[eE].*$", ""), r"[^0-9]", "")
     significant = F.length(F.regexp_replace(F.regexp_replace(mantissa_digits, "^0+", ""), "0+$", ""))
-    f15 = F.format_string("%.14e", v)
-    f16 = F.format_string("%.15e", v)
-    f17 = F.format_string("%.16e", v)
-    shortest = (
-        F.when(significant < 16, java)
-        .when(f15.cast("double") == v, f15)
-        .when(f16.cast("double") == v, f16)
-        .otherwise(f17)
-    )
+    subnormal = (F.abs(v) < F.lit(2.2250738585072014e-308)) & (v != 0)
+    shortest = F.when((significant < 16) & ~subnormal, java)
+    # Normal doubles: 15 significant digits always read back when fewer suffice,
+    # so 15, 16 and 17 are the only candidates. Subnormals have less precision
+    # and try every length.
+    for digits in range(1, 18):
+        candidate = F.format_string(f"%.{digits - 1}e", v)
+        ok = candidate.cast("double") == v
+        shortest = shortest.when((subnormal | F.lit(digits >= 15)) & ok, candidate)
+    shortest = shortest.otherwise(java)
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(v), F.lit("nan"))
