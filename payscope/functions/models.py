@@ -75,12 +75,17 @@ class HashingEncoder:
 
     def hashed(self, texts) -> np.ndarray:
         out = np.zeros((len(texts), self.dim), dtype=np.float64)
+        rows, slots, signs = [], [], []
         for i, text in enumerate(texts):
             if not text:
                 continue
             for tok in str(text).lower().split():
                 slot, sign = _token_slot(tok, self.dim)
-                out[i, slot] += sign
+                rows.append(i)
+                slots.append(slot)
+                signs.append(sign)
+        if rows:
+            np.add.at(out, (np.asarray(rows), np.asarray(slots)), np.asarray(signs))
         return out
 
     def encode(self, texts) -> np.ndarray:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The prompt the explanation service sends, with its two placeholders.
@@ -44,79 +44,86 @@ WHITESPACE_CHARS = (
 )
 
 
-def _to_plain(s: Column) -> Column:
-    """Rewrite a number printed as ``d.ddd``, ``d.dddE7`` or ``d.ddde-05`` in plain decimal notation.
+def _shortest(v: Column, java: Column) -> Column:
+    """Shortest round-tripping digits of a double, as Java prints it or re-printed in ``%e`` form.
 
-    The result has no exponent, no redundant leading zeros, and at least one
-    digit after the point, with trailing zeros removed.
+    Java's own printing is not always shortest for 16 or more significant
+    digits, so such values are re-printed at 15, 16 or 17 digits and the
+    first that reads back exactly is kept; subnormals try every length.
+    Normal doubles need no more: 15 digits always read back when fewer suffice.
     """
-    neg = s.startswith("-")
-    body = F.regexp_replace(s, "^-", "")
-    int_part = F.regexp_extract(body, r"^([0-9]*)", 1)
-    frac = F.regexp_extract(body, r"^[0-9]*\.?([0-9]*)", 1)
+    mantissa_digits = F.regexp_replace(F.regexp_replace(java, r"[eE].*$", ""), r"[^0-9]", "")
+    significant = F.length(F.regexp_replace(F.regexp_replace(mantissa_digits, "^0+", ""), "0+$", ""))
+    subnormal = (F.abs(v) < F.lit(2.2250738585072014e-308)) & (v != 0)
+    out = F.when((significant < 16) & ~subnormal, java)
+    for digits in range(1, 18):
+        candidate = F.format_string(f"%.{digits - 1}e", v)
+        out = out.when((subnormal | F.lit(digits >= 15)) & (candidate.cast("double") == v), candidate)
+    return out.otherwise(java)
+
+
+def with_amount_text(df: DataFrame, src: str = "amount", out: str = "amount_text") -> DataFrame:
+    """Add ``out``: the double ``src`` printed as Python prints it, but never with an exponent.
+
+    Shortest digits that read back to the same double, at least one digit
+    after the point: 10.0, 0.0001, 12500000.0, -56.7. NaN and infinities print
+    as nan, inf and -inf. Java already prints plain decimals for
+    1e-3 <= |x| < 1e7 with the same digits, so only other values go through
+    the exponent rewrite. The rewrite is computed in separate projections so
+    that each intermediate is evaluated once and the stage keeps its
+    generated code small.
+    """
+    v = F.col(src)
+    t = "__amt_"
+    staged = df.withColumn(f"{t}java", v.cast("string"))
+    java = F.col(f"{t}java")
+    simple = ~java.contains("E") & (F.length(F.regexp_replace(java, r"[^0-9]", "")) < 16)
+    staged = staged.withColumn(f"{t}simple", simple)
+    need = ~F.col(f"{t}simple") & v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+    staged = staged.withColumn(f"{t}s", F.when(need, _shortest(v, java)))
+    s_ = F.col(f"{t}s")
+    body = F.regexp_replace(s_, "^-", "")
+    staged = staged.withColumn(f"{t}int", F.regexp_extract(body, r"^([0-9]*)", 1))
+    staged = staged.withColumn(f"{t}frac", F.regexp_extract(body, r"^[0-9]*\.?([0-9]*)", 1))
     exp_s = F.regexp_extract(body, r"[eE]\+?(-?[0-9]+)$", 1)
-    exp = F.when(exp_s == "", F.lit(0)).otherwise(exp_s.cast("int"))
-    digits = F.concat(int_part, frac)
-    pos = F.length(int_part) + exp
+    staged = staged.withColumn(f"{t}exp", F.when(exp_s == "", F.lit(0)).otherwise(exp_s.cast("int")))
+    staged = staged.withColumn(f"{t}digits", F.concat(F.col(f"{t}int"), F.col(f"{t}frac")))
+    staged = staged.withColumn(f"{t}pos", F.length(F.col(f"{t}int")) + F.col(f"{t}exp"))
+    digits, pos = F.col(f"{t}digits"), F.col(f"{t}pos")
     ndig = F.length(digits)
     plain = (
         F.when(pos <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -pos), digits))
         .when(pos >= ndig, F.concat(digits, F.repeat(F.lit("0"), pos - ndig), F.lit(".0")))
         .otherwise(F.concat(digits.substr(F.lit(1), pos), F.lit("."), digits.substr(pos + 1, ndig)))
     )
-    plain = F.regexp_replace(plain, r"^0+(?=[0-9])", "")
-    plain = F.regexp_replace(plain, r"(\.[0-9]+?)0+$", "$1")
-    return F.when(neg, F.concat(F.lit("-"), plain)).otherwise(plain)
-
-
-def amount_text(c: Column | str) -> Column:
-    """Print a double the way Python prints it, but never with an exponent.
-
-    Shortest digits that read back to the same double, at least one digit after
-    the point: 10.0, 0.0001, 12500000.0, -56.7. NaN and infinities print as
-    nan, inf and -inf. Java's own printing is not always shortest for 16 or more
-    significant digits, so such values are re-printed at 15, 16 or 17 digits
-    and the first that reads back exactly is kept (subnormals try every length).
-    """
-    v = F.col(c) if isinstance(c, str) else c
-    java = v.cast("string")
-    mantissa_digits = F.regexp_replace(F.regexp_replace(java, r"[eE].*$", ""), r"[^0-9]", "")
-    significant = F.length(F.regexp_replace(F.regexp_replace(mantissa_digits, "^0+", ""), "0+$", ""))
-    subnormal = (F.abs(v) < F.lit(2.2250738585072014e-308)) & (v != 0)
-    shortest = F.when((significant < 16) & ~subnormal, java)
-    # Normal doubles: 15 significant digits always read back when fewer suffice,
-    # so 15, 16 and 17 are the only candidates. Subnormals have less precision
-    # and try every length.
-    for digits in range(1, 18):
-        candidate = F.format_string(f"%.{digits - 1}e", v)
-        ok = candidate.cast("double") == v
-        shortest = shortest.when((subnormal | F.lit(digits >= 15)) & ok, candidate)
-    shortest = shortest.otherwise(java)
-    return (
+    staged = staged.withColumn(f"{t}plain", plain)
+    plain = F.regexp_replace(F.regexp_replace(F.col(f"{t}plain"), r"^0+(?=[0-9])", ""), r"(\.[0-9]+?)0+$", "$1")
+    result = (
         F.when(v.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(v), F.lit("nan"))
         .when(v == float("inf"), F.lit("inf"))
         .when(v == float("-inf"), F.lit("-inf"))
-        .otherwise(_to_plain(shortest))
+        .when(F.col(f"{t}simple"), java)
+        .when(s_.startswith("-"), F.concat(F.lit("-"), plain))
+        .otherwise(plain)
     )
+    staged = staged.withColumn(out, result)
+    return staged.drop(*[c for c in staged.columns if c.startswith(t)])
 
 
-def row_text(with_device: bool = True) -> Column:
-    """Space-joined row text: ``user_id amount category country [device_type]``.
+def with_row_text(df: DataFrame, with_device: bool = True, out: str = "text") -> DataFrame:
+    """Add ``out``: the space-joined row text ``user_id amount category country [device_type]``.
 
     Null fields are skipped; empty strings stay as empty fields; strings are
     printed as stored. The indexing job uses the five-field form, the wide
     embedding job the four-field form.
     """
-    fields = [
-        F.col("user_id").cast("string"),
-        amount_text("amount"),
-        F.col("category"),
-        F.col("country"),
-    ]
+    tmp = "__row_amount"
+    staged = with_amount_text(df, "amount", tmp)
+    fields = [F.col("user_id").cast("string"), F.col(tmp), F.col("category"), F.col("country")]
     if with_device:
         fields.append(F.col("device_type"))
-    return F.concat_ws(" ", *fields)
+    return staged.withColumn(out, F.concat_ws(" ", *fields)).drop(tmp)
 
 
 def is_blank(c: Column | str) -> Column:

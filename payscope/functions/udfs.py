@@ -11,6 +11,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,17 +25,23 @@ def _col(c):
 
 
 def embed(text: Column | str, encoder, batch_size: int = 256) -> Column:
-    """``array<float>`` vector of each text; null texts encode as empty text."""
+    """``array<float>`` vector of each text; null texts encode as empty text.
+
+    An Arrow UDF: the encoder's output matrix becomes the list array's value
+    buffer directly, with no per-row Python objects on the way back.
+    """
     ship_package()
 
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def _embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(T.ArrayType(T.FloatType()))
+    def _embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = load(encoder)
-        for s in batches:
-            texts = s.where(s.notna(), "").tolist()
+        for arr in batches:
+            texts = [t if t is not None else "" for t in arr.to_pylist()]
             parts = [model.encode(texts[i:i + batch_size]) for i in range(0, len(texts), batch_size)]
-            mat = np.concatenate(parts) if parts else np.zeros((0, 0), dtype=np.float32)
-            yield pd.Series(list(mat), index=s.index, dtype=object)
+            mat = np.concatenate(parts) if parts else np.zeros((0, getattr(model, "dim", 0)), dtype=np.float32)
+            n, d = mat.shape if mat.ndim == 2 else (0, 0)
+            offsets = pa.array(np.arange(0, (n + 1) * d, d if d else 1, dtype=np.int32)[: n + 1])
+            yield pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(mat, dtype=np.float32).ravel()))
 
     return _embed(_col(text))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.schemas import TRANSACTION_COLUMNS
-from payscope.functions.text import row_text, row_text_duck
+from payscope.functions.text import row_text_duck, with_row_text
 
 
 def category_counts(df: DataFrame, limit: int | None = None) -> DataFrame:
@@ -85,7 +85,7 @@ def select_bucket(df: DataFrame, bucket: int, buckets: int = 10) -> DataFrame:
 
 def row_texts(df: DataFrame, with_device: bool = True) -> DataFrame:
     """``(transaction_id, text)`` for every stored row."""
-    return df.select("transaction_id", row_text(with_device).alias("text"))
+    return with_row_text(df.select("transaction_id", "user_id", "amount", "category", "country", "device_type"), with_device).select("transaction_id", "text")
 
 
 # ----------------------------------------------------------- reference SQL

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.functions.text import row_text, row_text_duck
+from payscope.functions.text import row_text_duck, with_row_text
 from payscope.functions.vectors import (
     BAD_WIDTH,
     NON_FINITE,
@@ -193,7 +193,7 @@ def stale_texts(transactions: DataFrame, batches: DataFrame) -> DataFrame:
         .groupBy("transaction_id")
         .agg(F.count(F.lit(1)).alias("current_versions"))
     )
-    texts = transactions.select("transaction_id", row_text(True).alias("text")).distinct()
+    texts = with_row_text(transactions.select("transaction_id", "user_id", "amount", "category", "country", "device_type")).select("transaction_id", "text").distinct()
     matched = mapping.join(texts, ["transaction_id", "text"], "left_semi").select("transaction_id")
     return (
         mapping.join(versions, "transaction_id", "inner")

@@ -85,14 +85,15 @@ def embed_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
 
 def _stream_batches(rows: DataFrame, encoder, range_size: int) -> DataFrame:
     from payscope.functions import udfs
-    from payscope.functions.text import row_text
+    from payscope.functions.text import with_row_text
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return (
-        rows.select(
+        with_row_text(rows)
+        .select(
             "transaction_id",
             F.floor(F.col("transaction_id") / F.lit(range_size)).cast("bigint").alias("batch_id"),
-            row_text(True).alias("text"),
+            "text",
         )
         .repartition(cores)
         .withColumn("embedding", udfs.embed("text", encoder))

@@ -8,7 +8,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from payscope.functions.text import INLINE_TEMPLATE, LONG_TEMPLATE, amount_text, render_prompt, row_text, strip_prompt
+from payscope.functions.text import INLINE_TEMPLATE, LONG_TEMPLATE, render_prompt, strip_prompt, with_amount_text, with_row_text
 
 
 def python_plain(x: float) -> str:
@@ -34,7 +34,7 @@ def test_amount_text_matches_python(spark):
     values += list(rng.uniform(0, 1, 100) * 10.0 ** rng.integers(-12, 22, 100))
     values += list(rng.standard_normal(100) * 1e6)
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
-    got = [r["s"] for r in df.select(amount_text("v").alias("s")).collect()]
+    got = [r["s"] for r in with_amount_text(df, "v", "s").select("s").collect()]
     want = [python_plain(float(v)) for v in values]
     assert got == want
 
@@ -47,8 +47,8 @@ def test_row_text_skips_nulls_and_keeps_empty_fields(spark):
         (8, 12500000.0, " Food", "DE", None),
     ]
     df = spark.createDataFrame(rows, "user_id int, amount double, category string, country string, device_type string")
-    full = [r[0] for r in df.select(row_text(True)).collect()]
-    short = [r[0] for r in df.select(row_text(False)).collect()]
+    full = [r["text"] for r in with_row_text(df, True).collect()]
+    short = [r["text"] for r in with_row_text(df, False).collect()]
     assert full == ["1234 10.0 food mobile", "", "7 0.0001  US tablet", "8 12500000.0  Food DE"]
     assert short == ["1234 10.0 food", "", "7 0.0001  US", "8 12500000.0  Food DE"]
 
