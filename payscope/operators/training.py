@@ -146,20 +146,21 @@ def _epoch(features: DataFrame, w: np.ndarray):
         yield pd.DataFrame({"g": [g.ravel()], "loss": [loss], "n": [n], "hloss": [hloss], "hn": [hn]})
 
     parts = features.mapInPandas(part, _GRAD_SCHEMA)
-    totals = parts.agg(F.sum("loss"), F.sum("n"), F.sum("hloss"), F.sum("hn")).first()
-    grad_rows = (
-        parts.select(F.posexplode("g").alias("pos", "v")).groupBy("pos").agg(F.sum("v").alias("v")).collect()
+    # One distributed reduction: the gradient positions, then the four totals after them.
+    size = int(np.prod(shape))
+    stacked = parts.select(
+        F.concat("g", F.array(F.col("loss"), F.col("n").cast("double"), F.col("hloss"), F.col("hn").cast("double"))).alias("g")
     )
+    sums = stacked.select(F.posexplode("g").alias("pos", "v")).groupBy("pos").agg(F.sum("v").alias("v")).collect()
     shared.unpersist()
-    grad = np.zeros(int(np.prod(shape)))
-    for r in grad_rows:
-        grad[r["pos"]] = r["v"]
-    n = int(totals[1] or 0)
-    hn = int(totals[3] or 0)
+    flat = np.zeros(size + 4)
+    for r in sums:
+        flat[r["pos"]] = r["v"]
+    loss, n, hloss, hn = flat[size], int(flat[size + 1]), flat[size + 2], int(flat[size + 3])
     return (
-        (totals[0] or 0.0) / max(n, 1),
-        grad.reshape(shape) / max(n, 1),
-        ((totals[2] or 0.0) / hn) if hn else None,
+        float(loss / max(n, 1)),
+        flat[:size].reshape(shape) / max(n, 1),
+        float(hloss / hn) if hn else None,
         n,
         hn,
     )
