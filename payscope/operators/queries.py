@@ -14,9 +14,15 @@ ENCODER_MISMATCH = "encoder_mismatch"
 
 
 def dedupe_queries(queries: DataFrame) -> DataFrame:
-    """One row per query_id. Rows sharing an id are identical client retries;
-    resubmissions under a new id stay. A hash aggregate, combined map-side."""
-    return queries.dropDuplicates(["query_id"])
+    """One row per query_id.
+
+    Rows sharing an id are identical client retries, so removing exact
+    copies leaves one row per id; resubmissions under a new id stay. Grouping
+    on whole rows is a hash aggregate combined map-side, so a heavily retried
+    query collapses inside each task before the shuffle (picking one row per
+    id with ``first`` would need a sort-based aggregate).
+    """
+    return queries.distinct()
 
 
 def query_problem(encoder: str = INDEX_ENCODER, width: int = INDEX_WIDTH):

@@ -10,6 +10,7 @@ from payscope.operators import index as ix
 from payscope.operators import queries as qs
 from payscope.operators.knn import knn_join
 from payscope.schemas import INDEX_ENCODER, INDEX_WIDTH
+from payscope.session import cut_lineage
 from payscope.sources.tables import read_table
 
 
@@ -44,22 +45,39 @@ def knn_search_fraud_only(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     return nearest(spark, data_dir, k, fraud_only=True)
 
 
+def hit_texts(spark: SparkSession, data_dir: str, hits: DataFrame) -> DataFrame:
+    """The id-to-text map restricted to the hit ids.
+
+    The hits are few (queries x k), so the stored batches are semi-joined with
+    them before the per-id aggregation instead of aggregating the whole store.
+    """
+    ids = hits.select("transaction_id").distinct()
+    batches = read_table(spark, data_dir, "embedding_batches").select("transaction_id", "batch_id", "text")
+    return ix.id_to_text(batches.join(ids, "transaction_id", "left_semi"))
+
+
+def searched(spark: SparkSession, data_dir: str, k: int = 5, fraud_only: bool = False):
+    """Valid queries and their hits, both checkpointed so later steps reuse them without recomputing."""
+    queries = cut_lineage(search_queries(spark, data_dir))
+    hits = cut_lineage(knn_join(queries, search_index(spark, data_dir, fraud_only), k=k))
+    return queries, hits
+
+
 def lookup_examples(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    mapping = ix.id_to_text(read_table(spark, data_dir, "embedding_batches"))
-    return ex.lookup_examples(nearest(spark, data_dir, k), mapping)
+    _queries, hits = searched(spark, data_dir, k)
+    return ex.lookup_examples(hits, hit_texts(spark, data_dir, hits))
 
 
 def collect_examples(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return ex.collect_examples(search_queries(spark, data_dir), lookup_examples(spark, data_dir, k))
+    queries, hits = searched(spark, data_dir, k)
+    return ex.collect_examples(queries, ex.lookup_examples(hits, hit_texts(spark, data_dir, hits)))
 
 
 def prompts_for(spark: SparkSession, data_dir: str, k: int = 5, fraud_only: bool = False,
                 template: str = "inline") -> DataFrame:
     """Valid queries with their k nearest examples (as text) and the prompt about them."""
-    queries = search_queries(spark, data_dir)
-    mapping = ix.id_to_text(read_table(spark, data_dir, "embedding_batches"))
-    hits = knn_join(queries, search_index(spark, data_dir, fraud_only), k=k)
-    collected = ex.collect_examples(queries, ex.lookup_examples(hits, mapping))
+    queries, hits = searched(spark, data_dir, k, fraud_only)
+    collected = ex.collect_examples(queries, ex.lookup_examples(hits, hit_texts(spark, data_dir, hits)))
     return ex.prompts(queries, collected, template)
 
 

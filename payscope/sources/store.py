@@ -150,11 +150,15 @@ def read_wide(spark: SparkSession, path: str) -> DataFrame:
 # ----------------------------------------------------------- batch files
 
 
-def write_batch_files(batches: DataFrame, root: str) -> None:
-    """Store rows as one file set per batch (``batch_id=<n>``); a rerun replaces only its own batches."""
+def write_batch_files(batches: DataFrame, root: str, max_rows_per_file: int = 200_000) -> None:
+    """Store rows as one file set per batch (``batch_id=<n>``); a rerun replaces only its own batches.
+
+    Each task writes the batches it holds, so a batch with many rows (a rerun
+    that repeated a range) spreads over tasks instead of landing in one.
+    """
     (
-        batches.repartition("batch_id")
-        .write.mode("overwrite")
+        batches.write.mode("overwrite")
+        .option("maxRecordsPerFile", max_rows_per_file)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(root)
