@@ -10,7 +10,7 @@ from payscope.operators import index as ix
 from payscope.operators import queries as qs
 from payscope.operators.knn import knn_join
 from payscope.schemas import INDEX_ENCODER, INDEX_WIDTH
-from payscope.session import cut_lineage
+from payscope.session import cut_lineage, run_dir
 from payscope.sources.tables import read_table
 
 
@@ -128,6 +128,10 @@ def index_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 
 def validate_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every distinct query; rejected ones are written to a quarantine with their reason."""
+    checked = qs.checked_queries(read_table(spark, data_dir, "fraud_queries"))
+    root = run_dir(spark, "query_checks")
+    checked.where(F.col("reason").isNotNull()).drop("embedding").write.mode("overwrite").parquet(f"{root}/quarantine")
     return qs.validate_queries(read_table(spark, data_dir, "fraud_queries"))
 
 

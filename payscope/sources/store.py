@@ -137,7 +137,7 @@ def upsert_index(spark: SparkSession, root: str, new_batches: DataFrame, width:
 
 def write_wide(wide: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a wide-layout frame as Snappy Parquet; reruns replace the partitions they write."""
-    writer = wide.write.mode("overwrite").option("compression", "snappy")
+    writer = wide.write.mode("overwrite").option("compression", "snappy").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
