@@ -4,9 +4,10 @@
   centroids from the index vectors; each index row belongs to the list of
   its nearest centroid. The centroids (``n_lists x width``, bounded by the
   parameter, not the data) are the only thing collected and broadcast.
-* **Probes.** Each query visits its ``n_probe`` nearest lists. Only those
-  lists' rows are compared with it, so the work per query is about
-  ``n_probe / n_lists`` of an exact scan.
+* **Probes.** Each query visits its ``n_probe`` nearest lists (default
+  ``2 * sqrt(n_lists)``, at least 8). Only those lists' rows are compared
+  with it, so the work per query is about ``n_probe / n_lists`` of an exact
+  scan: 3% of it at 4096 lists.
 * **Skew.** Lists are uneven (vectors cluster by category and country), so a
   list with more than ``max_group_rows`` rows is cut into sub-lists by a
   hash; a probing query is sent to every sub-list. No group grows with the
@@ -88,7 +89,7 @@ def ivf_join(queries: DataFrame, index: DataFrame, k: int = 5, n_lists: int | No
         return spark.createDataFrame([], "query_id bigint, rank int, transaction_id bigint, distance double")
     lists = n_lists or max(1, min(4096, int(round(math.sqrt(total)))))
     lists = min(lists, total)
-    probes = n_probe or max(1, int(math.ceil(lists / 4)))
+    probes = n_probe or min(lists, max(8, 2 * int(math.ceil(math.sqrt(lists)))))
     centroids = train_lists(x, lists, seed)
     lists = len(centroids)
     near = _nearest_lists(centroids, probes, width)

@@ -140,7 +140,7 @@ def dedupe_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_knn_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """About the five nearest index rows per valid query, probing a quarter of the IVF lists."""
+    """About the five nearest index rows per valid query, probing the nearest IVF lists only."""
     from payscope.operators.ann import ivf_join
 
     return ivf_join(search_queries(spark, data_dir), search_index(spark, data_dir), k=k)

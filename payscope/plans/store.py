@@ -41,7 +41,7 @@ def upsert_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all stored batches into a fresh index table keyed by id, and read the current version."""
     root = run_dir(spark, "upsert_index")
     store.upsert_index(spark, root, batches(spark, data_dir))
-    return store.read_current(spark, root)
+    return store.read_index(spark, root)
 
 
 def export_id_to_text(spark: SparkSession, data_dir: str) -> DataFrame:

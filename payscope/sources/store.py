@@ -119,17 +119,76 @@ def load_index(spark: SparkSession, root: str, encoder: str = INDEX_ENCODER) ->
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{root}/vectors")
 
 
-def upsert_index(spark: SparkSession, root: str, new_batches: DataFrame, width: int = INDEX_WIDTH) -> str:
-    """Merge batches into the index table so it keeps one current vector per id.
+# The merged index lives in id-hash buckets: <root>/v=<n>/bucket=<b>/. A merge
+# rewrites only the buckets its new rows touch, as a new version, and then
+# records (bucket, version) in <root>/_manifest. Readers take each bucket's
+# latest recorded version, so a merge that fails before its manifest entry
+# leaves the index as it was.
 
-    The new version is ``current_vectors(old version + valid new rows)``; the
-    choice is order-free and idempotent, so batches may be applied in any
-    order, together or one at a time, and re-applied without effect.
+MANIFEST_SCHEMA = "bucket int, version int, buckets int"
+
+
+def _manifest(spark: SparkSession, root: str) -> list:
+    path = f"{root}/_manifest"
+    if not _exists(spark, path):
+        return []
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(path).collect()
+
+
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int")
+
+
+def index_paths(spark: SparkSession, root: str) -> list[str]:
+    """The files of the current index: each bucket's latest recorded version."""
+    latest: dict[int, int] = {}
+    for r in _manifest(spark, root):
+        latest[r["bucket"]] = max(latest.get(r["bucket"], 0), r["version"])
+    return [f"{version_path(root, v)}/bucket={b}" for b, v in sorted(latest.items())]
+
+
+def read_index(spark: SparkSession, root: str) -> DataFrame:
+    """The current merged index: one row per id."""
+    paths = index_paths(spark, root)
+    if not paths:
+        raise FileNotFoundError(f"no merged index under {root}")
+    return spark.read.schema(INDEX_SCHEMA).parquet(*paths)
+
+
+def upsert_index(spark: SparkSession, root: str, new_batches: DataFrame, width: int = INDEX_WIDTH,
+                 buckets: int = 64) -> int:
+    """Merge batches into the index so it keeps one current vector per id; returns the new version.
+
+    Only buckets that receive new valid rows are rewritten: each becomes
+    ``current_vectors(its latest version + the new rows)``. The choice is
+    order-free and idempotent, so batches may be applied in any order,
+    together or one at a time, and re-applied without effect.
     """
-    rows = ix.valid_rows(new_batches, width).select("transaction_id", "batch_id", "text", "embedding")
-    if committed_versions(spark, root):
-        rows = read_current(spark, root, INDEX_SCHEMA).unionByName(rows)
-    return write_version(ix.current_vectors(rows), root)
+    entries = _manifest(spark, root)
+    if entries:
+        buckets = entries[0]["buckets"]
+    rows = (
+        ix.valid_rows(new_batches, width)
+        .select("transaction_id", "batch_id", "text", "embedding")
+        .withColumn("bucket", _bucket(buckets))
+    )
+    touched = sorted(r[0] for r in rows.select("bucket").distinct().collect())
+    version = max((r["version"] for r in entries), default=0) + 1
+    if not touched:
+        return version - 1
+    latest: dict[int, int] = {}
+    for r in entries:
+        latest[r["bucket"]] = max(latest.get(r["bucket"], 0), r["version"])
+    old_paths = [f"{version_path(root, latest[b])}/bucket={b}" for b in touched if b in latest]
+    if old_paths:
+        old = spark.read.schema(INDEX_SCHEMA).parquet(*old_paths).withColumn("bucket", _bucket(buckets))
+        rows = old.unionByName(rows)
+    merged = ix.current_vectors(rows.drop("bucket")).withColumn("bucket", _bucket(buckets))
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(version_path(root, version))
+    spark.createDataFrame([(b, version, buckets) for b in touched], MANIFEST_SCHEMA).write.mode("append").parquet(
+        f"{root}/_manifest"
+    )
+    return version
 
 
 # ------------------------------------------------------------ wide export

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payscope.operators.index import quarantine
 from payscope.schemas import EMBEDDING_BATCHES
-from payscope.sources.store import read_current, upsert_index
+from payscope.sources.store import read_index, upsert_index
 from payscope.streaming.common import drain, file_stream, write_batch
 
 
@@ -26,4 +26,4 @@ def upsert_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
 
     q = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     drain(q)
-    return read_current(spark, f"{root}/index")
+    return read_index(spark, f"{root}/index")

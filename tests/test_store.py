@@ -49,14 +49,28 @@ def test_upsert_is_order_free_and_idempotent(spark):
     batches = spark.read.schema(EMBEDDING_BATCHES).parquet(os.path.join(sf_dir("odd"), "embedding_batches.parquet"))
     ids = sorted(r[0] for r in batches.select("batch_id").distinct().collect())
     together = tempfile.mkdtemp(prefix="idx-")
-    store.upsert_index(spark, together, batches)
-    want = spark_rows(store.read_current(spark, together))
+    store.upsert_index(spark, together, batches, buckets=4)
+    want = spark_rows(store.read_index(spark, together))
+    assert want == spark_rows(ix.current_vectors(ix.valid_rows(batches)))
     one_by_one = tempfile.mkdtemp(prefix="idx-")
     for b in reversed(ids):
-        store.upsert_index(spark, one_by_one, batches.where(F.col("batch_id") == b))
-    store.upsert_index(spark, one_by_one, batches.where(F.col("batch_id") == ids[0]))
-    assert spark_rows(store.read_current(spark, one_by_one)) == want
-    assert len(store.committed_versions(spark, one_by_one)) == len(ids) + 1
+        store.upsert_index(spark, one_by_one, batches.where(F.col("batch_id") == b), buckets=4)
+    last = store.upsert_index(spark, one_by_one, batches.where(F.col("batch_id") == ids[0]))
+    assert spark_rows(store.read_index(spark, one_by_one)) == want
+    assert last == len(ids) + 1
+
+
+def test_upsert_rewrites_only_touched_buckets(spark):
+    rows = [(i, f"t{i}", [float(i)] * 384, 0) for i in range(40)]
+    root = tempfile.mkdtemp(prefix="idx-")
+    store.upsert_index(spark, root, spark.createDataFrame(rows, EMBEDDING_BATCHES), buckets=8)
+    before = store.index_paths(spark, root)
+    store.upsert_index(spark, root, spark.createDataFrame([(3, "new", [9.0] * 384, 1)], EMBEDDING_BATCHES))
+    after = store.index_paths(spark, root)
+    changed = [p for p in after if p not in before]
+    assert len(before) == len(after) == 8 and len(changed) == 1
+    current = {r["transaction_id"]: r["text"] for r in store.read_index(spark, root).collect()}
+    assert len(current) == 40 and current[3] == "new"
 
 
 def test_build_index_rejects_empty_and_other_encoders(spark):
