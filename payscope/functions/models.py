@@ -146,13 +146,18 @@ class OnnxEncoder:
 
 
 class _OnnxModel:
-    def __init__(self, spec: OnnxEncoder):
-        import onnxruntime as ort
-        from tokenizers import Tokenizer
+    def __init__(self, spec: OnnxEncoder, session=None, tokenizer=None):
+        if session is None:
+            import onnxruntime as ort
 
+            session = ort.InferenceSession(f"{spec.model_dir}/model.onnx", providers=["CPUExecutionProvider"])
+        if tokenizer is None:
+            from tokenizers import Tokenizer
+
+            tokenizer = Tokenizer.from_file(f"{spec.model_dir}/tokenizer.json")
         self.spec = spec
-        self.session = ort.InferenceSession(f"{spec.model_dir}/model.onnx", providers=["CPUExecutionProvider"])
-        self.tokenizer = Tokenizer.from_file(f"{spec.model_dir}/tokenizer.json")
+        self.session = session
+        self.tokenizer = tokenizer
         self.tokenizer.enable_truncation(spec.max_length)
         self.tokenizer.enable_padding()
         self.inputs = {i.name for i in self.session.get_inputs()}

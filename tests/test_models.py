@@ -40,3 +40,32 @@ def test_generation_is_seeded_and_classification_is_stable(spark):
     for r in c:
         assert 0.0 <= r["score"] <= 1.0 and r["label"] in ("POSITIVE", "NEGATIVE")
         assert by_text.setdefault(r["prompt"], (r["label"], r["score"])) == (r["label"], r["score"])
+
+
+def test_onnx_encoder_mean_pools_over_the_mask():
+    from types import SimpleNamespace
+
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    from payscope.functions.models import OnnxEncoder, _OnnxModel
+
+    vocab = {"[UNK]": 0, "[PAD]": 1, "food": 2, "us": 3, "mobile": 4}
+    tok = Tokenizer(models.WordLevel(vocab=vocab, unk_token="[UNK]"))
+    tok.pre_tokenizer = pre_tokenizers.Whitespace()
+    table = np.random.default_rng(0).standard_normal((len(vocab), 6)).astype(np.float32)
+
+    class FakeSession:
+        """Stands in for an ONNX session: the hidden state is a lookup of each token id."""
+
+        def get_inputs(self):
+            return [SimpleNamespace(name="input_ids"), SimpleNamespace(name="attention_mask")]
+
+        def run(self, _outputs, feed):
+            return [table[feed["input_ids"]]]
+
+    model = _OnnxModel(OnnxEncoder(model_dir="unused", dim=6), session=FakeSession(), tokenizer=tok)
+    out = model.encode(["food us", "mobile", ""])
+    want0 = table[[2, 3]].mean(axis=0)
+    assert np.allclose(out[0], want0 / np.linalg.norm(want0), atol=1e-6)
+    assert np.allclose(out[1], table[4] / np.linalg.norm(table[4]), atol=1e-6)
+    assert out.shape == (3, 6) and np.isfinite(out).all()
