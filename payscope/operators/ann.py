@@ -1,9 +1,12 @@
 """Approximate nearest neighbours with an inverted-file (IVF) index.
 
-* **Lists.** MLlib k-means (k-means||, distributed) learns ``n_lists``
-  centroids from the index vectors; each index row belongs to the list of
-  its nearest centroid. The centroids (``n_lists x width``, bounded by the
-  parameter, not the data) are the only thing collected and broadcast.
+* **Lists.** Built once by :func:`build_ivf` and stored partitioned by list
+  id. MLlib k-means (k-means||, distributed) learns ``n_lists`` centroids
+  from a bounded sample of the index vectors; each index row belongs to the
+  list of its nearest centroid. The centroids (``n_lists x width``, bounded
+  by the parameter, not the data) are the only thing collected and broadcast.
+* **Search.** :func:`ivf_search` reads only the list partitions its queries
+  probe (partition pruning), so a search does not scan the whole index.
 * **Probes.** Each query visits its ``n_probe`` nearest lists (default
   ``2 * sqrt(n_lists)``, at least 8). Only those lists' rows are compared
   with it, so the work per query is about ``n_probe / n_lists`` of an exact
@@ -32,7 +35,7 @@ from pyspark.sql import types as T
 
 from payscope.operators.knn import TopK, _CAND_SCHEMA, _matrix, rank_candidates
 from payscope.schemas import INDEX_WIDTH
-from payscope.session import ship_package
+from payscope.session import cut_lineage, ship_package
 
 
 def train_lists(index: DataFrame, n_lists: int, seed: int = 42, max_iter: int = 20,
@@ -72,43 +75,66 @@ def _nearest_lists(centroids: np.ndarray, n_probe: int, width: int):
     return probe
 
 
-def ivf_join(queries: DataFrame, index: DataFrame, k: int = 5, n_lists: int | None = None, n_probe: int | None = None,
-             width: int = INDEX_WIDTH, exclude_self: bool = False, max_group_rows: int = 50_000,
-             seed: int = 42) -> DataFrame:
-    """Approximate top-k per query: ``(query_id, rank, transaction_id, distance)``.
+def build_ivf(index: DataFrame, root: str, n_lists: int | None = None, width: int = INDEX_WIDTH,
+              max_group_rows: int = 50_000, seed: int = 42) -> int:
+    """Build the IVF lists of an index and store them under ``root``; returns the list count.
 
-    ``queries``: ``query_id``, ``qvec``; ``index``: ``transaction_id``,
-    ``embedding`` (valid float vectors). Distances are exact for the rows
-    returned; rows outside the probed lists are never seen.
+    ``root/centroids`` holds one row per list; ``root/lists`` holds every index
+    row with its ``list`` and ``sub`` (sub-list) ids, partitioned by list, so a
+    search reads only the lists it probes.
     """
-    ship_package(queries.sparkSession)
+    ship_package(index.sparkSession)
     spark = index.sparkSession
     x = index.select(F.col("transaction_id").cast("bigint"), F.col("embedding").cast("array<float>"))
     total = x.count()
     if total == 0:
-        return spark.createDataFrame([], "query_id bigint, rank int, transaction_id bigint, distance double")
-    lists = n_lists or max(1, min(4096, int(round(math.sqrt(total)))))
-    lists = min(lists, total)
-    probes = n_probe or min(lists, max(8, 2 * int(math.ceil(math.sqrt(lists)))))
+        raise ValueError("cannot build lists over an empty index")
+    lists = min(n_lists or max(1, min(4096, int(round(math.sqrt(total))))), total)
     centroids = train_lists(x, lists, seed)
-    lists = len(centroids)
-    near = _nearest_lists(centroids, probes, width)
     nearest_one = _nearest_lists(centroids, 1, width)
-
     assigned = x.withColumn("list", nearest_one(F.col("embedding"))[0])
     sizes = assigned.groupBy("list").agg(F.count(F.lit(1)).alias("n"))
     # One row per list (bounded by the list count): how many sub-lists it is cut into.
     subs = sizes.select("list", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(max_group_rows))).cast("int").alias("subs"))
-    xs = assigned.join(F.broadcast(subs), "list").withColumn(
-        "sub", F.pmod(F.xxhash64("transaction_id", F.spark_partition_id()), F.col("subs")).cast("int")
-    ).select("list", "sub", "transaction_id", "embedding")
-    qs = (
+    (
+        assigned.join(F.broadcast(subs), "list")
+        .withColumn("sub", F.pmod(F.xxhash64("transaction_id", F.spark_partition_id()), F.col("subs")).cast("int"))
+        .select("list", "sub", "transaction_id", "embedding")
+        .write.mode("overwrite")
+        .partitionBy("list")
+        .parquet(f"{root}/lists")
+    )
+    rows = [(i, [float(v) for v in c]) for i, c in enumerate(centroids)]
+    centroid_df = spark.createDataFrame(rows, "list int, centroid array<double>").join(subs, "list", "left")
+    centroid_df.write.mode("overwrite").parquet(f"{root}/centroids")
+    return len(centroids)
+
+
+def ivf_search(queries: DataFrame, root: str, k: int = 5, n_probe: int | None = None, width: int = INDEX_WIDTH,
+               exclude_self: bool = False) -> DataFrame:
+    """Approximate top-k per query from stored IVF lists: ``(query_id, rank, transaction_id, distance)``.
+
+    Each query goes to its ``n_probe`` nearest lists (and all their
+    sub-lists); only the probed list partitions are read. Distances are exact
+    for the rows returned.
+    """
+    spark = queries.sparkSession
+    ship_package(spark)
+    cents = spark.read.parquet(f"{root}/centroids").orderBy("list").collect()
+    centroids = np.array([r["centroid"] for r in cents], dtype=np.float64)
+    subs = spark.createDataFrame([(r["list"], r["subs"] or 1) for r in cents], "list int, subs int")
+    lists = len(centroids)
+    probes = n_probe or min(lists, max(8, 2 * int(math.ceil(math.sqrt(lists)))))
+    near = _nearest_lists(centroids, probes, width)
+    qs = cut_lineage(
         queries.select(F.col("query_id").cast("bigint"), F.col("qvec").cast("array<float>"))
         .withColumn("list", F.explode(near(F.col("qvec"))))
         .join(F.broadcast(subs), "list")
         .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)))
         .select("list", "sub", "query_id", "qvec")
     )
+    probed = [r[0] for r in qs.select("list").distinct().collect()]
+    xs = spark.read.parquet(f"{root}/lists").where(F.col("list").isin(probed))
 
     def group(qpdf: pd.DataFrame, xpdf: pd.DataFrame) -> pd.DataFrame:
         if len(qpdf) == 0 or len(xpdf) == 0:
@@ -119,5 +145,9 @@ def ivf_join(queries: DataFrame, index: DataFrame, k: int = 5, n_lists: int | No
         top.offer(xpdf["transaction_id"].to_numpy(), _matrix(xpdf["embedding"], width))
         return top.result()
 
-    cands = qs.groupBy("list", "sub").cogroup(xs.groupBy("list", "sub")).applyInPandas(group, _CAND_SCHEMA)
+    cands = (
+        qs.groupBy("list", "sub")
+        .cogroup(xs.select("list", "sub", "transaction_id", "embedding").groupBy("list", "sub"))
+        .applyInPandas(group, _CAND_SCHEMA)
+    )
     return rank_candidates(cands, k)

@@ -139,20 +139,31 @@ def dedupe_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return qs.dedupe_queries(read_table(spark, data_dir, "fraud_queries"))
 
 
+def ivf_lists(spark: SparkSession, data_dir: str) -> str:
+    """Build the IVF lists of the index (valid rows of the stored batches) in a fresh folder."""
+    from payscope.operators.ann import build_ivf
+
+    root = run_dir(spark, "ivf")
+    build_ivf(search_index(spark, data_dir), root)
+    return root
+
+
 def approx_knn_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """About the five nearest index rows per valid query, probing the nearest IVF lists only."""
-    from payscope.operators.ann import ivf_join
+    """About the five nearest index rows per valid query, reading only the probed IVF lists."""
+    from payscope.operators.ann import ivf_search
 
-    return ivf_join(search_queries(spark, data_dir), search_index(spark, data_dir), k=k)
+    return ivf_search(search_queries(spark, data_dir), ivf_lists(spark, data_dir), k=k)
 
 
 def approx_index_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """About the five nearest other ids of every indexed id, over the current vector per id."""
-    from payscope.operators.ann import ivf_join
+    from payscope.operators.ann import build_ivf, ivf_search
 
     current = ix.current_vectors(ix.valid_rows(read_table(spark, data_dir, "embedding_batches")))
+    root = run_dir(spark, "ivf_current")
+    build_ivf(current.select("transaction_id", "embedding"), root)
     queries = current.select(F.col("transaction_id").alias("query_id"), F.col("embedding").alias("qvec"))
-    hits = ivf_join(queries, current.select("transaction_id", "embedding"), k=k, exclude_self=True)
+    hits = ivf_search(queries, root, k=k, exclude_self=True)
     return hits.select(
         F.col("query_id").alias("transaction_id"), "rank", F.col("transaction_id").alias("neighbour_id"), "distance"
     )
