@@ -50,7 +50,7 @@ def to_float_vector(c: Column | str) -> Column:
 def squared_l2(a: Column | str, b: Column | str) -> Column:
     """Sum of squared differences in double, left to right; no square root."""
     return F.aggregate(
-        F.zip_with(_col(a), _col(b), lambda x, y: F.pow(x.cast("double") - y.cast("double"), 2)),
+        F.zip_with(_col(a), _col(b), lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double"))),
         F.lit(0.0).cast("double"),
         lambda acc, x: acc + x,
     )

@@ -289,6 +289,16 @@ def validate_batch_files(spark: SparkSession, root: str, required: tuple[str, ..
     )
 
 
+def merge_batches(*frames: DataFrame) -> DataFrame:
+    """Concatenate batch frames by column name, keeping duplicates (UNION ALL)."""
+    if not frames:
+        raise ValueError("no batches to merge")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def read_batch_files(spark: SparkSession, checks: DataFrame) -> DataFrame:
     """Read the accepted files, each group by its stored vector type, as ``array<float>`` batches.
 
@@ -316,7 +326,4 @@ def read_batch_files(spark: SparkSession, checks: DataFrame) -> DataFrame:
             .withColumn("batch_id", F.regexp_extract(F.input_file_name(), r"batch_id=(-?[0-9]+)", 1).cast("int"))
             .withColumn("embedding", F.col("embedding").cast("array<double>"))
         )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return merge_batches(*frames)

@@ -69,3 +69,8 @@ def test_onnx_encoder_mean_pools_over_the_mask():
     assert np.allclose(out[0], want0 / np.linalg.norm(want0), atol=1e-6)
     assert np.allclose(out[1], table[4] / np.linalg.norm(table[4]), atol=1e-6)
     assert out.shape == (3, 6) and np.isfinite(out).all()
+
+
+def test_embedding_an_empty_input(spark):
+    df = spark.createDataFrame([], "id long, text string").repartition(3)
+    assert df.select(udfs.embed("text", HashingEncoder()).alias("v")).count() == 0

@@ -80,3 +80,23 @@ def test_strip_prompt_matches_python(spark):
     got = [r[0] for r in df.select(strip_prompt("g", "p")).collect()]
     want = [None if o is None else o.replace(p, "").strip() for o in outputs]
     assert got == want
+
+
+def test_buckets_and_ranges(spark):
+    from payscope.operators.explore import select_bucket, select_id_range
+
+    ids = [-3, 0, 7, 10, 17, 20, 1_000_000]
+    df = spark.createDataFrame([(i, 1, 1.0, "c", None, "US", "mobile", 0) for i in ids],
+                               "transaction_id bigint, user_id int, amount double, category string, timestamp timestamp, "
+                               "country string, device_type string, is_fraud int")
+    assert sorted(r[0] for r in select_bucket(df, 7).collect()) == [-3, 7, 17]
+    assert sum(select_bucket(df, b).count() for b in range(10)) == len(ids)
+    assert sorted(r[0] for r in select_id_range(df, 0, 20).collect()) == [0, 7, 10, 17]
+    assert select_id_range(df, 5, 5).count() == 0
+
+
+def test_squared_distance_has_no_square_root(spark):
+    from payscope.functions.vectors import squared_l2
+
+    df = spark.createDataFrame([([0.0, 0.0], [3.0, 4.0])], "a array<float>, b array<float>")
+    assert df.select(squared_l2("a", "b")).first()[0] == 25.0
