@@ -17,7 +17,7 @@ from payscope.plans import embed, explain, profile, search, store, streams, trai
 _MODULES = (profile, store, search, explain, embed, train, streams)
 # Readers and building blocks of the plan modules that are not jobs themselves.
 _HELPERS = {"transactions", "batches", "pairs", "justification_log", "search_index", "search_queries", "ivf_lists",
-            "searched", "nearest", "prompts_for"}
+            "searched", "nearest", "prompts_for", "hit_texts"}
 
 
 def jobs() -> dict:
