@@ -151,11 +151,10 @@ def _epoch(features: DataFrame, w: np.ndarray):
     stacked = parts.select(
         F.concat("g", F.array(F.col("loss"), F.col("n").cast("double"), F.col("hloss"), F.col("hn").cast("double"))).alias("g")
     )
-    sums = stacked.select(F.posexplode("g").alias("pos", "v")).groupBy("pos").agg(F.sum("v").alias("v")).collect()
+    sums = stacked.select(F.posexplode("g").alias("pos", "v")).groupBy("pos").agg(F.sum("v").alias("v")).toArrow()
     shared.unpersist()
     flat = np.zeros(size + 4)
-    for r in sums:
-        flat[r["pos"]] = r["v"]
+    flat[sums.column("pos").to_numpy()] = sums.column("v").to_numpy()
     loss, n, hloss, hn = flat[size], int(flat[size + 1]), flat[size + 2], int(flat[size + 3])
     return (
         float(loss / max(n, 1)),
