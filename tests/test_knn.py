@@ -76,3 +76,21 @@ def test_self_join_excludes_own_id(spark, strategy):
     got = rows(knn_join(qdf, xdf, k=3, width=4, exclude_self=True, strategy=strategy, max_broadcast_bytes=cap))
     want = brute(ids, x, ids, x, 3, exclude_self=True)
     assert [g[:3] for g in got] == [w[:3] for w in want]
+
+
+def test_results_do_not_depend_on_partitioning_or_batch_size(spark):
+    rng = np.random.default_rng(11)
+    x = rng.standard_normal((500, 6)).astype(np.float32)
+    x[100:120] = x[0]  # a block of equal vectors: ties everywhere
+    ids = rng.permutation(500)
+    q = rng.standard_normal((9, 6)).astype(np.float32)
+    qdf, xdf = frames(spark, q, x, np.arange(9), ids)
+    base = rows(knn_join(qdf, xdf, k=7, width=6))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "13")
+    try:
+        other = rows(knn_join(qdf, xdf.repartition(11), k=7, width=6))
+        single = rows(knn_join(qdf, xdf.coalesce(1), k=7, width=6))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert base == other == single
+    assert base == brute(np.arange(9), q, ids, x, 7)
