@@ -19,8 +19,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC, the zone of every timestamp in the project's tables.
+
+    Timestamps are instants either way; the pin makes them print, collect and
+    convert as UTC wall-clock times whatever the machine's zone.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder with its declared schema."""
+    """Read one table of a data folder with its declared schema (session pinned to UTC)."""
+    use_utc(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
