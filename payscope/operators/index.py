@@ -323,3 +323,20 @@ WHERE rank <= {k}
 
 
 INDEX_NEIGHBOURS_SQL = index_neighbours_sql()
+
+
+FRAUD_NEIGHBOUR_LIFT_SQL = f"""
+WITH c AS ({_CURRENT_DUCK}),
+     f AS (SELECT DISTINCT transaction_id FROM transactions WHERE is_fraud = 1),
+     n AS ({index_neighbours_sql()}),
+     h AS (SELECT n.neighbour_id IN (SELECT transaction_id FROM f) AS is_fraud FROM n
+           WHERE n.transaction_id IN (SELECT transaction_id FROM f)),
+     b AS (SELECT count(*) AS ids, count(*) FILTER (WHERE transaction_id IN (SELECT transaction_id FROM f)) AS fraud_ids FROM c)
+SELECT b.fraud_ids, (SELECT count(*) FROM h) AS neighbours,
+       (SELECT count(*) FILTER (WHERE is_fraud) FROM h) AS fraud_neighbours,
+       CAST((SELECT count(*) FILTER (WHERE is_fraud) FROM h) AS DOUBLE) / nullif((SELECT count(*) FROM h), 0) AS neighbour_fraud_rate,
+       CAST(b.fraud_ids AS DOUBLE) / nullif(b.ids, 0) AS base_fraud_rate,
+       (CAST((SELECT count(*) FILTER (WHERE is_fraud) FROM h) AS DOUBLE) / nullif((SELECT count(*) FROM h), 0))
+         / nullif(CAST(b.fraud_ids AS DOUBLE) / nullif(b.ids, 0), 0) AS lift
+FROM b
+"""

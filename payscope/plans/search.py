@@ -167,3 +167,42 @@ def approx_index_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> D
     return hits.select(
         F.col("query_id").alias("transaction_id"), "rank", F.col("transaction_id").alias("neighbour_id"), "distance"
     )
+
+
+def fraud_neighbour_lift(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Do fraud transactions sit near other fraud in the index?
+
+    Over indexed ids labelled fraud (an id with any transactions row with
+    is_fraud = 1): their k nearest other ids, how many of those are fraud, and
+    that rate against the index's base fraud rate. A lift near 1 means the
+    examples the prompt calls "past fraud" carry no fraud signal.
+    """
+    neighbours = index_neighbours(spark, data_dir, k)
+    fraud = (
+        read_table(spark, data_dir, "transactions")
+        .where(F.col("is_fraud") == 1)
+        .select("transaction_id")
+        .distinct()
+        .withColumn("fraud", F.lit(1))
+    )
+    ids = ix.current_vectors(ix.valid_rows(read_table(spark, data_dir, "embedding_batches"))).select("transaction_id")
+    # Index ids and fraud ids' hits, tagged and counted in one aggregate.
+    id_rows = ids.join(fraud, "transaction_id", "left").select(F.lit("id").alias("kind"), "fraud")
+    hit_rows = (
+        neighbours.join(fraud, "transaction_id", "left_semi")
+        .join(fraud.withColumnRenamed("transaction_id", "neighbour_id"), "neighbour_id", "left")
+        .select(F.lit("hit").alias("kind"), "fraud")
+    )
+    counts = id_rows.unionByName(hit_rows).agg(
+        F.count(F.when(F.col("kind") == "id", 1)).alias("ids"),
+        F.count(F.when((F.col("kind") == "id") & F.col("fraud").isNotNull(), 1)).alias("fraud_ids"),
+        F.count(F.when(F.col("kind") == "hit", 1)).alias("neighbours"),
+        F.count(F.when((F.col("kind") == "hit") & F.col("fraud").isNotNull(), 1)).alias("fraud_neighbours"),
+    )
+    return counts.select(
+        "fraud_ids",
+        "neighbours",
+        "fraud_neighbours",
+        F.try_divide(F.col("fraud_neighbours").cast("double"), F.col("neighbours")).alias("neighbour_fraud_rate"),
+        F.try_divide(F.col("fraud_ids").cast("double"), F.col("ids")).alias("base_fraud_rate"),
+    ).withColumn("lift", F.try_divide(F.col("neighbour_fraud_rate"), F.col("base_fraud_rate")))

@@ -43,6 +43,7 @@ CASES = {
     "similar_fraud_prompt": (search.similar_fraud_prompt, examples.SIMILAR_FRAUD_PROMPT_SQL),
     "neighbour_fraud_share": (search.neighbour_fraud_share, examples.NEIGHBOUR_FRAUD_SHARE_SQL),
     "index_neighbours": (search.index_neighbours, index.INDEX_NEIGHBOURS_SQL),
+    "fraud_neighbour_lift": (search.fraud_neighbour_lift, index.FRAUD_NEIGHBOUR_LIFT_SQL),
     "render_prompt": (explain.render_prompt, log.RENDER_PROMPT_SQL),
     "strip_prompt": (explain.strip_prompt_job, log.STRIP_PROMPT_SQL),
     "latest_justification_per_query": (explain.latest_justification_per_query, log.LATEST_JUSTIFICATION_PER_QUERY_SQL),
