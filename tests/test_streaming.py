@@ -81,3 +81,44 @@ def test_query_stream_drops_later_retries(spark):
     os.link(os.path.join(retry_dir, name), os.path.join(source, "retries.parquet"))
     checks = sq.validate_stream(spark, source, work, f"{work}/ck")
     assert spark_rows(checks) == spark_rows(validate_queries(queries))
+
+
+def test_embed_stream_embeds_each_row_once_across_restarts(spark):
+    rows = spark.read.schema(TRANSACTIONS).parquet(os.path.join(sf_dir("sf0.001"), "transactions.parquet"))
+    source = tempfile.mkdtemp(prefix="arrivals-")
+    files = _split(rows, "transaction_id", 3, source)
+    work = tempfile.mkdtemp(prefix="stream-")
+    _arrive(files[:1])
+    st.embed_stream(spark, source, f"{work}/b", f"{work}/ck", max_files=1)
+    _arrive(files[1:])
+    out = st.embed_stream(spark, source, f"{work}/b", f"{work}/ck", max_files=1)
+    out = st.embed_stream(spark, source, f"{work}/b", f"{work}/ck")
+    assert out.count() == rows.count()
+    assert out.select("transaction_id").exceptAll(rows.select("transaction_id")).count() == 0
+    assert out.where(F.size("embedding") != 384).count() == 0
+
+
+def test_justify_stream_answers_each_query_once(spark):
+    from payscope.plans.search import search_index
+    from payscope.schemas import FRAUD_QUERIES
+
+    data = sf_dir("odd")
+    queries = spark.read.schema(FRAUD_QUERIES).parquet(os.path.join(data, "fraud_queries.parquet"))
+    source = tempfile.mkdtemp(prefix="arrivals-")
+    files = _split(queries, "query_id", 2, source)
+    work = tempfile.mkdtemp(prefix="stream-")
+    index = search_index(spark, data)
+    mapping = ix.id_to_text(spark.read.schema(EMBEDDING_BATCHES).parquet(os.path.join(data, "embedding_batches.parquet")))
+    _arrive(files[:1])
+    sq.justify_stream(spark, source, index, mapping, work, f"{work}/ck")
+    _arrive(files[1:])
+    answers = sq.justify_stream(spark, source, index, mapping, work, f"{work}/ck")
+    got = answers.collect()
+    ids = [r["query_id"] for r in got]
+    assert len(ids) == len(set(ids))
+    from payscope.operators.queries import valid_queries
+
+    assert set(ids) == {r[0] for r in valid_queries(queries).select("query_id").collect()}
+    for r in got:
+        assert r["justification"] and r["prompt"] not in r["justification"]
+        assert r["justification"] == r["justification"].strip()
