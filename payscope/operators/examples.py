@@ -49,7 +49,7 @@ def prompts(queries: DataFrame, collected: DataFrame, template: str = "inline")
     )
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------ result statements in SQL
 
 
 def _examples_sql(hits_sql: str) -> dict[str, str]:

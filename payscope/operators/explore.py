@@ -88,7 +88,7 @@ def row_texts(df: DataFrame, with_device: bool = True) -> DataFrame:
     return with_row_text(df.select("transaction_id", "user_id", "amount", "category", "country", "device_type"), with_device).select("transaction_id", "text")
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------ result statements in SQL
 # DuckDB statements over views named after the tables; tests compare each
 # operator with its statement.
 

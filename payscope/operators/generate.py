@@ -48,7 +48,7 @@ def transactions_frame(spark: SparkSession, n: int, start_id: int = 0, seed: int
     end = end_time or dt.datetime(2026, 12, 31, tzinfo=dt.timezone.utc)
     if end.tzinfo is None:
         end = end.replace(tzinfo=dt.timezone.utc)
-    end_micros = int(end.timestamp() * 1_000_000)
+    end_micros = int(round(end.timestamp() * 1_000_000))
     parts = max(1, -(-n // batch_rows))
     rid = F.col("id")
 

@@ -207,7 +207,7 @@ def index_to_wide(batches: DataFrame, width: int = INDEX_WIDTH) -> DataFrame:
     return to_wide(valid_rows(batches, width).select("transaction_id", "batch_id", "embedding"), "embedding", width)
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------ result statements in SQL
 
 _VALID_DUCK = (
     "(embedding IS NOT NULL AND len(embedding) = 384 AND "

@@ -69,7 +69,7 @@ def failures(log: DataFrame) -> DataFrame:
     )
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------ result statements in SQL
 
 _PROMPT_DUCK = render_prompt_duck("transaction", join_examples_duck("examples"))
 _RESPONSE_DUCK = strip_prompt_duck("generated_text", _PROMPT_DUCK)

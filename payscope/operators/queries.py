@@ -58,7 +58,7 @@ def valid_queries(queries: DataFrame, encoder: str = INDEX_ENCODER, width: int =
     )
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------ result statements in SQL
 
 _QREASON_DUCK = (
     f"(CASE WHEN {is_blank_duck('transaction')} THEN 'empty_text' "

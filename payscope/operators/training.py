@@ -232,7 +232,7 @@ def load_weights(spark, path: str) -> np.ndarray:
     return np.array([r["weights"] for r in rows], dtype=np.float64)
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------ result statements in SQL
 
 LOAD_LABELED_PAIRS_SQL = """
 SELECT text1, text2, CAST(label AS DOUBLE) AS label FROM labeled_pairs

@@ -85,12 +85,15 @@ def generate_transactions(spark: SparkSession, data_dir: str, seed: int = 42, fr
     """
     from payscope.operators.generate import transactions_frame
 
+    import datetime as dt
+
     source = transactions(spark, data_dir)
-    stats = source.agg(F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("end")).first()
+    stats = source.agg(F.count(F.lit(1)).alias("n"), F.unix_micros(F.max("timestamp")).alias("end")).first()
+    end = dt.datetime.fromtimestamp((stats["end"] or 0) / 1_000_000, tz=dt.timezone.utc)
     location = run_dir(spark, "transactions_generated")
     name = tb.table_name_for(location, "transactions_generated")
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in source.schema.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{location}'")
-    rows = transactions_frame(spark, int(stats["n"]), seed=seed, end_time=stats["end"], fraud_rate=fraud_rate)
+    rows = transactions_frame(spark, int(stats["n"]), seed=seed, end_time=end, fraud_rate=fraud_rate)
     tb.append_transactions(rows, name)
     return spark.table(name)

@@ -1,4 +1,4 @@
-"""Every job with reference SQL equals DuckDB over the same tables, at two scales."""
+"""Every job with a SQL statement of its result equals DuckDB running that statement, at two scales."""
 
 from __future__ import annotations
 
