@@ -129,10 +129,17 @@ MANIFEST_SCHEMA = "bucket int, version int, buckets int"
 
 
 def _manifest(spark: SparkSession, root: str) -> list:
+    """The latest recorded version of each bucket: at most one row per bucket reaches the driver."""
     path = f"{root}/_manifest"
     if not _exists(spark, path):
         return []
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(path).collect()
+    return (
+        spark.read.schema(MANIFEST_SCHEMA)
+        .parquet(path)
+        .groupBy("bucket")
+        .agg(F.max("version").alias("version"), F.max("buckets").alias("buckets"))
+        .collect()
+    )
 
 
 def _bucket(buckets: int):
