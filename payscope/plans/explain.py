@@ -58,6 +58,24 @@ def justify(queries_checked: DataFrame, prompts: DataFrame, generator=EchoGenera
     return out.select("query_id", "transaction", "examples", "prompt", "justification")
 
 
+def explain_queries(queries: DataFrame, index: DataFrame, texts: DataFrame, generator=EchoGenerator(), k: int = 5,
+                    template: str = "inline", seed: int = 42) -> DataFrame:
+    """The whole explanation flow over DataFrames, for callers with their own tables.
+
+    ``queries``: fraud_queries rows (any copies); ``index``: ``transaction_id``
+    and valid ``embedding``; ``texts``: the id-to-text map. Valid queries are
+    searched (k nearest, exact), prompted with their example texts and
+    answered by the generator; returns one answer per valid query.
+    """
+    from payscope.operators import examples as ex
+    from payscope.operators.knn import knn_join
+
+    valid = qs.valid_queries(queries)
+    hits = knn_join(valid, index, k=k)
+    prompts = ex.prompts(valid, ex.collect_examples(valid, ex.lookup_examples(hits, texts)), template)
+    return justify(valid, prompts, generator, seed)
+
+
 def justify_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search, prompt and generate for every valid query; rejected queries are written with their reason."""
     root = run_dir(spark, "justify")

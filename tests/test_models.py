@@ -74,3 +74,23 @@ def test_onnx_encoder_mean_pools_over_the_mask():
 def test_embedding_an_empty_input(spark):
     df = spark.createDataFrame([], "id long, text string").repartition(3)
     assert df.select(udfs.embed("text", HashingEncoder()).alias("v")).count() == 0
+
+
+def test_explain_queries_over_frames(spark):
+    import os
+
+    from payscope.operators import index as ix
+    from payscope.plans.explain import explain_queries
+    from payscope.sources.tables import read_table
+    from tests.conftest import sf_dir
+
+    data = sf_dir("odd")
+    batches = read_table(spark, data, "embedding_batches")
+    out = explain_queries(
+        read_table(spark, data, "fraud_queries"),
+        ix.valid_rows(batches).select("transaction_id", "embedding"),
+        ix.id_to_text(batches),
+    ).collect()
+    assert out and os.path.isdir(data)
+    for r in out:
+        assert r["justification"] and r["prompt"] not in r["justification"] and len(r["examples"]) <= 5
