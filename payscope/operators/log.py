@@ -92,3 +92,18 @@ SELECT model, count(*) AS attempts,
        count(*) - count(*) FILTER (WHERE generated_text IS NULL) - count(*) FILTER (WHERE response = '') AS answered
 FROM (SELECT *, {_RESPONSE_DUCK} AS response FROM justification_log) GROUP BY model
 """
+
+
+
+def _drift_sql() -> str:
+    from payscope.operators.examples import SIMILAR_TRANSACTIONS_PROMPT_SQL
+
+    return f"""
+SELECT l.query_id, CAST(len(l.examples) AS INTEGER) AS logged_examples, CAST(len(c.examples) AS INTEGER) AS current_examples,
+       CAST(len(list_intersect(list_distinct(l.examples), list_distinct(c.examples))) AS INTEGER) AS shared,
+       l.examples = c.examples AS unchanged
+FROM ({LATEST_JUSTIFICATION_PER_QUERY_SQL}) l JOIN ({SIMILAR_TRANSACTIONS_PROMPT_SQL}) c USING (query_id)
+"""
+
+
+JUSTIFICATION_DRIFT_SQL = _drift_sql()

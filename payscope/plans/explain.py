@@ -94,3 +94,21 @@ def classify_transaction_text(spark: SparkSession, data_dir: str, classifier=Lex
     return queries.select(
         "query_id", "transaction", udfs.classify("transaction", classifier).alias("c")
     ).select("query_id", "transaction", F.col("c.label").alias("label"), F.col("c.score").alias("score"))
+
+
+def justification_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each query's latest logged examples are from today's nearest examples.
+
+    The log's examples came from an older index. Per query that is both logged
+    and valid today: the number of logged and current examples, how many
+    distinct texts they share, and whether the lists are identical.
+    """
+    latest = lg.latest_answers(justification_log(spark, data_dir)).select("query_id", F.col("examples").alias("logged"))
+    current = prompts_for(spark, data_dir).select("query_id", F.col("examples").alias("current"))
+    return latest.join(current, "query_id", "inner").select(
+        "query_id",
+        F.size("logged").alias("logged_examples"),
+        F.size("current").alias("current_examples"),
+        F.size(F.array_intersect("logged", "current")).alias("shared"),
+        (F.col("logged") == F.col("current")).alias("unchanged"),
+    )

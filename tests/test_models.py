@@ -77,8 +77,6 @@ def test_embedding_an_empty_input(spark):
 
 
 def test_explain_queries_over_frames(spark):
-    import os
-
     from payscope.operators import index as ix
     from payscope.plans.explain import explain_queries
     from payscope.sources.tables import read_table
@@ -91,6 +89,6 @@ def test_explain_queries_over_frames(spark):
         ix.valid_rows(batches).select("transaction_id", "embedding"),
         ix.id_to_text(batches),
     ).collect()
-    assert out and os.path.isdir(data)
+    assert out
     for r in out:
         assert r["justification"] and r["prompt"] not in r["justification"] and len(r["examples"]) <= 5
