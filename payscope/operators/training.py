@@ -166,8 +166,11 @@ def _epoch(features: DataFrame, w: np.ndarray):
 
 
 def train_head(features: DataFrame, dim_in: int, dim_out: int, epochs: int = 20, lr: float = 0.05,
-               init: str = "random", seed: int = 42):
-    """Adam on full-batch gradients; returns the weights and one history row per epoch."""
+               init: str = "random", seed: int = 42, warmup_epochs: int = 0):
+    """Adam on full-batch gradients; returns the weights and one history row per epoch.
+
+    The learning rate rises linearly over the first ``warmup_epochs`` steps.
+    """
     rng = np.random.default_rng(seed)
     if init == "identity":
         w = np.eye(dim_out, dim_in)
@@ -184,7 +187,8 @@ def train_head(features: DataFrame, dim_in: int, dim_out: int, epochs: int = 20,
         v = b2 * v + (1 - b2) * grad * grad
         mh = m / (1 - b1**epoch)
         vh = v / (1 - b2**epoch)
-        w = w - lr * mh / (np.sqrt(vh) + eps)
+        rate = lr * min(1.0, epoch / warmup_epochs) if warmup_epochs > 0 else lr
+        w = w - rate * mh / (np.sqrt(vh) + eps)
     loss, _grad, hloss, n, hn = _epoch(features, w)
     history.append({"epoch": epochs, "train_pairs": n, "train_loss": loss, "holdout_pairs": hn, "holdout_loss": hloss})
     return w, history
@@ -203,13 +207,13 @@ def train_pair_head(pairs: DataFrame, encoder=HashingEncoder(), dim_out: int = 6
 
 
 def fine_tune(pairs: DataFrame, base: HashingEncoder = HashingEncoder(), name: str = TUNED_ENCODER,
-              epochs: int = 10, lr: float = 0.01, seed: int = 42):
+              epochs: int = 10, lr: float = 0.01, seed: int = 42, warmup_epochs: int = 2):
     """Tune a full linear map on top of the base encoder, starting from the identity.
 
     Returns the tuned encoder (usable wherever an encoder is) and a one-row summary.
     """
     feats = pair_features(pairs, base, seed=seed)
-    w, history = train_head(feats, base.dim, base.dim, epochs, lr, "identity", seed)
+    w, history = train_head(feats, base.dim, base.dim, epochs, lr, "identity", seed, warmup_epochs)
     tuned = ProjectedEncoder.from_matrix(w, name=name, base=base)
     first, last = history[0], history[-1]
     summary = pairs.sparkSession.createDataFrame(
