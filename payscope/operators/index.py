@@ -163,16 +163,21 @@ def reindexed_texts(batches: DataFrame) -> DataFrame:
 
 
 def duplicate_vectors(batches: DataFrame, width: int = INDEX_WIDTH) -> DataFrame:
-    """Distinct vectors held by two or more distinct ids (0.0 equals -0.0)."""
+    """Distinct vectors held by two or more distinct ids (0.0 equals -0.0).
+
+    One shuffle keyed by the vector; ``collect_set`` combines map-side, so
+    repeated ids of a vector are dropped before they travel.
+    """
     vec = F.transform(to_float_vector("embedding"), lambda x: x + F.lit(0.0).cast("float"))
-    pairs = batches.where(is_valid_vector("embedding", width)).select(vec.alias("v"), "transaction_id").distinct()
     return (
-        pairs.groupBy("v")
-        .agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("transaction_id")).alias("ids"))
-        .where(F.col("n") >= 2)
+        batches.where(is_valid_vector("embedding", width))
+        .select(vec.alias("v"), "transaction_id")
+        .groupBy("v")
+        .agg(F.array_sort(F.collect_set("transaction_id")).alias("ids"))
+        .where(F.size("ids") >= 2)
         .select(
             F.col("ids")[0].alias("min_transaction_id"),
-            F.col("n").cast("int").alias("n_ids"),
+            F.size("ids").cast("int").alias("n_ids"),
             F.col("ids").alias("transaction_ids"),
         )
     )
