@@ -18,6 +18,9 @@
 * **Exact distances.** Within each (list, sub-list) group the exact kernel
   of :mod:`payscope.operators.knn` ranks candidates, so every returned
   distance is the true distance; only recall is approximate.
+* **No short answers.** A query whose probed lists hold fewer rows than it
+  needs is searched exactly over all lists instead, so every query gets
+  ``min(k, index rows)`` ranks.
 """
 
 from __future__ import annotations
@@ -104,8 +107,8 @@ def build_ivf(index: DataFrame, root: str, n_lists: int | None = None, width: in
         .partitionBy("list")
         .parquet(f"{root}/lists")
     )
-    rows = [(i, [float(v) for v in c]) for i, c in enumerate(centroids)]
-    centroid_df = spark.createDataFrame(rows, "list int, centroid array<double>").join(subs, "list", "left")
+    rows = [(i, [float(v) for v in c], total) for i, c in enumerate(centroids)]
+    centroid_df = spark.createDataFrame(rows, "list int, centroid array<double>, total bigint").join(subs, "list", "left")
     centroid_df.write.mode("overwrite").parquet(f"{root}/centroids")
     return len(centroids)
 
@@ -150,4 +153,20 @@ def ivf_search(queries: DataFrame, root: str, k: int = 5, n_probe: int | None =
         .cogroup(xs.select("list", "sub", "transaction_id", "embedding").groupBy("list", "sub"))
         .applyInPandas(group, _CAND_SCHEMA)
     )
-    return rank_candidates(cands, k)
+    found = cut_lineage(rank_candidates(cands, k))
+    # Queries whose probed lists held fewer rows than the answer needs get an
+    # exact search over every list, so each query still gets min(k, rows) ranks.
+    need = min(k, int(cents[0]["total"]) - (1 if exclude_self else 0)) if cents else 0
+    short = (
+        queries.select(F.col("query_id").cast("bigint"), F.col("qvec").cast("array<float>"))
+        .join(found.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")), "query_id", "left")
+        .where(F.coalesce(F.col("n"), F.lit(0)) < need)
+        .select("query_id", "qvec")
+    )
+    if short.limit(1).count() == 0:
+        return found
+    from payscope.operators.knn import knn_join
+
+    everything = spark.read.parquet(f"{root}/lists").select("transaction_id", "embedding")
+    exact = knn_join(short, everything, k=k, width=width, exclude_self=exclude_self)
+    return found.join(short.select("query_id"), "query_id", "left_anti").unionByName(exact)

@@ -28,3 +28,22 @@ def test_recall_at_least_ninety_percent(spark, exact_job, approx_job, key):
         if (a, b) in true:
             assert abs(true[(a, b)] - d) <= 1e-6 * max(1.0, abs(d))
     assert approx.groupby(key)["rank"].apply(lambda r: sorted(r) == list(range(1, len(r) + 1))).all()
+
+
+def test_queries_probing_small_lists_still_get_k_rows(spark):
+    import tempfile
+
+    import numpy as np
+
+    from payscope.operators.ann import build_ivf, ivf_search
+
+    rng = np.random.default_rng(2)
+    x = rng.standard_normal((60, 4)).astype(np.float32)
+    index = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)],
+                                  "transaction_id bigint, embedding array<float>")
+    root = tempfile.mkdtemp(prefix="ivf-")
+    build_ivf(index, root, n_lists=30, width=4)
+    queries = spark.createDataFrame([(i, [float(v) for v in rng.standard_normal(4)]) for i in range(10)],
+                                    "query_id bigint, qvec array<float>")
+    out = ivf_search(queries, root, k=5, n_probe=1, width=4).toPandas()
+    assert len(out) == 50 and (out.groupby("query_id")["rank"].max() == 5).all()
