@@ -129,8 +129,10 @@ class ProjectedEncoder:
 class OnnxEncoder:
     """A transformer encoder exported to ONNX, with a tokenizers ``tokenizer.json``.
 
-    Mean-pools the last hidden state over the attention mask and L2-normalises,
-    as sentence encoders do. Needs onnxruntime and tokenizers on the workers.
+    Mean-pools the last hidden state over all tokens of the text and
+    L2-normalises, as sentence encoders do; texts longer than the model's
+    context are encoded window by window, never cut. Needs onnxruntime and
+    tokenizers on the workers.
     """
 
     model_dir: str
@@ -158,22 +160,40 @@ class _OnnxModel:
         self.spec = spec
         self.session = session
         self.tokenizer = tokenizer
-        self.tokenizer.enable_truncation(spec.max_length)
-        self.tokenizer.enable_padding()
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         self.inputs = {i.name for i in self.session.get_inputs()}
 
     def encode(self, texts) -> np.ndarray:
+        """Whole texts: each is cut into windows of ``max_length`` tokens, every window is
+        mean-pooled, and windows are averaged weighted by their token counts."""
+        dim = self.spec.dim
         if len(texts) == 0:
-            return np.zeros((0, self.spec.dim), dtype=np.float32)
-        enc = self.tokenizer.encode_batch([t or "" for t in texts])
-        ids = np.array([e.ids for e in enc], dtype=np.int64)
-        mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
-        feed = {"input_ids": ids, "attention_mask": mask}
-        if "token_type_ids" in self.inputs:
-            feed["token_type_ids"] = np.zeros_like(ids)
-        hidden = self.session.run(None, {k: v for k, v in feed.items() if k in self.inputs})[0]
-        pooled = (hidden * mask[..., None]).sum(axis=1) / np.maximum(mask.sum(axis=1, keepdims=True), 1)
-        return _normalise(pooled.astype(np.float64)).astype(np.float32)
+            return np.zeros((0, dim), dtype=np.float32)
+        windows, owner = [], []
+        for i, enc in enumerate(self.tokenizer.encode_batch([t or "" for t in texts])):
+            ids = enc.ids
+            for lo in range(0, max(len(ids), 1), self.spec.max_length):
+                piece = ids[lo:lo + self.spec.max_length]
+                if piece:
+                    windows.append(piece)
+                    owner.append(i)
+        sums = np.zeros((len(texts), dim), dtype=np.float64)
+        counts = np.zeros(len(texts), dtype=np.float64)
+        if windows:
+            width = max(len(w) for w in windows)
+            ids = np.zeros((len(windows), width), dtype=np.int64)
+            mask = np.zeros((len(windows), width), dtype=np.int64)
+            for j, w in enumerate(windows):
+                ids[j, : len(w)] = w
+                mask[j, : len(w)] = 1
+            feed = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
+            hidden = self.session.run(None, {k: v for k, v in feed.items() if k in self.inputs})[0]
+            token_sums = (hidden * mask[..., None]).sum(axis=1)
+            np.add.at(sums, np.asarray(owner), token_sums.astype(np.float64))
+            np.add.at(counts, np.asarray(owner), mask.sum(axis=1).astype(np.float64))
+        pooled = sums / np.maximum(counts, 1.0)[:, None]
+        return _normalise(pooled).astype(np.float32)
 
 
 # --------------------------------------------------------------- classifier

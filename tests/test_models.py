@@ -63,12 +63,15 @@ def test_onnx_encoder_mean_pools_over_the_mask():
         def run(self, _outputs, feed):
             return [table[feed["input_ids"]]]
 
-    model = _OnnxModel(OnnxEncoder(model_dir="unused", dim=6), session=FakeSession(), tokenizer=tok)
-    out = model.encode(["food us", "mobile", ""])
+    model = _OnnxModel(OnnxEncoder(model_dir="unused", dim=6, max_length=3), session=FakeSession(), tokenizer=tok)
+    long_text = " ".join(["food", "us", "mobile"] * 4 + ["food"])  # 13 tokens: five windows of at most 3
+    out = model.encode(["food us", "mobile", "", long_text])
     want0 = table[[2, 3]].mean(axis=0)
     assert np.allclose(out[0], want0 / np.linalg.norm(want0), atol=1e-6)
     assert np.allclose(out[1], table[4] / np.linalg.norm(table[4]), atol=1e-6)
-    assert out.shape == (3, 6) and np.isfinite(out).all()
+    want3 = table[[2, 3, 4] * 4 + [2]].mean(axis=0)
+    assert np.allclose(out[3], want3 / np.linalg.norm(want3), atol=1e-6)
+    assert out.shape == (4, 6) and np.isfinite(out).all() and not out[2].any()
 
 
 def test_embedding_an_empty_input(spark):
