@@ -132,7 +132,7 @@ def validate_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = qs.checked_queries(read_table(spark, data_dir, "fraud_queries"))
     root = run_dir(spark, "query_checks")
     checked.where(F.col("reason").isNotNull()).drop("embedding").write.mode("overwrite").parquet(f"{root}/quarantine")
-    return qs.validate_queries(read_table(spark, data_dir, "fraud_queries"))
+    return checked.select("query_id", F.col("reason").isNull().alias("valid"), "reason")
 
 
 def dedupe_queries(spark: SparkSession, data_dir: str) -> DataFrame:
