@@ -100,3 +100,24 @@ FROM {VALID_QUERIES_DUCK} q LEFT JOIN ({KNN_SEARCH_SQL}) h USING (query_id) GROU
 
 
 NEIGHBOUR_FRAUD_SHARE_SQL = _share()
+
+
+
+def _agreement_sql() -> str:
+    from payscope.operators.generate import CATEGORIES
+    from payscope.operators.queries import VALID_QUERIES_DUCK
+
+    pattern = r"(?i)\b(" + "|".join(CATEGORIES) + r")\b"
+    return f"""
+SELECT q.query_id, q.category, count(e.example_category) AS examples,
+       count(*) FILTER (WHERE e.example_category = q.category) AS same_category,
+       CAST(count(*) FILTER (WHERE e.example_category = q.category) AS DOUBLE) / nullif(count(e.example_category), 0) AS share
+FROM (SELECT query_id, lower(regexp_extract(transaction, '{pattern}', 1)) AS category FROM {VALID_QUERIES_DUCK}) q
+LEFT JOIN (SELECT query_id, lower(regexp_extract(text, '{pattern}', 1)) AS example_category FROM ({LOOKUP_EXAMPLES_SQL})) e
+  USING (query_id)
+WHERE q.category <> ''
+GROUP BY q.query_id, q.category
+"""
+
+
+NEIGHBOUR_CATEGORY_AGREEMENT_SQL = _agreement_sql()

@@ -206,3 +206,31 @@ def fraud_neighbour_lift(spark: SparkSession, data_dir: str, k: int = 5) -> Data
         F.try_divide(F.col("fraud_neighbours").cast("double"), F.col("neighbours")).alias("neighbour_fraud_rate"),
         F.try_divide(F.col("fraud_ids").cast("double"), F.col("ids")).alias("base_fraud_rate"),
     ).withColumn("lift", F.try_divide(F.col("neighbour_fraud_rate"), F.col("base_fraud_rate")))
+
+
+def neighbour_category_agreement(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Do a query's nearest examples share the category the query names?
+
+    The queries carry no fraud label, so agreement on category is the signal
+    the tables offer for retrieval quality. Per valid query whose text names a
+    category (the first category word, any case): its example texts, how many
+    name the same category, and that share (null without examples).
+    """
+    from payscope.operators.generate import CATEGORIES
+
+    pattern = r"(?i)\b(" + "|".join(CATEGORIES) + r")\b"
+    queries, hits = searched(spark, data_dir, k)
+    examples = ex.lookup_examples(hits, hit_texts(spark, data_dir, hits))
+    named = queries.select("query_id", F.lower(F.regexp_extract("transaction", pattern, 1)).alias("category")).where(
+        F.col("category") != ""
+    )
+    found = examples.select("query_id", F.lower(F.regexp_extract("text", pattern, 1)).alias("example_category"))
+    return (
+        named.join(found, "query_id", "left")
+        .groupBy("query_id", "category")
+        .agg(
+            F.count("example_category").alias("examples"),
+            F.count(F.when(F.col("example_category") == F.col("category"), 1)).alias("same_category"),
+        )
+        .withColumn("share", F.try_divide(F.col("same_category").cast("double"), F.col("examples")))
+    )

@@ -45,6 +45,7 @@ CASES = {
     "index_neighbours": (search.index_neighbours, index.INDEX_NEIGHBOURS_SQL),
     "fraud_neighbour_lift": (search.fraud_neighbour_lift, index.FRAUD_NEIGHBOUR_LIFT_SQL),
     "justification_drift": (explain.justification_drift, log.JUSTIFICATION_DRIFT_SQL),
+    "neighbour_category_agreement": (search.neighbour_category_agreement, examples.NEIGHBOUR_CATEGORY_AGREEMENT_SQL),
     "render_prompt": (explain.render_prompt, log.RENDER_PROMPT_SQL),
     "strip_prompt": (explain.strip_prompt_job, log.STRIP_PROMPT_SQL),
     "latest_justification_per_query": (explain.latest_justification_per_query, log.LATEST_JUSTIFICATION_PER_QUERY_SQL),
