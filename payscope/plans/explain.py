@@ -21,10 +21,12 @@ def justification_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def render_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prompt each logged generation was given, rebuilt."""
     return lg.logged_prompts(justification_log(spark, data_dir))
 
 
 def strip_prompt_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged output cleaned into the justification shown to the user."""
     return lg.logged_responses(justification_log(spark, data_dir))
 
 
@@ -36,6 +38,7 @@ def latest_justification_per_query(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def justification_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model: attempts, failed, empty and answered generations."""
     return lg.failures(justification_log(spark, data_dir))
 
 
@@ -49,6 +52,7 @@ def generated(prompts: DataFrame, generator=EchoGenerator(), seed: int = 42, max
 
 
 def generate_justification_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The generator's raw output for every prompt, seeded by query id."""
     return generated(prompts_for(spark, data_dir)).select("query_id", "prompt", "generated_text")
 
 

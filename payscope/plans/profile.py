@@ -31,22 +31,27 @@ def append_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_transactions(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The first ``n`` rows in a repeatable order, numbered."""
     return xp.preview(transactions(spark, data_dir), n)
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per category value as stored, over the whole table."""
     return xp.category_counts(transactions(spark, data_dir))
 
 
 def category_counts_sampled(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """Category counts over an arbitrary sample of ``n`` rows."""
     return xp.category_counts(transactions(spark, data_dir), limit=n)
 
 
 def fraud_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per fraud label, over the whole table."""
     return xp.fraud_counts(transactions(spark, data_dir))
 
 
 def category_fraud_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, fraud rows and fraud share per category."""
     return xp.category_fraud_counts(transactions(spark, data_dir))
 
 
@@ -58,22 +63,27 @@ def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conflicting_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids stored with two or more distinct rows."""
     return xp.conflicting_ids(transactions(spark, data_dir))
 
 
 def transactions_in_id_range(spark: SparkSession, data_dir: str, lo: int = 0, hi: int = 200_000) -> DataFrame:
+    """Rows with ``lo <= transaction_id < hi``, projected for the indexing job."""
     return xp.select_id_range(transactions(spark, data_dir), lo, hi)
 
 
 def transactions_in_bucket(spark: SparkSession, data_dir: str, bucket: int = 0, buckets: int = 10) -> DataFrame:
+    """Rows of one id bucket (non-negative remainder of the id)."""
     return xp.select_bucket(transactions(spark, data_dir), bucket, buckets)
 
 
 def row_text_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-field row text of every stored row (the text the index stores)."""
     return xp.row_texts(transactions(spark, data_dir), with_device=True)
 
 
 def row_text_short(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-field row text of every stored row (the wide embedding job's text)."""
     return xp.row_texts(transactions(spark, data_dir), with_device=False)
 
 

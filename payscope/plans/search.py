@@ -38,10 +38,12 @@ def nearest(spark: SparkSession, data_dir: str, k: int = 5, fraud_only: bool = F
 
 
 def knn_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k nearest index rows of every valid query (squared distance, ties by id)."""
     return nearest(spark, data_dir, k)
 
 
 def knn_search_fraud_only(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Like knn_search, over index rows whose id is labelled fraud."""
     return nearest(spark, data_dir, k, fraud_only=True)
 
 
@@ -64,11 +66,13 @@ def searched(spark: SparkSession, data_dir: str, k: int = 5, fraud_only: bool =
 
 
 def lookup_examples(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The stored text of every hit; hits without text are dropped."""
     _queries, hits = searched(spark, data_dir, k)
     return ex.lookup_examples(hits, hit_texts(spark, data_dir, hits))
 
 
 def collect_examples(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Per valid query: its example texts in rank order and their joined string."""
     queries, hits = searched(spark, data_dir, k)
     return ex.collect_examples(queries, ex.lookup_examples(hits, hit_texts(spark, data_dir, hits)))
 
@@ -82,10 +86,12 @@ def prompts_for(spark: SparkSession, data_dir: str, k: int = 5, fraud_only: bool
 
 
 def similar_transactions_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid query with its five nearest examples as text and the prompt about them."""
     return prompts_for(spark, data_dir)
 
 
 def similar_fraud_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prompts built from each query's nearest fraud-labelled examples."""
     return prompts_for(spark, data_dir, fraud_only=True)
 
 
@@ -136,6 +142,7 @@ def validate_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per query_id, client retries collapsed."""
     return qs.dedupe_queries(read_table(spark, data_dir, "fraud_queries"))
 
 

@@ -30,10 +30,12 @@ def quarantine_bad_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: valid rows and each kind of bad vector."""
     return ix.quality_report(batches(spark, data_dir))
 
 
 def index_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: vectors, distinct ids, batches, rejected rows, width and encoder."""
     return ix.index_stats(batches(spark, data_dir))
 
 
@@ -45,24 +47,29 @@ def upsert_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_id_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the id-to-text map as JSON objects and read it back as rows."""
     out = run_dir(spark, "id_to_text")
     ix.export_id_to_text(batches(spark, data_dir), out)
     return ix.load_id_to_text(spark, out)
 
 
 def reindexed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids embedded with two or more distinct texts, with the current one."""
     return ix.reindexed_texts(batches(spark, data_dir))
 
 
 def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors held by two or more distinct ids."""
     return ix.duplicate_vectors(batches(spark, data_dir))
 
 
 def unembedded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids without a valid stored vector."""
     return ix.unembedded_ids(read_table(spark, data_dir, "transactions"), batches(spark, data_dir))
 
 
 def stale_index_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indexed ids whose stored text matches none of their current row texts."""
     return ix.stale_texts(read_table(spark, data_dir, "transactions"), batches(spark, data_dir))
 
 

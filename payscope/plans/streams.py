@@ -19,42 +19,50 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_append_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append arriving transactions to a table, exactly once across restarts."""
     out, ckpt = _dirs(spark, "stream_append")
     return st.append_stream(spark, data_dir, out, ckpt, name_glob="transactions.parquet")
 
 
 def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-category counts of arriving transactions."""
     out, ckpt = _dirs(spark, "stream_category_counts")
     return st.category_count_stream(spark, data_dir, out, ckpt, name_glob="transactions.parquet")
 
 
 def stream_category_fraud_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-category rows, fraud rows and fraud share."""
     out, ckpt = _dirs(spark, "stream_category_fraud_counts")
     return st.category_fraud_count_stream(spark, data_dir, out, ckpt, name_glob="transactions.parquet")
 
 
 def stream_embed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embed arriving transactions into stored batches, each row once."""
     out, ckpt = _dirs(spark, "stream_embed")
     return st.embed_stream(spark, data_dir, out, ckpt, name_glob="transactions.parquet")
 
 
 def stream_upsert_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge arriving embedding batches into the index, one vector per id."""
     out, ckpt = _dirs(spark, "stream_upsert")
     return si.upsert_stream(spark, data_dir, out, ckpt, name_glob="embedding_batches.parquet")
 
 
 def stream_validate_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check arriving queries; rejected ones go to a quarantine."""
     out, ckpt = _dirs(spark, "stream_validate")
     return sq.validate_stream(spark, data_dir, out, ckpt, name_glob="fraud_queries.parquet")
 
 
 def stream_similar_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each new valid query with its nearest examples and prompt."""
     out, ckpt = _dirs(spark, "stream_similar")
     mapping = ix.id_to_text(read_table(spark, data_dir, "embedding_batches"))
     return sq.similar_stream(spark, data_dir, search_index(spark, data_dir), mapping, out, ckpt, name_glob="fraud_queries.parquet")
 
 
 def stream_justify_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each new valid query with a justification, once per query id."""
     out, ckpt = _dirs(spark, "stream_justify")
     mapping = ix.id_to_text(read_table(spark, data_dir, "embedding_batches"))
     return sq.justify_stream(spark, data_dir, search_index(spark, data_dir), mapping, out, ckpt, name_glob="fraud_queries.parquet")

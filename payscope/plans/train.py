@@ -27,10 +27,12 @@ def load_labeled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cosine similarity and squared error of every valid pair."""
     return tr.score_pairs(tr.valid_pairs(pairs(spark, data_dir)))
 
 
 def pair_loss_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair count, scored pairs and mean cosine-similarity loss of the encoder."""
     return tr.loss_summary(tr.score_pairs(tr.valid_pairs(pairs(spark, data_dir))))
 
 
