@@ -14,9 +14,19 @@ from payscope.session import cut_lineage, run_dir
 from payscope.sources.tables import read_table
 
 
-def search_index(spark: SparkSession, data_dir: str, fraud_only: bool = False) -> DataFrame:
-    """Valid index rows of the stored batches; with ``fraud_only``, only ids labelled fraud."""
-    idx = ix.valid_rows(read_table(spark, data_dir, "embedding_batches")).select("transaction_id", "embedding")
+def search_index(spark: SparkSession, data_dir: str, fraud_only: bool = False, index_root: str | None = None,
+                 encoder: str = INDEX_ENCODER) -> DataFrame:
+    """Valid index rows of the stored batches; with ``fraud_only``, only ids labelled fraud.
+
+    With ``index_root`` the rows come from a built index instead, which is
+    refused unless it was built with ``encoder`` (the queries' encoder).
+    """
+    if index_root is not None:
+        from payscope.sources.store import load_index
+
+        idx = load_index(spark, index_root, encoder).select("transaction_id", "embedding")
+    else:
+        idx = ix.valid_rows(read_table(spark, data_dir, "embedding_batches")).select("transaction_id", "embedding")
     if fraud_only:
         fraud_ids = (
             read_table(spark, data_dir, "transactions")

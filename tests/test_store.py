@@ -123,3 +123,16 @@ def test_wide_round_trip_is_bit_exact(spark):
     back = store.read_wide(spark, path).select("transaction_id", "batch_id", "embedding")
     want = ix.valid_rows(batches).select("transaction_id", "batch_id", "embedding")
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_search_over_a_built_index_checks_its_encoder(spark):
+    from payscope.plans import search
+
+    data = sf_dir("odd")
+    root = tempfile.mkdtemp(prefix="built-")
+    store.build_index(spark.read.schema(EMBEDDING_BATCHES).parquet(os.path.join(data, "embedding_batches.parquet")), root)
+    from_built = search.search_index(spark, data, index_root=root)
+    direct = search.search_index(spark, data)
+    assert from_built.exceptAll(direct).count() == 0 and direct.exceptAll(from_built).count() == 0
+    with pytest.raises(ix.EncoderMismatchError):
+        search.search_index(spark, data, index_root=root, encoder="txt-enc-tuned-v2")
