@@ -48,3 +48,23 @@ def test_text_map_is_restricted_to_hits(spark):
     text = plan_of(mapping)
     assert "LeftSemi" in text
     assert "embedding" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_inference_input_is_spread_only_when_it_has_few_partitions(spark):
+    from payscope.plans.embed import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(0, 100, 1, 1)
+    many = spark.range(0, 100, 1, cores * 2)
+    assert spread(few).rdd.getNumPartitions() == cores
+    assert spread(many) is many
+
+
+def test_validity_filter_and_projection_reach_the_batch_scan(spark):
+    from payscope.plans import search
+
+    idx = search.search_index(spark, sf_dir("sf0.01"))
+    idx.collect()
+    text = plan_of(idx)
+    assert "PushedFilters: [IsNotNull(embedding)]" in text
+    assert "ReadSchema: struct<transaction_id:bigint,embedding:array<double>>" in text
