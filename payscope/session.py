@@ -54,16 +54,16 @@ def shared_dir(spark: SparkSession) -> str:
     on a cluster the setting is required, since executors must share the folder.
     """
     sc = spark.sparkContext
-    jdir = sc._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return jdir.get()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     value = sc.getConf().get("spark.checkpoint.dir", None)
     if value:
         sc.setCheckpointDir(value)
-        return sc._jsc.sc().getCheckpointDir().get()
+        return sc.getCheckpointDir()
     if sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="payscope-"))
-        return sc._jsc.sc().getCheckpointDir().get()
+        return sc.getCheckpointDir()
     raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
 
 
