@@ -157,11 +157,22 @@ def dedupe_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ivf_lists(spark: SparkSession, data_dir: str) -> str:
-    """Build the IVF lists of the index (valid rows of the stored batches) in a fresh folder."""
-    from payscope.operators.ann import build_ivf
+    """The IVF lists of the index (valid rows of the stored batches), built once per version of the batches.
 
-    root = run_dir(spark, "ivf")
-    build_ivf(search_index(spark, data_dir), root)
+    The lists live under the shared folder in a folder named after a digest
+    of the batch files; a later search of the same files reuses them, so it
+    reads only the lists it probes. The centroids are written last, so their
+    commit marker says the lists are complete.
+    """
+    from payscope.operators.ann import build_ivf
+    from payscope.session import shared_dir
+    from payscope.sources.store import _exists, fingerprint
+    from payscope.sources.tables import table_path
+
+    key = fingerprint(spark, table_path(data_dir, "embedding_batches"))
+    root = f"{shared_dir(spark).rstrip('/')}/ivf-{key}"
+    if not _exists(spark, f"{root}/centroids/_SUCCESS"):
+        build_ivf(search_index(spark, data_dir), root)
     return root
 
 

@@ -37,6 +37,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short digest of a table's files (names, sizes, modification times), read from file metadata only."""
+    import hashlib
+
+    files = sorted(spark.read.parquet(path).inputFiles())
+    digest = hashlib.md5()
+    for f in files:
+        fs, jpath = _fs(spark, f)
+        st = fs.getFileStatus(jpath)
+        digest.update(f"{f}|{st.getLen()}|{st.getModificationTime()}".encode())
+    return digest.hexdigest()[:16]
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions under ``root`` whose write has committed, oldest first."""
     fs, jroot = _fs(spark, root)
