@@ -4,10 +4,10 @@ Documents with equal shingle sets form one class at once, so a text that
 fills a third of the table costs as much as one copy. Classes that share a
 band are candidates. Comparing everything within a band would take the square
 of its size; instead each band first compares its members with the smallest
-one only, which ties nearly all true groups together. Members of one band
-that then still lie in different components are compared with each other by
-signature, in blocks of bounded size, and close pairs are confirmed too, so no
-link between components is lost. All links are confirmed on whole sets.
+one only, which ties nearly all true groups together. Where groups that
+resemble the same documents then still lie apart, their members are compared
+across groups, in blocks of bounded size and by signature first, so that no
+link between groups is lost. All links are confirmed on whole sets.
 """
 
 from __future__ import annotations
@@ -20,17 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.llm.components import connected_components
-from payscope.llm.frames import map_batches, read
+from payscope.llm.frames import map_batches, read, stored
 from payscope.llm.minhash import BANDS, ROWS, band_hashes, signature
 from payscope.llm.words import WordRuns
 from payscope.session import cut_lineage
 
 SIMILARITY = 80  # per cent of the union that a linked pair shares
-_CLOSE = int(BANDS * ROWS * 0.66)  # equal slots of a pair worth confirming: more than 5 deviations below 0.8
-_BLOCK = 1024  # members of one band compared in one task at a time
+_CLOSE = int(BANDS * ROWS * 0.68)  # equal slots of a pair worth confirming: 5 deviations below 0.8
+_BLOCK = 512  # members of a cluster compared with as many others in one group of rows
 
 _PRINTS = "doc_id bigint, n_shingles bigint, set_key bigint, slots binary, bands array<bigint>"
-_PAIRS = "a bigint, b bigint"
 
 
 def fingerprints(documents: DataFrame, words: int) -> DataFrame:
@@ -73,12 +72,12 @@ def near_duplicates(documents: DataFrame, words: int = 5) -> DataFrame:
     leaders = named.join(leading, ["set_key", "doc_id"], "left_semi").dropDuplicates(["doc_id", "set_key"])
     members = leaders.select(F.col("doc_id").alias("member"), F.explode("bands").alias("band"))
     bands = members.groupBy("band").agg(F.min("member").alias("first"), F.max("member").alias("last")).where("first < last")
-    shared = cut_lineage(members.join(bands, "band").select("band", "first", "member"))
-
-    first_pairs = shared.where("member > first").select(F.col("first").alias("a"), F.col("member").alias("b")).distinct()
-    links = cut_lineage(_confirmed(first_pairs, documents, words))
-    groups = connected_components(links)
-    more = cut_lineage(_confirmed(_pairs_between_groups(shared, groups, leaders), documents, words))
+    pairs = members.join(bands, "band").where("member > first").select(F.col("first").alias("a"), F.col("member").alias("b")).distinct()
+    pairs = cut_lineage(pairs)
+    sets = stored(_paired_sets(pairs, documents, leaders, words), "shingles")
+    compared = cut_lineage(_compared(pairs, sets))
+    groups = connected_components(compared.where("linked").select("a", "b"))
+    more = cut_lineage(_links_between_groups(compared, groups, sets))
     if not more.isEmpty():
         groups = connected_components(groups.toDF("a", "b").union(more))
 
@@ -94,49 +93,103 @@ def near_duplicates(documents: DataFrame, words: int = 5) -> DataFrame:
     )
 
 
-def _pairs_between_groups(shared: DataFrame, groups: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Pairs in one band but in different components whose signatures are close."""
-    placed = shared.join(groups, shared.member == groups.node, "left").select(
-        "band", "member", F.coalesce("component", "member").alias("component")
+def _paired_sets(pairs: DataFrame, documents: DataFrame, leaders: DataFrame, words: int) -> DataFrame:
+    """The whole shingle set and the signature of every document that is in a pair."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = leaders.select("doc_id", "slots").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(wanted, "doc_id")
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            sets = [WordRuns(text).shingles(words).view(np.int64) for text in batch.column("text").to_pylist()]
+            yield {"doc_id": batch.column("doc_id"), "slots": batch.column("slots"), "shingles": sets}
+
+    return map_batches(texts, "doc_id bigint, slots binary, shingles array<bigint>", rows)
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs that share at least half of what links documents, with `linked` by their whole sets."""
+    left, right = (sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}")) for name in ("a", "b"))
+    both = pairs.join(right, "b").join(left, "a")
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    share = 100 * common / (F.size("set_a") + F.size("set_b") - common)
+    return both.select("a", "b", share.alias("share")).where(F.col("share") >= SIMILARITY / 2).select(
+        "a", "b", (F.col("share") >= SIMILARITY).alias("linked")
     )
+
+
+def _links_between_groups(compared: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between members of different groups that resemble the same documents.
+
+    Two documents of similarity 0.8 that share a band resemble its smallest
+    member alike, so they lie in one cluster of pairs of similarity 0.4. A
+    cluster's largest group is not compared with itself, only with the rest.
+    """
+    clusters = connected_components(compared.select("a", "b"))
+    clusters = clusters.union(clusters.select("component", "component").distinct()).toDF("doc_id", "cluster")
+    placed = clusters.join(groups.toDF("doc_id", "component"), "doc_id", "left").select(
+        "doc_id", "cluster", F.coalesce("component", "doc_id").alias("component")
+    )
+    sizes = placed.groupBy("cluster", "component").agg(F.count("*").alias("members"))
     mixed = (
-        placed.groupBy("band")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-        .where("low < high")
-        .select("band", F.ceil(F.col("members") / _BLOCK).cast("int").alias("blocks"))
+        sizes.groupBy("cluster")
+        .agg(F.max(F.struct("members", "component")).alias("main"), F.sum("members").alias("members"))
+        .where("members > main.members")
+        .select(
+            "cluster",
+            F.col("main.component").alias("main"),
+            F.ceil(F.col("main.members") / _BLOCK).cast("int").alias("main_blocks"),
+            F.ceil((F.col("members") - F.col("main.members")) / _BLOCK).cast("int").alias("blocks"),
+        )
     )
-    # A large band is cut into blocks; every pair of blocks meets in one group of rows.
-    block = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    # Blocks of the main group have negative numbers; every pair of blocks with one other block meets once.
+    in_main = F.col("component") == F.col("main")
+    spread = F.xxhash64("doc_id")
+    block = F.when(in_main, -1 - F.pmod(spread, "main_blocks")).otherwise(F.pmod(spread, "blocks")).cast("int")
+    partner = F.explode(F.sequence(F.when(in_main, 0).otherwise(-F.col("main_blocks")), F.col("blocks") - 1))
     rows = (
-        placed.join(mixed, "band")
-        .join(leaders.select(F.col("doc_id").alias("member"), "slots"), "member")
-        .select("band", block.alias("block"), other.alias("other"), "component", "member", "slots")
-        .select("band", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "component", "member", "slots")
+        placed.join(mixed, "cluster")
+        .select("cluster", "component", "doc_id", block.alias("block"), partner.alias("partner"))
+        .select("cluster", F.least("block", "partner").alias("x"), F.greatest("block", "partner").alias("y"), "block", "component", "doc_id")
+        .join(sets, "doc_id")
+        .repartition("cluster", "x", "y")
+        .sortWithinPartitions("cluster", "x", "y", "doc_id")
     )
-    rows = rows.repartition("band", "x", "y").sortWithinPartitions("band", "x", "y")
-    return map_batches(rows, _PAIRS, _close_pairs).distinct()
-
-
-def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for table in _whole_groups(batches, ["band", "x", "y"]):
-        keys = np.stack([table.column(name).to_numpy() for name in ("band", "x", "y")])
-        blocks, components, members = (table.column(name).to_numpy() for name in ("block", "component", "member"))
-        slots = np.frombuffer(b"".join(table.column("slots").to_pylist()), np.uint8).reshape(len(members), -1)
+    return map_batches(rows, "a bigint, b bigint", _links_in_blocks)
+
+
+def _links_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Confirmed links that join groups, for each pair of blocks; groups already joined are not compared again."""
+    for table in _whole_groups(batches, ["cluster", "x", "y"]):
+        keys = np.stack([table.column(name).to_numpy() for name in ("cluster", "x", "y")])
+        blocks, groups, ids = (table.column(name).to_numpy() for name in ("block", "component", "doc_id"))
+        slots = np.frombuffer(b"".join(table.column("slots").to_pylist()), np.uint8).reshape(len(ids), -1)
+        sets = [row.values.to_numpy() for chunk in table.column("shingles").chunks for row in chunk]
+        groups = groups.copy()
+        links = []
         starts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(0)])
-        found_a, found_b = [], []
-        for start, end in zip(starts, [*starts[1:], len(members)]):
-            x, y = keys[1, start], keys[2, start]
-            group = np.arange(start, end)
-            right = group[blocks[group] == y]
-            for at in group[blocks[group] == x]:
-                apart = right[components[right] != components[at]]
-                close = apart[(slots[apart] == slots[at]).sum(1) >= _CLOSE]
-                found_a.append(np.minimum(members[at], members[close]))
-                found_b.append(np.maximum(members[at], members[close]))
-        if found_a:
-            pairs = np.unique(np.stack([np.concatenate(found_a), np.concatenate(found_b)]), axis=1)
-            yield {"a": pairs[0], "b": pairs[1]}
+        for start, end in zip(starts, [*starts[1:], len(ids)]):
+            rows = np.arange(start, end)
+            left, right = rows[blocks[rows] == keys[1, start]], rows[blocks[rows] == keys[2, start]]
+            for at in left:
+                apart = right[groups[right] != groups[at]]
+                equal = (slots[apart] == slots[at]).sum(1)
+                for other in apart[np.argsort(-equal)][: (equal >= _CLOSE).sum()]:
+                    if groups[other] != groups[at] and _similar(sets[at], sets[other]):
+                        links.append((ids[at], ids[other]))
+                        groups[rows[groups[rows] == groups[other]]] = groups[at]
+        a, b = zip(*links) if links else ((), ())
+        yield {"a": np.array(a, np.int64), "b": np.array(b, np.int64)}
+
+
+def _similar(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two sorted-by-unsigned sets of distinct hashes share 80 % of their union."""
+    small, large = sorted((len(one), len(other)))
+    if 100 * small < SIMILARITY * large:
+        return False
+    both = np.sort(np.concatenate([one, other]))
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= SIMILARITY * (small + large - common)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -158,25 +211,6 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
         yield pa.Table.from_batches(waiting)
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, words: int) -> DataFrame:
-    """The pairs of ids whose whole shingle sets share at least 80 % of their union."""
-    pairs = cut_lineage(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            sets = [WordRuns(text).shingles(words).view(np.int64) for text in batch.column("text").to_pylist()]
-            yield {"doc_id": batch.column("doc_id"), "shingles": sets}
-
-    sets = map_batches(texts, "doc_id bigint, shingles array<bigint>", rows)
-    sets = cut_lineage(sets)
-    both = pairs.join(sets.toDF("b", "right"), "b").join(sets.toDF("a", "left"), "a")
-    common = F.size(F.array_intersect("left", "right"))
-    union = F.size("left") + F.size("right") - common
-    return both.where(100 * common >= SIMILARITY * union).select("a", "b")
-
-
 def drop_near_duplicates(documents: DataFrame, words: int = 5) -> DataFrame:
     """One document of each group of near duplicates, with all its columns.
 
