@@ -116,13 +116,18 @@ class TopK:
             r, c = np.nonzero(approx <= (kth + tol)[:, None])
             if len(r) == 0:
                 continue
-            exact = _exact_distances(qc[r], x[c])
-            if self.exclude_self:
-                exact[self.qids[lo + r] == ids[c]] = np.inf
-            finite = np.isfinite(exact)
-            new_rows.append(r[finite] + lo)
-            new_dist.append(exact[finite])
-            new_ids.append(ids[c][finite])
+            # Equal vectors can tie by the thousand: rescore in slices and keep only the best of each.
+            step = max(1, _BLOCK_ELEMENTS // max(1, x.shape[1]))
+            for at in range(0, len(r), step):
+                rs, cs = r[at : at + step], c[at : at + step]
+                exact = _exact_distances(qc[rs], x[cs])
+                if self.exclude_self:
+                    exact[self.qids[lo + rs] == ids[cs]] = np.inf
+                finite = np.isfinite(exact)
+                rows, dist, cids = _select(rs[finite] + lo, exact[finite], ids[cs][finite], nq, self.k)
+                new_rows.append(rows)
+                new_dist.append(dist)
+                new_ids.append(cids)
         if not new_rows:
             return
         rows = np.concatenate([self.rows, *new_rows])
@@ -177,7 +182,7 @@ def _sharded_candidates(queries: DataFrame, index: DataFrame, k: int, width: int
     q = queries.select(
         F.col("query_id"),
         F.col("qvec"),
-        F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block"),
+        F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
     )
     x = index.select(

@@ -94,3 +94,27 @@ def test_results_do_not_depend_on_partitioning_or_batch_size(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert base == other == single
     assert base == brute(np.arange(9), q, ids, x, 7)
+
+
+def test_both_strategies_agree_over_many_partitions(spark):
+    """Query blocks and index shards must meet in the same task however finely rows are dealt."""
+    rng = np.random.default_rng(8)
+    x, q = rng.standard_normal((600, 4)).astype(np.float32), rng.standard_normal((90, 4)).astype(np.float32)
+    qdf, xdf = frames(spark, q, x, np.arange(90), np.arange(600))
+    before = {key: spark.conf.get(key) for key in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.shuffle.partitions", "16")
+        sharded = rows(knn_join(qdf, xdf, k=5, width=4, strategy="sharded", max_broadcast_bytes=24 * 20))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(sharded) == 90 * 5
+    assert sharded == rows(knn_join(qdf, xdf, k=5, width=4, strategy="broadcast"))
+
+
+def test_thousands_of_equal_vectors_tie_to_smaller_ids(spark):
+    x = np.ones((5000, 4), np.float32)
+    qdf, xdf = frames(spark, np.ones((3, 4), np.float32), x, np.arange(3), np.arange(5000))
+    got = rows(knn_join(qdf, xdf, k=3, width=4))
+    assert [g[:3] for g in got] == [(q, r + 1, r) for q in range(3) for r in range(3)]
