@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from payscope.plans import embed, explain, profile, search, store, streams, train
+from payscope.plans import embed, explain, profile, search, store, streams, train, velocity
 
-_MODULES = (profile, store, search, explain, embed, train, streams)
+_MODULES = (profile, store, search, explain, embed, train, streams, velocity)
 # Readers and building blocks of the plan modules that are not jobs themselves.
 _HELPERS = {"transactions", "batches", "pairs", "justification_log", "search_index", "search_queries", "ivf_lists",
             "searched", "nearest", "prompts_for", "hit_texts"}

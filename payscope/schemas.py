@@ -82,6 +82,7 @@ JUSTIFICATION_LOG = T.StructType(
 
 SCHEMAS = {
     "transactions": TRANSACTIONS,
+    "incoming_transactions": T.StructType(TRANSACTIONS.fields[:-1]),
     "embedding_batches": EMBEDDING_BATCHES,
     "fraud_queries": FRAUD_QUERIES,
     "labeled_pairs": LABELED_PAIRS,

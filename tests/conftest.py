@@ -13,7 +13,7 @@ import pytest
 
 from payscope.session import build_session
 
-TABLES = ("transactions", "embedding_batches", "fraud_queries", "labeled_pairs", "justification_log")
+TABLES = ("transactions", "embedding_batches", "fraud_queries", "labeled_pairs", "justification_log", "incoming_transactions")
 
 
 def data_root() -> str:

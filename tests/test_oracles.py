@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from payscope.operators import examples, explore, index, log, queries as query_ops, training
-from payscope.plans import explain, profile, search, store, train
+from payscope.plans import explain, profile, search, store, train, velocity
 from tests.conftest import assert_same_rows, duck, sf_dir
 
 CASES = {
@@ -17,6 +17,7 @@ CASES = {
     "conflicting_transaction_ids": (profile.conflicting_transaction_ids, explore.CONFLICTING_TRANSACTION_IDS_SQL),
     "transactions_in_id_range": (profile.transactions_in_id_range, explore.TRANSACTIONS_IN_ID_RANGE_SQL),
     "transactions_in_bucket": (profile.transactions_in_bucket, explore.TRANSACTIONS_IN_BUCKET_SQL),
+    "user_velocity": (velocity.user_velocity, velocity.USER_VELOCITY_SQL),
     "row_text_full": (profile.row_text_full, explore.ROW_TEXT_FULL_SQL),
     "row_text_short": (profile.row_text_short, explore.ROW_TEXT_SHORT_SQL),
     "create_transactions_table": (profile.create_transactions_table, explore.ALL_TRANSACTIONS_SQL),
