@@ -235,18 +235,9 @@ class LexiconClassifier:
 # ---------------------------------------------------------------- generator
 
 _OPENINGS = (
-    "This looks routine:",
-    "This deserves a closer look:",
-    "The transaction seems consistent with past behaviour:",
-    "There are warning signs:",
-)
-_REASONS = (
-    "the amount is in line with similar transactions",
-    "the amount is far above this user's usual spend",
-    "the country differs from the user's recent activity",
-    "the device type matches earlier purchases",
-    "similar transactions were not flagged",
-    "several similar transactions were later confirmed as fraud",
+    "A review is needed to tell.",
+    "The examples alone do not settle this.",
+    "No model has judged this transaction.",
 )
 
 
@@ -271,15 +262,8 @@ class EchoGenerator:
             if prompt and marker in prompt:
                 tail = prompt.split(marker, 1)[1].split(". Is this", 1)[0]
                 n_examples = len([p for p in tail.split("; ") if p])
-            if do_sample:
-                opening = _OPENINGS[int(rng.integers(len(_OPENINGS)))]
-                reasons = rng.choice(len(_REASONS), size=2, replace=False)
-            else:
-                opening, reasons = _OPENINGS[0], [0, 4]
-            words = (
-                f"{opening} {_REASONS[reasons[0]]}, and {_REASONS[reasons[1]]}. "
-                f"It was compared with {n_examples} similar past transactions."
-            ).split()
+            opening = _OPENINGS[int(rng.integers(len(_OPENINGS))) if do_sample and temperature > 0 else 0]
+            words = f"{opening} The prompt holds {n_examples} similar past transactions.".split()
             cont = " ".join(words[:max_new_tokens])
             out.append(f"{prompt or ''} {cont}")
         return out

@@ -18,15 +18,8 @@ INLINE_TEMPLATE = (
     "Here are similar past fraud examples: {examples}. Is this suspicious? Why?"
 )
 
-# The longer prompt variant, examples on their own line.
-LONG_TEMPLATE = (
-    'A user just did the following transaction: "{transaction}".\n'
-    "\n"
-    "Here are some similar examples from past fraud cases:\n"
-    "{examples}\n"
-    "\n"
-    "Based on these patterns, explain whether the current transaction is suspicious and why.\n"
-)
+# A variant with each part on a line of its own, for models that follow headings.
+LONG_TEMPLATE = "Transaction under review: {transaction}\nPast transactions like it: {examples}\nVerdict and reasons:\n"
 
 TEMPLATES = {"inline": INLINE_TEMPLATE, "long": LONG_TEMPLATE}
 

@@ -79,6 +79,13 @@ def bucket_of(id_col: str = "transaction_id", buckets: int = 10):
     return F.pmod(F.col(id_col), F.lit(buckets)).cast("int")
 
 
+def range_of(id_col: str, range_size: int):
+    """Number of the id range, rounded down, in whole-number arithmetic: right for ids of any size."""
+    size = F.lit(range_size).cast("bigint")
+    whole = F.col(id_col) - F.pmod(F.col(id_col), size)
+    return F.call_function("div", whole, size)
+
+
 def select_bucket(df: DataFrame, bucket: int, buckets: int = 10) -> DataFrame:
     return df.where(bucket_of("transaction_id", buckets) == bucket)
 

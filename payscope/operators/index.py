@@ -192,6 +192,7 @@ def unembedded_ids(transactions: DataFrame, batches: DataFrame, width: int = IND
 def stale_texts(transactions: DataFrame, batches: DataFrame) -> DataFrame:
     """Indexed ids whose map text matches none of the id's current five-field texts."""
     mapping = id_to_text(batches)
+    transactions = transactions.join(batches.select("transaction_id").distinct(), "transaction_id", "left_semi")
     versions = (
         transactions.select(*TRANSACTION_COLUMNS)
         .distinct()

@@ -205,7 +205,6 @@ def fraud_neighbour_lift(spark: SparkSession, data_dir: str, k: int = 5) -> Data
     that rate against the index's base fraud rate. A lift near 1 means the
     examples the prompt calls "past fraud" carry no fraud signal.
     """
-    neighbours = index_neighbours(spark, data_dir, k)
     fraud = (
         read_table(spark, data_dir, "transactions")
         .where(F.col("is_fraud") == 1)
@@ -213,12 +212,16 @@ def fraud_neighbour_lift(spark: SparkSession, data_dir: str, k: int = 5) -> Data
         .distinct()
         .withColumn("fraud", F.lit(1))
     )
-    ids = ix.current_vectors(ix.valid_rows(read_table(spark, data_dir, "embedding_batches"))).select("transaction_id")
+    current = ix.current_vectors(ix.valid_rows(read_table(spark, data_dir, "embedding_batches")))
+    asked = current.join(fraud, "transaction_id", "left_semi").select(
+        F.col("transaction_id").alias("query_id"), F.col("embedding").alias("qvec")
+    )
+    hits = knn_join(asked, current.select("transaction_id", "embedding"), k=k, exclude_self=True)
+    ids = current.select("transaction_id")
     # Index ids and fraud ids' hits, tagged and counted in one aggregate.
     id_rows = ids.join(fraud, "transaction_id", "left").select(F.lit("id").alias("kind"), "fraud")
     hit_rows = (
-        neighbours.join(fraud, "transaction_id", "left_semi")
-        .join(fraud.withColumnRenamed("transaction_id", "neighbour_id"), "neighbour_id", "left")
+        hits.join(fraud, "transaction_id", "left")
         .select(F.lit("hit").alias("kind"), "fraud")
     )
     counts = id_rows.unionByName(hit_rows).agg(

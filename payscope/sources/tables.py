@@ -40,10 +40,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def scan_transactions(spark: SparkSession, source: str, columns: list[str] | None = None) -> DataFrame:
     """The transactions table by catalog name or by Parquet path, optionally projected."""
-    if spark.catalog.tableExists(source):
-        df = spark.table(source)
-    else:
+    if "/" in source:
         df = spark.read.schema(TRANSACTIONS).parquet(source)
+    else:
+        df = spark.table(source)
     return df.select(*columns) if columns else df
 
 

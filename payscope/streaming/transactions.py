@@ -86,13 +86,14 @@ def embed_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
 def _stream_batches(rows: DataFrame, encoder, range_size: int) -> DataFrame:
     from payscope.functions import udfs
     from payscope.functions.text import with_row_text
+    from payscope.operators.explore import range_of
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return (
         with_row_text(rows)
         .select(
             "transaction_id",
-            F.floor(F.col("transaction_id") / F.lit(range_size)).cast("bigint").alias("batch_id"),
+            range_of("transaction_id", range_size).alias("batch_id"),
             "text",
         )
         .repartition(cores)
