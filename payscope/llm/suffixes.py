@@ -138,6 +138,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     runs = stored(_runs_around(documents, hints), "runs")
     first = F.min(F.struct("doc_id", "text_key", "position"))
     firsts = runs.groupBy("run").agg(first.alias("first"), F.count("*").alias("places")).where("places > 1").drop("places")
+    firsts = stored(firsts, "firsts")  # read again, so that the join below can split a run that stands everywhere
     later = (
         runs.join(firsts, "run")
         .where(F.struct("doc_id", "text_key", "position") > F.col("first"))
