@@ -183,8 +183,8 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     columns = documents.columns
     found = repeated_passages(documents).select(F.col("doc_id").alias("cut_id"), "text_key", "passages")
     found = found.groupBy("cut_id").agg(F.collect_list(F.struct("text_key", "passages")).alias("cuts"))
-    joined = documents.join(found, documents.doc_id == found.cut_id, "left")
-    renamed = joined.select(*(documents[name].alias(f"document {name}") for name in columns), "cuts")
+    renamed = documents.select(*(F.col(f"`{name}`").alias(f"document {name}") for name in columns))
+    renamed = renamed.join(found, F.col("document doc_id") == F.col("cut_id"), "left").drop("cut_id")
 
     def compute(batch: pa.RecordBatch) -> dict:
         texts = []
