@@ -82,34 +82,38 @@ def _hashes(packed: np.ndarray, length: int) -> np.ndarray:
 
 @dataclass
 class LanguageModels:
-    """Per language, a table for each n-gram length and one for each context length."""
+    """A table for each n-gram length and each context length: sorted hashes, and a column of values per language."""
 
     names: list[str]
-    tables: list[dict[tuple[str, int], tuple[np.ndarray, np.ndarray]]]
+    tables: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]]
     limits: dict[str, float] = field(default_factory=dict)
+    _rows: dict[tuple[str, int], np.ndarray] = field(default_factory=dict, repr=False)
 
     def entropies(self, text: str | None) -> np.ndarray | None:
         """Cross-entropy per character, in nats, by each language's model; None for a text without letters."""
         packed, counts = grams(letters(text))
-        if not len(packed):
+        if not len(packed) or not self.names:
             return None
-        total = counts.sum()
-        runs = {length: _hashes(packed, length) for length in range(1, ORDER + 1)}
-        contexts = {length: _hashes(packed >> np.uint64(16), length) for length in range(1, ORDER)}
-        out = np.empty(len(self.names))
-        for at, tables in enumerate(self.tables):
-            probability = np.full(len(packed), 1e-5)
-            for length in range(1, ORDER + 1):
-                if length > 1:
-                    probability *= _look_up(tables["context", length - 1], contexts[length - 1], 1.0)
-                probability += _look_up(tables["run", length], runs[length], 0.0)
-            out[at] = -(np.log(probability) * counts).sum() / total
-        return out
+        probability = np.full((len(packed), len(self.names)), 1e-5)
+        for length in range(1, ORDER + 1):
+            if length > 1:
+                probability *= self._look_up("context", length - 1, packed >> np.uint64(16))
+            probability += self._look_up("run", length, packed)
+        return -(np.log(probability) * counts[:, None]).sum(0) / counts.sum()
+
+    def _look_up(self, kind: str, length: int, packed: np.ndarray) -> np.ndarray:
+        """One row of values per run; runs that no language has get 0, contexts 1."""
+        keys, values = self.tables[kind, length]
+        if (kind, length) not in self._rows:  # a directory of the sorted hashes, made by each worker for itself
+            rows = np.full(1 << HASH_BITS, len(keys) - 1, np.int32)
+            rows[keys[:-1]] = np.arange(len(keys) - 1)
+            self._rows[kind, length] = rows
+        return values[self._rows[kind, length][_hashes(packed, length)]]
 
     def predict(self, text: str | None) -> tuple[str, float, float | None, bool]:
         """Language, confidence (its share when entropies become odds), cross-entropy, and whether it is within the limit."""
         entropies = self.entropies(text)
-        if entropies is None or not len(entropies):
+        if entropies is None:
             return UNKNOWN, 0.0, None, False
         best = int(np.argmin(entropies))
         odds = np.exp(-10 * (entropies - entropies[best]))
@@ -117,12 +121,6 @@ class LanguageModels:
         return name, float(1 / odds.sum()), float(entropies[best]), bool(entropies[best] <= self.limits.get(name, np.inf))
 
 
-def _look_up(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray, missing: float) -> np.ndarray:
-    keys, values = table
-    at = np.searchsorted(keys, hashes)
-    return np.where(keys[at] == hashes, values[at], missing)
-
-
 def _count(labelled: DataFrame) -> DataFrame:
     """How often each language's texts hold each run of four characters."""
 
@@ -149,9 +147,9 @@ def fit_languages(documents: DataFrame) -> LanguageModels:
     calibrating = F.pmod(F.xxhash64("doc_id", "text"), F.lit(CALIBRATION)) == 0
     runs = stored(_count(labelled.where(~calibrating)), "runs")
     names = sorted(row.lang for row in runs.select("lang").distinct().collect())
-    tables: list[dict] = [{} for _ in names]
+    tables: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
     if not names:
-        return LanguageModels([], [])
+        return LanguageModels([], {})
 
     shorter = runs
     for length in range(ORDER, 0, -1):
@@ -174,7 +172,7 @@ def fit_languages(documents: DataFrame) -> LanguageModels:
     return models
 
 
-def _collect(values: DataFrame, tables: list[dict], names: list[str], kind: str, length: int) -> None:
+def _collect(values: DataFrame, tables: dict, names: list[str], kind: str, length: int) -> None:
     """Store one value per language and hash, the greatest where runs share a hash, sorted by hash."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -183,11 +181,12 @@ def _collect(values: DataFrame, tables: list[dict], names: list[str], kind: str,
             yield {"lang": batch.column("lang"), "hash": hashes.astype(np.int32), "value": batch.column("value")}
 
     hashed = map_batches(values, "lang string, hash int, value double", rows).groupBy("lang", "hash").agg(F.max("value").alias("value"))
-    rows_by_language = dict(list(hashed.toPandas().groupby("lang")))
-    for name, table in zip(names, tables):
-        found = rows_by_language[name].sort_values("hash")
-        keys = np.append(found["hash"].to_numpy(np.uint32), np.uint32(2**32 - 1))
-        table[kind, length] = (keys, np.append(found["value"].to_numpy(np.float32), np.float32(0)))
+    found = hashed.toPandas()
+    keys, rows_of = np.unique(found["hash"].to_numpy(np.uint32), return_inverse=True)
+    # The last row, under a hash that none has, stands for all that are missing.
+    matrix = np.full((len(keys) + 1, len(names)), 1 if kind == "context" else 0, np.float32)
+    matrix[rows_of, np.searchsorted(names, found["lang"].to_numpy(str))] = found["value"].to_numpy(np.float32)
+    tables[kind, length] = (np.append(keys, np.uint32(2**32 - 1)), matrix)
 
 
 def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
