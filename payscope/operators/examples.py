@@ -121,3 +121,31 @@ GROUP BY q.query_id, q.category
 
 
 NEIGHBOUR_CATEGORY_AGREEMENT_SQL = _agreement_sql()
+
+
+def _stored_search_sql() -> tuple[str, str]:
+    from payscope.operators.index import EXPORT_ID_TO_TEXT_SQL
+    from payscope.operators.queries import KNN_SEARCH_SQL
+
+    texts = f"""
+SELECT h.query_id, h.rank, h.transaction_id, h.distance, m.text
+FROM ({KNN_SEARCH_SQL}) h LEFT JOIN ({EXPORT_ID_TO_TEXT_SQL}) m USING (transaction_id)
+"""
+    quality = f"""
+WITH rated AS (
+    SELECT query_id, transaction_id, relevant FROM example_ratings
+    WHERE relevant IN (0, 1) AND query_id IN (SELECT query_id FROM fraud_queries)
+    QUALIFY row_number() OVER (PARTITION BY query_id, transaction_id ORDER BY rated_at DESC, relevant DESC) = 1
+), hits AS (SELECT query_id, transaction_id, min(rank) AS rank FROM ({KNN_SEARCH_SQL}) GROUP BY ALL),
+unrated AS (SELECT query_id, count(*) AS n FROM hits ANTI JOIN rated USING (query_id, transaction_id) GROUP BY query_id)
+SELECT r.query_id, count(*) FILTER (WHERE r.relevant = 1) AS relevant,
+       count(h.rank) FILTER (WHERE r.relevant = 1) AS found, coalesce(any_value(u.n), 0) AS unrated,
+       count(h.rank) FILTER (WHERE r.relevant = 1) / nullif(count(*) FILTER (WHERE r.relevant = 1), 0) AS recall,
+       min(h.rank) FILTER (WHERE r.relevant = 1) AS first_rank
+FROM rated r LEFT JOIN hits h USING (query_id, transaction_id) LEFT JOIN unrated u ON u.query_id = r.query_id
+GROUP BY r.query_id
+"""
+    return texts, quality
+
+
+SEARCH_WITH_BUILT_INDEX_SQL, SEARCH_QUALITY_SQL = _stored_search_sql()

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payscope.operators import explore as xp
+from payscope.operators.generate import BATCH_ROWS, transactions_frame
 from payscope.schemas import TRANSACTIONS_DDL
 from payscope.session import run_dir
 from payscope.sources import tables as tb
@@ -87,23 +89,20 @@ def row_text_short(spark: SparkSession, data_dir: str) -> DataFrame:
     return xp.row_texts(transactions(spark, data_dir), with_device=False)
 
 
-def generate_transactions(spark: SparkSession, data_dir: str, seed: int = 42, fraud_rate: float = 0.005) -> DataFrame:
-    """Generate as many synthetic rows as the stored table holds and append them to a new table in batches.
+def generate_transactions(spark: SparkSession, data_dir: str, n: int = 1_000_000, start_id: int = 0, seed: int = 42,
+                          end_time: dt.datetime | None = None, fraud_rate: float = 0.005, table: str | None = None) -> DataFrame:
+    """Append `n` synthetic rows with ids from `start_id` to a table, a million at a time, and return the table.
 
-    The stored table gives the column order and types and the row count; the
-    end time is its latest timestamp, so reruns repeat the same rows.
+    The stored transactions give only the column order and types. `table` is
+    created if missing, and a rerun appends again; without it a new one is made.
     """
-    from payscope.operators.generate import transactions_frame
-
-    import datetime as dt
-
-    source = transactions(spark, data_dir)
-    stats = source.agg(F.count(F.lit(1)).alias("n"), F.unix_micros(F.max("timestamp")).alias("end")).first()
-    end = dt.datetime.fromtimestamp((stats["end"] or 0) / 1_000_000, tz=dt.timezone.utc)
-    location = run_dir(spark, "transactions_generated")
-    name = tb.table_name_for(location, "transactions_generated")
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in source.schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{location}'")
-    rows = transactions_frame(spark, int(stats["n"]), seed=seed, end_time=end, fraud_rate=fraud_rate)
-    tb.append_transactions(rows, name)
-    return spark.table(name)
+    schema = transactions(spark, data_dir).schema
+    if table is None:
+        table = tb.table_name_for(run_dir(spark, "transactions_generated"), "transactions_generated")
+    if not spark.catalog.tableExists(table):
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet LOCATION '{run_dir(spark, 'transactions_generated')}'")
+    for first in range(start_id, start_id + n, BATCH_ROWS):
+        rows = min(BATCH_ROWS, start_id + n - first)
+        tb.append_transactions(transactions_frame(spark, rows, first, seed, end_time, fraud_rate), table)
+    return spark.table(table)

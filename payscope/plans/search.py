@@ -143,6 +143,61 @@ def index_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     )
 
 
+def search_with_built_index(spark: SparkSession, data_dir: str, index_root: str | None = None,
+                            encoder: str = INDEX_ENCODER, k: int = 5) -> DataFrame:
+    """The k nearest rows of a stored index for every valid query, with their texts from the index's own map.
+
+    `index_root` is a folder that `build_index` wrote; without one, an index is
+    built first. The raw batches are not read. An index whose recorded encoder
+    is not `encoder` is refused. Hits without a stored text have a null one.
+    """
+    from payscope.sources.store import build_index, load_index
+
+    if index_root is None:
+        index_root = run_dir(spark, "vector_index")
+        build_index(read_table(spark, data_dir, "embedding_batches"), index_root)
+    rows = load_index(spark, index_root, encoder).select("transaction_id", "embedding")
+    queries = qs.valid_queries(read_table(spark, data_dir, "fraud_queries"), encoder, INDEX_WIDTH)
+    hits = knn_join(queries, rows, k=k)
+    return hits.join(ix.load_id_to_text(spark, f"{index_root}/id_to_text"), "transaction_id", "left").select(
+        "query_id", "rank", "transaction_id", "distance", "text"
+    )
+
+
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """Each rated (query, transaction) with its latest rating, 1 where ratings of one moment differ; skipped ones are left out."""
+    return (
+        ratings.where(F.col("relevant").isin(0, 1))
+        .groupBy("query_id", "transaction_id")
+        .agg(F.max(F.struct("rated_at", "relevant"))["relevant"].alias("relevant"))
+    )
+
+
+def search_quality(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Per rated query: how many of the transactions that analysts found relevant are among its k nearest.
+
+    `unrated` counts hits that nobody rated, `first_rank` is that of the first
+    relevant hit. Queries that cannot be searched have no hits.
+    """
+    known = read_table(spark, data_dir, "fraud_queries").select("query_id").distinct()
+    ratings = latest_ratings(read_table(spark, data_dir, "example_ratings")).join(known, "query_id", "left_semi")
+    hits = nearest(spark, data_dir, k).groupBy("query_id", "transaction_id").agg(F.min("rank").alias("rank"))
+    both = ratings.join(hits, ["query_id", "transaction_id"], "full")
+    useful = F.col("relevant") == 1
+    return (
+        both.groupBy("query_id")
+        .agg(
+            F.count("relevant").alias("rated"),
+            F.count(F.when(useful, 1)).alias("relevant"),
+            F.count(F.when(useful, F.col("rank"))).alias("found"),
+            F.count(F.when(F.col("relevant").isNull(), 1)).alias("unrated"),
+            F.min(F.when(useful, F.col("rank"))).alias("first_rank"),
+        )
+        .where("rated > 0")
+        .select("query_id", "relevant", "found", "unrated", F.try_divide("found", "relevant").alias("recall"), "first_rank")
+    )
+
+
 def validate_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every distinct query; rejected ones are written to a quarantine with their reason."""
     checked = qs.checked_queries(read_table(spark, data_dir, "fraud_queries"))

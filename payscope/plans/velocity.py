@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payscope.functions.text import strip_outer_whitespace, strip_outer_whitespace_duck
+from payscope.functions.text import is_blank_duck, strip_outer_whitespace, strip_outer_whitespace_duck
 from payscope.schemas import SCHEMAS
 from payscope.sources.tables import read_table
 
@@ -55,6 +55,73 @@ def user_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_bursts(all_payments(spark, data_dir))
 
 
+def against_history(new: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each new payment's user before it: earlier payments, the latest of them, their mean amount, and whether
+    the country and the device are new to the user.
+
+    `payments` holds distinct rows, the new ones among them. Sums are taken per
+    moment, then per hour, then over the user's earlier hours, so that no task
+    orders all payments of a busy user.
+    """
+    known = payments.where("user_id is not null and timestamp is not null")
+    finite = F.when(F.abs("amount") < float("inf"), F.col("amount"))
+    moments = known.groupBy("user_id", "timestamp").agg(F.count("*").alias("rows"), F.sum(finite).alias("total"), F.count(finite).alias("amounts"))
+    moments = moments.withColumn("hour", F.date_trunc("hour", "timestamp"))
+    hours = moments.groupBy("user_id", "hour").agg(
+        *(F.sum(name).alias(name) for name in ("rows", "total", "amounts")), F.max("timestamp").alias("timestamp")
+    )
+
+    def before(rows: DataFrame, keys: list[str], order: str, prefix: str) -> DataFrame:
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        sums = {f"{prefix}_{name}": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("rows", "total", "amounts")}
+        return rows.withColumns(sums | {f"{prefix}_at": F.max("timestamp").over(earlier)})
+
+    in_hour = before(moments, ["user_id", "hour"], "timestamp", "hour").drop("rows", "total", "amounts")
+    in_past = before(hours, ["user_id"], "hour", "past").drop("rows", "total", "amounts", "timestamp")
+    history = in_hour.join(in_past, ["user_id", "hour"]).select(
+        "user_id",
+        "timestamp",
+        (F.col("hour_rows") + F.col("past_rows")).alias("earlier"),
+        F.coalesce("hour_at", "past_at").alias("previous_at"),
+        F.try_divide(F.col("hour_total") + F.col("past_total"), F.col("hour_amounts") + F.col("past_amounts")).alias("mean_amount"),
+    )
+    out = new.withColumns({"country_key": compared("country"), "device_key": compared("device_type")})
+    out = out.join(history, ["user_id", "timestamp"], "left").withColumn("earlier", F.coalesce("earlier", F.lit(0)))
+    for column, key in (("country", "country_key"), ("device_type", "device_key")):
+        seen = known.groupBy("user_id", compared(column).alias(key)).agg(F.min("timestamp").alias(f"{column}_since"))
+        out = out.join(seen, ["user_id", key], "left")
+
+    def is_new(column: str, key: str):
+        return F.when((F.col(key) != "") & (F.col("earlier") > 0), F.col(f"{column}_since") >= F.col("timestamp"))
+
+    return out.select(
+        "transaction_id", "user_id", "earlier", "previous_at", "mean_amount",
+        is_new("country", "country_key").alias("new_country"), is_new("device_type", "device_key").alias("new_device"),
+    )
+
+
+def incoming_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each newly delivered payment compares with its user's earlier ones."""
+    new = read_table(spark, data_dir, "incoming_transactions").distinct()
+    return against_history(new, all_payments(spark, data_dir))
+
+
+INCOMING_AGAINST_HISTORY_SQL = f"""
+WITH paid AS (
+    SELECT transaction_id, user_id, amount, category, timestamp, country, device_type FROM transactions
+    UNION
+    SELECT transaction_id, user_id, amount, category, timestamp, country, device_type FROM incoming_transactions
+), incoming AS (SELECT DISTINCT * FROM incoming_transactions)
+SELECT n.transaction_id, n.user_id, count(p.timestamp) AS earlier, max(p.timestamp) AS previous_at,
+       avg(p.amount) FILTER (WHERE isfinite(p.amount)) AS mean_amount,
+       CASE WHEN count(p.timestamp) > 0 AND NOT {is_blank_duck('n.country')} THEN NOT coalesce(bool_or(
+           upper({strip_outer_whitespace_duck('p.country')}) = upper({strip_outer_whitespace_duck('n.country')})), false) END AS new_country,
+       CASE WHEN count(p.timestamp) > 0 AND NOT {is_blank_duck('n.device_type')} THEN NOT coalesce(bool_or(
+           upper({strip_outer_whitespace_duck('p.device_type')}) = upper({strip_outer_whitespace_duck('n.device_type')})), false) END AS new_device
+FROM incoming n LEFT JOIN paid p ON p.user_id = n.user_id AND p.timestamp < n.timestamp
+GROUP BY n.transaction_id, n.user_id, n.country, n.device_type
+"""
+
 USER_VELOCITY_SQL = f"""
 WITH paid AS (
     SELECT transaction_id, user_id, amount, category, timestamp, country, device_type FROM transactions

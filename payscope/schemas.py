@@ -80,6 +80,15 @@ JUSTIFICATION_LOG = T.StructType(
     ]
 )
 
+EXAMPLE_RATINGS = T.StructType(
+    [
+        T.StructField("query_id", T.LongType()),
+        T.StructField("transaction_id", T.LongType()),
+        T.StructField("relevant", T.IntegerType()),
+        T.StructField("rated_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "transactions": TRANSACTIONS,
     "incoming_transactions": T.StructType(TRANSACTIONS.fields[:-1]),
@@ -87,4 +96,5 @@ SCHEMAS = {
     "fraud_queries": FRAUD_QUERIES,
     "labeled_pairs": LABELED_PAIRS,
     "justification_log": JUSTIFICATION_LOG,
+    "example_ratings": EXAMPLE_RATINGS,
 }

@@ -13,7 +13,7 @@ import pytest
 
 from payscope.session import build_session
 
-TABLES = ("transactions", "embedding_batches", "fraud_queries", "labeled_pairs", "justification_log", "incoming_transactions")
+TABLES = ("transactions", "embedding_batches", "fraud_queries", "labeled_pairs", "justification_log", "incoming_transactions", "example_ratings")
 
 
 def data_root() -> str:
@@ -102,10 +102,17 @@ def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
     return rows_of(con.execute(sql).df(), columns)
 
 
+def same(a, b) -> bool:
+    """Equal values; numbers may differ in the last digits, as sums taken in another order do."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(same, a, b))
+    return a == b or isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-9)
+
+
 def assert_same_rows(df, con, sql: str):
     cols = df.columns
     got = spark_rows(df, cols)
     want = duck_rows(con, sql, cols)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i}: {g!r} != {w!r}"
+        assert same(g, w), f"row {i}: {g!r} != {w!r}"

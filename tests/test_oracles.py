@@ -18,6 +18,9 @@ CASES = {
     "transactions_in_id_range": (profile.transactions_in_id_range, explore.TRANSACTIONS_IN_ID_RANGE_SQL),
     "transactions_in_bucket": (profile.transactions_in_bucket, explore.TRANSACTIONS_IN_BUCKET_SQL),
     "user_velocity": (velocity.user_velocity, velocity.USER_VELOCITY_SQL),
+    "incoming_against_history": (velocity.incoming_against_history, velocity.INCOMING_AGAINST_HISTORY_SQL),
+    "search_with_built_index": (search.search_with_built_index, examples.SEARCH_WITH_BUILT_INDEX_SQL),
+    "search_quality": (search.search_quality, examples.SEARCH_QUALITY_SQL),
     "row_text_full": (profile.row_text_full, explore.ROW_TEXT_FULL_SQL),
     "row_text_short": (profile.row_text_short, explore.ROW_TEXT_SHORT_SQL),
     "create_transactions_table": (profile.create_transactions_table, explore.ALL_TRANSACTIONS_SQL),
