@@ -1,10 +1,10 @@
 """Approximate nearest neighbours with an inverted-file (IVF) index.
 
 * **Lists.** Built once by :func:`build_ivf` and stored partitioned by list
-  id. MLlib k-means (k-means||, distributed) learns ``n_lists`` centroids
-  from a bounded sample of the index vectors; each index row belongs to the
-  list of its nearest centroid. The centroids (``n_lists x width``, bounded
-  by the parameter, not the data) are the only thing collected and broadcast.
+  id. MLlib k-means (k-means||, distributed) learns the centroids from all
+  index vectors; each index row belongs to the list of its nearest centroid.
+  There are about sqrt(rows) lists, so centroids and lists grow alike; the
+  centroids are broadcast, up to a checked size.
 * **Search.** :func:`ivf_search` reads only the list partitions its queries
   probe (partition pruning), so a search does not scan the whole index.
 * **Probes.** Each query visits its ``n_probe`` nearest lists (default
@@ -12,9 +12,9 @@
   with it, so the work per query is about ``n_probe / n_lists`` of an exact
   scan: 3% of it at 4096 lists.
 * **Skew.** Lists are uneven (vectors cluster by category and country), so a
-  list with more than ``max_group_rows`` rows is cut into sub-lists by a
-  hash; a probing query is sent to every sub-list. No group grows with the
-  largest cluster.
+  list's rows are cut into sub-lists of bounded size, and the queries that
+  probe it into blocks. Every sub-list meets every block; no group grows with
+  the largest cluster or the most wanted list.
 * **Exact distances.** Within each (list, sub-list) group the exact kernel
   of :mod:`payscope.operators.knn` ranks candidates, so every returned
   distance is the true distance; only recall is approximate.
@@ -41,17 +41,12 @@ from payscope.schemas import INDEX_WIDTH
 from payscope.session import cut_lineage, ship_package
 
 
-def train_lists(index: DataFrame, n_lists: int, seed: int = 42, max_iter: int = 20,
-                sample_rows: int = 256) -> np.ndarray:
-    """Centroids of ``n_lists`` lists, from k-means over (a sample of) the index vectors.
+MAX_CENTROID_BYTES = 256 * 1024 * 1024  # of float32; reached by an index of 30 billion vectors
 
-    At most ``sample_rows`` rows per list are used for training; every row is
-    still assigned to a list afterwards.
-    """
-    total = index.count()
-    frac = min(1.0, (sample_rows * n_lists) / max(total, 1))
-    train = index if frac >= 1.0 else index.sample(fraction=frac, seed=seed)
-    feats = train.select(array_to_vector(F.col("embedding").cast("array<double>")).alias("features"))
+
+def train_lists(index: DataFrame, n_lists: int, seed: int = 42, max_iter: int = 20) -> np.ndarray:
+    """Centroids of ``n_lists`` lists, from k-means over all index vectors."""
+    feats = index.select(array_to_vector(F.col("embedding").cast("array<double>")).alias("features"))
     model = KMeans(k=n_lists, seed=seed, maxIter=max_iter, initMode="k-means||").fit(feats)
     return np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
 
@@ -88,11 +83,12 @@ def build_ivf(index: DataFrame, root: str, n_lists: int | None = None, width: in
     """
     ship_package(index.sparkSession)
     spark = index.sparkSession
-    x = index.select(F.col("transaction_id").cast("bigint"), F.col("embedding").cast("array<float>"))
+    # Read several times from here on, so what it takes to make the index rows is done once.
+    x = cut_lineage(index.select(F.col("transaction_id").cast("bigint"), F.col("embedding").cast("array<float>")))
     total = x.count()
     if total == 0:
         raise ValueError("cannot build lists over an empty index")
-    lists = min(n_lists or max(1, min(4096, int(round(math.sqrt(total))))), total)
+    lists = min(n_lists or max(1, int(round(math.sqrt(total)))), total, MAX_CENTROID_BYTES // (4 * width))
     centroids = train_lists(x, lists, seed)
     nearest_one = _nearest_lists(centroids, 1, width)
     assigned = x.withColumn("list", nearest_one(F.col("embedding"))[0])
@@ -114,7 +110,7 @@ def build_ivf(index: DataFrame, root: str, n_lists: int | None = None, width: in
 
 
 def ivf_search(queries: DataFrame, root: str, k: int = 5, n_probe: int | None = None, width: int = INDEX_WIDTH,
-               exclude_self: bool = False) -> DataFrame:
+               exclude_self: bool = False, max_group_queries: int = 20_000) -> DataFrame:
     """Approximate top-k per query from stored IVF lists: ``(query_id, rank, transaction_id, distance)``.
 
     Each query goes to its ``n_probe`` nearest lists (and all their
@@ -125,19 +121,28 @@ def ivf_search(queries: DataFrame, root: str, k: int = 5, n_probe: int | None =
     ship_package(spark)
     cents = spark.read.parquet(f"{root}/centroids").orderBy("list").collect()
     centroids = np.array([r["centroid"] for r in cents], dtype=np.float64)
-    subs = spark.createDataFrame([(r["list"], r["subs"] or 1) for r in cents], "list int, subs int")
     lists = len(centroids)
     probes = n_probe or min(lists, max(8, 2 * int(math.ceil(math.sqrt(lists)))))
     near = _nearest_lists(centroids, probes, width)
-    qs = cut_lineage(
-        queries.select(F.col("query_id").cast("bigint"), F.col("qvec").cast("array<float>"))
-        .withColumn("list", F.explode(near(F.col("qvec"))))
-        .join(F.broadcast(subs), "list")
+    asked = cut_lineage(queries.select(F.col("query_id").cast("bigint"), F.col("qvec").cast("array<float>")))
+    probing = asked.withColumn("list", F.explode(near(F.col("qvec"))))
+    # One row per probed list reaches Spark's driver: into how many blocks its queries are cut.
+    wanted = {r["list"]: r["count"] for r in probing.groupBy("list").count().collect()}
+    cuts = spark.createDataFrame(
+        [(r["list"], r["subs"] or 1, -(-wanted[r["list"]] // max_group_queries)) for r in cents if r["list"] in wanted],
+        "list int, subs int, blocks int",
+    )
+    qs = (
+        probing.join(F.broadcast(cuts), "list")
+        .withColumn("block", F.pmod(F.xxhash64("query_id"), F.col("blocks")).cast("int"))
         .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)))
-        .select("list", "sub", "query_id", "qvec")
     )
-    probed = [r[0] for r in qs.select("list").distinct().collect()]
-    xs = spark.read.parquet(f"{root}/lists").where(F.col("list").isin(probed))
+    xs = (
+        spark.read.parquet(f"{root}/lists")
+        .where(F.col("list").isin(list(wanted)))
+        .join(F.broadcast(cuts.drop("subs")), "list")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    )
 
     def group(qpdf: pd.DataFrame, xpdf: pd.DataFrame) -> pd.DataFrame:
         if len(qpdf) == 0 or len(xpdf) == 0:
@@ -149,8 +154,9 @@ def ivf_search(queries: DataFrame, root: str, k: int = 5, n_probe: int | None =
         return top.result()
 
     cands = (
-        qs.groupBy("list", "sub")
-        .cogroup(xs.select("list", "sub", "transaction_id", "embedding").groupBy("list", "sub"))
+        qs.select("list", "sub", "block", "query_id", "qvec")
+        .groupBy("list", "sub", "block")
+        .cogroup(xs.select("list", "sub", "block", "transaction_id", "embedding").groupBy("list", "sub", "block"))
         .applyInPandas(group, _CAND_SCHEMA)
     )
     found = cut_lineage(rank_candidates(cands, k))
@@ -158,8 +164,7 @@ def ivf_search(queries: DataFrame, root: str, k: int = 5, n_probe: int | None =
     # exact search over every list, so each query still gets min(k, rows) ranks.
     need = min(k, int(cents[0]["total"]) - (1 if exclude_self else 0)) if cents else 0
     short = (
-        queries.select(F.col("query_id").cast("bigint"), F.col("qvec").cast("array<float>"))
-        .join(found.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")), "query_id", "left")
+        asked.join(found.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")), "query_id", "left")
         .where(F.coalesce(F.col("n"), F.lit(0)) < need)
         .select("query_id", "qvec")
     )

@@ -10,10 +10,12 @@ from payscope.functions.text import is_blank, join_examples, render_prompt, with
 from payscope.operators import index as ix
 from payscope.operators import queries as qs
 from payscope.operators.knn import knn_join
+from payscope.plans import train
 from payscope.plans.embed import embed_rows, encoder_named, spread
 from payscope.plans.explain import justify
+from payscope.plans.search import latest_ratings
 from payscope.plans.velocity import user_velocity
-from payscope.schemas import INDEX_ENCODER
+from payscope.schemas import INDEX_ENCODER, TUNED_ENCODER
 from payscope.session import cut_lineage, run_dir
 from payscope.sources.store import write_version
 from payscope.sources.tables import read_table
@@ -80,3 +82,26 @@ def explain_velocity_alerts(spark: SparkSession, data_dir: str, k: int = 5) -> D
     )
     columns = ["transaction_id", "user_id", "timestamp", "transaction", "examples", "prompt", "justification"]
     return spark.read.parquet(write_version(explained.select(columns), run_dir(spark, "alert_answers")))
+
+
+def compare_encoders(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """How many of the examples that analysts rated relevant the base encoder finds, and how many a fine-tuned one.
+
+    The tuned encoder is trained on the labelled pairs alone, saved, and loaded
+    by name like any other. One row per encoder.
+    """
+    weights = train.fine_tune_encoder(spark, data_dir).first()["model_path"]
+    queries = qs.dedupe_queries(read_table(spark, data_dir, "fraud_queries")).where(~is_blank("transaction"))
+    relevant = latest_ratings(read_table(spark, data_dir, "example_ratings")).where("relevant = 1")
+    relevant = cut_lineage(relevant.join(queries.select("query_id"), "query_id", "left_semi").select("query_id", "transaction_id"))
+    rated = queries.join(relevant, "query_id", "left_semi").select("query_id", "transaction")
+    mapping = cut_lineage(ix.id_to_text(read_table(spark, data_dir, "embedding_batches")))
+    totals = relevant.agg(F.count_distinct("query_id").alias("queries"), F.count("*").alias("relevant"))
+
+    def row(encoder) -> DataFrame:
+        hits = nearest_texts(rated, mapping, encoder, k).select("query_id", F.explode("transaction_ids").alias("transaction_id"))
+        found = hits.join(relevant, ["query_id", "transaction_id"], "left_semi").agg(F.count("*").alias("found"))
+        return totals.join(F.broadcast(found)).select(F.lit(encoder.name).alias("encoder"), "queries", "relevant", "found")
+
+    both = row(encoder_named(spark, INDEX_ENCODER)).union(row(encoder_named(spark, TUNED_ENCODER, weights)))
+    return both.withColumn("recall", F.try_divide("found", "relevant"))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.operators import index as ix
-from payscope.session import run_dir
+from payscope.session import cut_lineage, run_dir
 from payscope.sources import store
-from payscope.sources.tables import read_table
+from payscope.sources.tables import read_table, table_path
 
 
 def batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +74,8 @@ def stale_index_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the wide export, then return its rows in the array layout for comparison."""
-    out = run_dir(spark, "index_wide")
-    store.write_wide(ix.index_to_wide(batches(spark, data_dir)), out)
-    return ix.valid_rows(batches(spark, data_dir)).select("transaction_id", "batch_id", "embedding")
+    """Write the wide export and return it, its columns gathered into vectors."""
+    return wide_embeddings_roundtrip(spark, data_dir)
 
 
 def wide_embeddings_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +85,14 @@ def wide_embeddings_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_wide(spark, out).select("transaction_id", "batch_id", "embedding")
 
 
-def validate_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the batches as one file set per batch, then check every file before merging."""
-    root = run_dir(spark, "batch_files")
-    store.write_batch_files(batches(spark, data_dir), root)
-    return store.validate_batch_files(spark, root)
+def validate_batch_files(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
+    """Check every stored batch file before merging; the list of rejected files, with reasons, is written aside.
+
+    `files` is the folder of batch files; by default the data folder's own.
+    """
+    checks = cut_lineage(store.validate_batch_files(spark, files or table_path(data_dir, "embedding_batches")))
+    checks.where("status = 'rejected'").write.parquet(run_dir(spark, "rejected_files"))
+    return checks
 
 
 def random_placeholder_index(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:

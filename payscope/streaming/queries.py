@@ -16,6 +16,7 @@ from payscope.operators import examples as ex
 from payscope.operators.knn import knn_join
 from payscope.operators.queries import query_problem
 from payscope.schemas import FRAUD_QUERIES
+from payscope.session import cut_lineage
 from payscope.streaming.common import drain, file_stream, read_batches, write_batch
 
 CHECK_SCHEMA = "query_id bigint, valid boolean, reason string"
@@ -28,7 +29,14 @@ def _unique_queries(spark: SparkSession, source: str, max_files: int | None, nam
 
 
 def _run(stream: DataFrame, apply, checkpoint: str) -> None:
-    q = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    def held(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()  # read by several jobs
+        try:
+            apply(batch, epoch_id)
+        finally:
+            batch.unpersist()
+
+    q = stream.writeStream.foreachBatch(held).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     drain(q)
 
 
@@ -46,8 +54,10 @@ def validate_stream(spark: SparkSession, source: str, root: str, checkpoint: str
 
 def _prompts(batch: DataFrame, index: DataFrame, mapping: DataFrame, k: int) -> DataFrame:
     valid = batch.where(query_problem().isNull()).withColumn("qvec", F.col("embedding").cast("array<float>"))
-    hits = knn_join(valid, index, k=k)
-    return ex.prompts(valid, ex.collect_examples(valid, ex.lookup_examples(hits, mapping)))
+    hits = cut_lineage(knn_join(valid, index, k=k))
+    # Only the texts of hits are looked up: the filter goes below the mapping's own aggregation.
+    texts = mapping.join(hits.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    return ex.prompts(valid, ex.collect_examples(valid, ex.lookup_examples(hits, texts)))
 
 
 def similar_stream(spark: SparkSession, source: str, index: DataFrame, mapping: DataFrame, root: str, checkpoint: str,

@@ -47,3 +47,17 @@ def test_queries_probing_small_lists_still_get_k_rows(spark):
                                     "query_id bigint, qvec array<float>")
     out = ivf_search(queries, root, k=5, n_probe=1, width=4).toPandas()
     assert len(out) == 50 and (out.groupby("query_id")["rank"].max() == 5).all()
+
+
+def test_recall_when_few_lists_are_probed_and_groups_are_cut(spark):
+    import tempfile
+
+    from payscope.operators.ann import build_ivf, ivf_search
+
+    data, root = sf_dir("sf0.1"), tempfile.mkdtemp(prefix="ivf-")
+    exact = search.knn_search(spark, data).toPandas()
+    assert build_ivf(search.search_index(spark, data), root, n_lists=64, max_group_rows=40) == 64
+    found = ivf_search(search.search_queries(spark, data), root, n_probe=12, max_group_queries=30).toPandas()
+    assert len(found) == len(exact)
+    kth = exact.groupby("query_id")["distance"].max()
+    assert (found["distance"] <= found["query_id"].map(kth) * (1 + 1e-12)).sum() / len(exact) >= 0.9

@@ -78,3 +78,11 @@ def test_generated_rows_are_appended_in_batches(spark):
     assert tuple(ids) == (5, 1_000_014, 1_000_010, 1_000_010)
     assert once.schema.names == profile.transactions(spark, data).schema.names
     assert profile.generate_transactions(spark, data, n=10, start_id=5, table=table).count() == 1_000_020
+
+
+def test_encoders_are_compared_on_the_same_ratings(spark):
+    base, tuned = sorted(answers.compare_encoders(spark, sf_dir("sf0.01")).collect(), key=lambda r: r.encoder)
+    assert (base.encoder, tuned.encoder) == ("txt-enc-base-v1", "txt-enc-tuned-v2")
+    assert (base.queries, base.relevant) == (tuned.queries, tuned.relevant) and base.queries > 0
+    for row in (base, tuned):
+        assert 0 <= row.found <= min(row.relevant, 5 * row.queries) and row.recall == row.found / row.relevant

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from payscope.operators import index as ix
 from payscope.schemas import EMBEDDING_BATCHES
+from payscope.plans import store as store_jobs
 from payscope.sources import store
 from tests.conftest import sf_dir, spark_rows
 
@@ -40,6 +41,8 @@ def test_batch_files_checked_and_read(spark):
     status = {os.path.basename(r["path"]): (r["status"], r["rows"]) for r in checks.collect()}
     assert status["a.parquet"] == ("ok", 2) and status["b.parquet"] == ("ok", 2)
     assert status["c.parquet"][0] == "rejected" and status["d.parquet"][0] == "rejected"
+    job = store_jobs.validate_batch_files(spark, "", root)
+    assert sorted(map(tuple, job.collect())) == sorted(map(tuple, checks.collect()))
     merged = store.read_batch_files(spark, checks)
     assert merged.count() == 4
     assert sorted(r["batch_id"] for r in merged.collect()) == [1, 1, 2, 2]

@@ -60,8 +60,16 @@ def test_upsert_stream_matches_batch_merge(spark):
     current = si.upsert_stream(spark, source, work, f"{work}/ck", max_files=1)
     want = ix.current_vectors(ix.valid_rows(batches))
     assert spark_rows(current) == spark_rows(want)
+    arrived = spark.read.parquet(f"{work}/arrived")
+    assert arrived.count() == ix.valid_rows(batches).count()  # every micro-batch wrote its own rows only
     quarantined = spark.read.parquet(f"{work}/quarantine")
     assert quarantined.count() == ix.quarantine(batches).count()
+    si.compact(spark, work)
+    assert spark_rows(si.read_upserted(spark, work)) == spark_rows(want)
+    [(newer, _)] = _split(batches.withColumn("batch_id", F.col("batch_id") + 1000), "batch_id", 1, source)
+    _arrive([(newer, os.path.join(source, "newer.parquet"))])
+    later = si.upsert_stream(spark, source, work, f"{work}/ck")
+    assert spark_rows(later.drop("batch_id")) == spark_rows(want.drop("batch_id")) and later.where("batch_id < 1000").isEmpty()
 
 
 def test_query_stream_drops_later_retries(spark):
