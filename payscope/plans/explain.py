@@ -30,9 +30,9 @@ def strip_prompt_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.logged_responses(justification_log(spark, data_dir))
 
 
-def latest_justification_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one answer per query as a new version of the answers table, and read it back."""
-    root = run_dir(spark, "answers")
+def latest_justification_per_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish one answer per query as the next version of the answers table in `root`, and read it back."""
+    root = root or run_dir(spark, "answers")
     path = write_version(lg.latest_answers(justification_log(spark, data_dir)), root)
     return spark.read.parquet(path)
 
@@ -80,9 +80,12 @@ def explain_queries(queries: DataFrame, index: DataFrame, texts: DataFrame, gene
     return justify(valid, prompts, generator, seed)
 
 
-def justify_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search, prompt and generate for every valid query; rejected queries are written with their reason."""
-    root = run_dir(spark, "justify")
+def justify_transactions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Search, prompt and generate for every valid query; rejected queries are written with their reason.
+
+    Given the same `root` again, the answers become its next version.
+    """
+    root = root or run_dir(spark, "justify")
     checked = qs.checked_queries(read_table(spark, data_dir, "fraud_queries"))
     checked.where(F.col("reason").isNotNull()).select("query_id", "submitted_at", "transaction", "reason").write.mode(
         "overwrite"
