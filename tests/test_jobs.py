@@ -88,3 +88,15 @@ def test_batches_by_range_rerun_replaces_only_its_ranges(spark):
     store.write_batch_files(rows.where("batch_id = 1").withColumn("text", F.lit("c2")), root)
     back = {r["transaction_id"]: r["text"] for r in spark.read.parquet(root).collect()}
     assert back == {1: "a", 2: "b", 200_001: "c2"}
+
+
+def test_jobs_go_on_from_the_folder_of_an_earlier_run(spark):
+    from payscope.plans import streams
+    from payscope.session import run_dir
+
+    data, root = sf_dir("odd"), run_dir(spark, "lasting")
+    first = streams.stream_append_transactions(spark, data, f"{root}/stream")
+    assert first.count() == profile.transactions(spark, data).count()
+    assert streams.stream_append_transactions(spark, data, f"{root}/stream").count() == first.count()
+    assert not embed.resume_embedding(spark, data, f"{root}/resumed").isEmpty()
+    assert embed.resume_embedding(spark, data, f"{root}/resumed").isEmpty()
