@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="payscope", description="Run one payscope job over a data folder.")
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result to this new folder as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", default=None, help="Spark master; default: the environment's")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     apply_conf(spark)
     result = table[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=80)
 

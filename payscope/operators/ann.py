@@ -99,13 +99,12 @@ def build_ivf(index: DataFrame, root: str, n_lists: int | None = None, width: in
         assigned.join(F.broadcast(subs), "list")
         .withColumn("sub", F.pmod(F.xxhash64("transaction_id", F.spark_partition_id()), F.col("subs")).cast("int"))
         .select("list", "sub", "transaction_id", "embedding")
-        .write.mode("overwrite")
-        .partitionBy("list")
+        .write.partitionBy("list")
         .parquet(f"{root}/lists")
     )
     rows = [(i, [float(v) for v in c], total) for i, c in enumerate(centroids)]
     centroid_df = spark.createDataFrame(rows, "list int, centroid array<double>, total bigint").join(subs, "list", "left")
-    centroid_df.write.mode("overwrite").parquet(f"{root}/centroids")
+    centroid_df.write.parquet(f"{root}/centroids")
     return len(centroids)
 
 

@@ -134,11 +134,11 @@ def id_to_text_json(mapping: DataFrame, shards: int) -> DataFrame:
 
 
 def export_id_to_text(batches: DataFrame, path: str, rows_per_shard: int = 50_000) -> DataFrame:
-    """Write the id-to-text map as JSON text files; returns the map as rows."""
+    """Write the id-to-text map as JSON text files to a new folder; returns the map as rows."""
     mapping = id_to_text(batches)
     n = mapping.count()
     shards = max(1, -(-n // rows_per_shard))
-    id_to_text_json(mapping, shards).write.mode("overwrite").text(path)
+    id_to_text_json(mapping, shards).write.text(path)
     return mapping
 
 

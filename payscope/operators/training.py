@@ -226,9 +226,9 @@ def fine_tune(pairs: DataFrame, base: HashingEncoder = HashingEncoder(), name: s
 
 
 def save_weights(spark, w: np.ndarray, path: str) -> None:
-    """Store a weight matrix as rows ``(row, weights)``."""
+    """Store a weight matrix as rows ``(row, weights)`` in a new folder."""
     spark.createDataFrame([(i, [float(x) for x in w[i]]) for i in range(w.shape[0])], "row int, weights array<double>") \
-        .write.mode("overwrite").parquet(path)
+        .write.parquet(path)
 
 
 def load_weights(spark, path: str) -> np.ndarray:

@@ -87,9 +87,7 @@ def justify_transactions(spark: SparkSession, data_dir: str, root: str | None =
     """
     root = root or run_dir(spark, "justify")
     checked = qs.checked_queries(read_table(spark, data_dir, "fraud_queries"))
-    checked.where(F.col("reason").isNotNull()).select("query_id", "submitted_at", "transaction", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{root}/rejected")
+    write_version(checked.where(F.col("reason").isNotNull()).select("query_id", "submitted_at", "transaction", "reason"), f"{root}/rejected")
     answers = justify(checked, prompts_for(spark, data_dir))
     path = write_version(answers, f"{root}/answers")
     return spark.read.parquet(path)

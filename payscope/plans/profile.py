@@ -60,7 +60,7 @@ def category_fraud_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the deduplicated table and read it back."""
     out = run_dir(spark, "transactions_dedup")
-    xp.dedupe_transactions(transactions(spark, data_dir)).write.mode("overwrite").parquet(out)
+    xp.dedupe_transactions(transactions(spark, data_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -202,7 +202,7 @@ def validate_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every distinct query; rejected ones are written to a quarantine with their reason."""
     checked = qs.checked_queries(read_table(spark, data_dir, "fraud_queries"))
     root = run_dir(spark, "query_checks")
-    checked.where(F.col("reason").isNotNull()).drop("embedding").write.mode("overwrite").parquet(f"{root}/quarantine")
+    checked.where(F.col("reason").isNotNull()).drop("embedding").write.parquet(f"{root}/quarantine")
     return checked.select("query_id", F.col("reason").isNull().alias("valid"), "reason")
 
 
@@ -217,18 +217,22 @@ def ivf_lists(spark: SparkSession, data_dir: str) -> str:
     The lists live under the shared folder in a folder named after a digest
     of the batch files; a later search of the same files reuses them, so it
     reads only the lists it probes. The centroids are written last, so their
-    commit marker says the lists are complete.
+    commit marker says the lists are complete; lists of a stopped build are
+    left alone and made anew beside it.
     """
     from payscope.operators.ann import build_ivf
     from payscope.session import shared_dir
-    from payscope.sources.store import _exists, fingerprint
+    from payscope.sources.store import committed_versions, fingerprint, next_version, version_path
     from payscope.sources.tables import table_path
 
     key = fingerprint(spark, table_path(data_dir, "embedding_batches"))
     root = f"{shared_dir(spark).rstrip('/')}/ivf-{key}"
-    if not _exists(spark, f"{root}/centroids/_SUCCESS"):
-        build_ivf(search_index(spark, data_dir), root)
-    return root
+    complete = committed_versions(spark, root, "centroids/_SUCCESS")
+    if complete:
+        return version_path(root, complete[-1])
+    path = version_path(root, next_version(spark, root))
+    build_ivf(search_index(spark, data_dir), path)
+    return path
 
 
 def approx_knn_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

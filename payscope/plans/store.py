@@ -25,7 +25,7 @@ def build_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows that cannot enter the index, with their reason, and read them back."""
     out = run_dir(spark, "quarantine")
-    ix.quarantine(batches(spark, data_dir)).write.mode("overwrite").parquet(out)
+    ix.quarantine(batches(spark, data_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -18,11 +18,11 @@ def load_labeled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid pairs with double labels; invalid rows are written with a reason and the sample count recorded."""
     root = run_dir(spark, "labeled_pairs")
     raw = pairs(spark, data_dir)
-    tr.quarantined_pairs(raw).write.mode("overwrite").parquet(f"{root}/quarantine")
+    tr.quarantined_pairs(raw).write.parquet(f"{root}/quarantine")
     valid = tr.valid_pairs(raw)
-    valid.write.mode("overwrite").parquet(f"{root}/pairs")
+    valid.write.parquet(f"{root}/pairs")
     out = spark.read.parquet(f"{root}/pairs")
-    out.agg(F.count(F.lit(1)).alias("samples")).write.mode("overwrite").parquet(f"{root}/samples")
+    out.agg(F.count(F.lit(1)).alias("samples")).write.parquet(f"{root}/samples")
     return out
 
 

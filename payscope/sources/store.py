@@ -4,6 +4,7 @@ The index table is versioned: every build or merge writes a complete new
 version ``<root>/v=<n>`` and readers take the newest committed one (Spark's
 job commit writes ``_SUCCESS`` last), so the old version stays readable until
 the new one is complete and a failed write leaves nothing half-visible.
+Nothing that is stored is ever replaced or deleted in place.
 """
 
 from __future__ import annotations
@@ -50,29 +51,31 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return digest.hexdigest()[:16]
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions under ``root`` whose write has committed, oldest first."""
-    fs, jroot = _fs(spark, root)
-    if not fs.exists(jroot):
-        return []
-    out = []
-    for status in fs.listStatus(jroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with ``*``; none where a folder is missing."""
+    fs, jpattern = _fs(spark, pattern)
+    return [str(status.getPath()) for status in fs.globStatus(jpattern) or []]
+
+
+def committed_versions(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[int]:
+    """Versions under ``root`` whose write has committed, oldest first; ``marker`` is what a complete one holds."""
+    found = matching_paths(spark, f"{root.rstrip('/')}/v=*/{marker}")
+    return sorted(int(path.removesuffix(f"/{marker}").rpartition("/v=")[2]) for path in found)
+
+
+def next_version(spark: SparkSession, root: str) -> int:
+    """A number above every version under ``root``, those that a stopped write left behind included."""
+    return max((int(path.rpartition("/v=")[2]) for path in matching_paths(spark, f"{root.rstrip('/')}/v=*")), default=0) + 1
 
 
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:08d}"
 
 
-def write_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version under ``root``; returns its path."""
-    versions = committed_versions(df.sparkSession, root)
-    path = version_path(root, (versions[-1] + 1) if versions else 1)
-    df.write.mode("overwrite").parquet(path)
+def write_version(df: DataFrame, root: str, by: str | None = None, **options) -> str:
+    """Write ``df`` as the next version under ``root``, split by column ``by`` if given; returns its path."""
+    path = version_path(root, next_version(df.sparkSession, root))
+    df.write.options(**options).parquet(path, partitionBy=by)
     return path
 
 
@@ -85,6 +88,19 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType | None = N
     return reader.parquet(version_path(root, versions[-1]))
 
 
+def read_parts(spark: SparkSession, root: str, by: str) -> DataFrame:
+    """What versions split by column ``by`` hold together: of each part, the newest version that wrote it."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        raise FileNotFoundError(f"no committed version under {root}")
+    rows = spark.read.option("basePath", root).parquet(*(version_path(root, v) for v in versions))
+    if len(versions) > 1:
+        # One row per part, from the folder names alone.
+        newest = rows.groupBy(F.col(by).alias("part")).agg(F.max("v").alias("newest"))
+        rows = rows.join(newest, F.col(by).eqNullSafe(F.col("part")) & (F.col("v") == F.col("newest")), "left_semi")
+    return rows.drop("v")
+
+
 # -------------------------------------------------------------- the index
 
 INDEX_SCHEMA = T.StructType(
@@ -102,22 +118,20 @@ def build_index(batches: DataFrame, root: str, width: int = INDEX_WIDTH, encoder
 
     Writes ``vectors`` (the index), ``meta`` (width and encoder), ``rejected``
     (counts per batch and reason) and ``id_to_text`` (JSON map). No valid row
-    at all raises :class:`~payscope.operators.index.EmptyIndexError`.
+    at all raises :class:`~payscope.operators.index.EmptyIndexError`. A folder
+    that already holds an index is refused.
     """
     spark = batches.sparkSession
     valid = ix.valid_rows(batches, width).select("transaction_id", "batch_id", "text", "embedding")
     if valid.limit(1).count() == 0:
         raise ix.EmptyIndexError("no valid vector in the stored batches")
-    valid.write.mode("overwrite").parquet(f"{root}/vectors")
-    spark.createDataFrame([(width, encoder)], "width int, encoder string").write.mode("overwrite").parquet(
-        f"{root}/meta"
-    )
+    valid.write.parquet(f"{root}/vectors")
+    spark.createDataFrame([(width, encoder)], "width int, encoder string").write.parquet(f"{root}/meta")
     (
         ix.quarantine(batches, width)
         .groupBy("batch_id", "reason")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .parquet(f"{root}/rejected")
+        .write.parquet(f"{root}/rejected")
     )
     ix.export_id_to_text(batches, f"{root}/id_to_text")
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{root}/vectors")
@@ -193,9 +207,9 @@ def upsert_index(spark: SparkSession, root: str, new_batches: DataFrame, width:
         .withColumn("bucket", _bucket(buckets))
     )
     touched = sorted(r[0] for r in rows.select("bucket").distinct().collect())
-    version = max((r["version"] for r in entries), default=0) + 1
     if not touched:
-        return version - 1
+        return max((r["version"] for r in entries), default=0)
+    version = next_version(spark, root)
     latest: dict[int, int] = {}
     for r in entries:
         latest[r["bucket"]] = max(latest.get(r["bucket"], 0), r["version"])
@@ -204,7 +218,7 @@ def upsert_index(spark: SparkSession, root: str, new_batches: DataFrame, width:
         old = spark.read.schema(INDEX_SCHEMA).parquet(*old_paths).withColumn("bucket", _bucket(buckets))
         rows = old.unionByName(rows)
     merged = ix.current_vectors(rows.drop("bucket")).withColumn("bucket", _bucket(buckets))
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(version_path(root, version))
+    merged.write.partitionBy("bucket").parquet(version_path(root, version))
     spark.createDataFrame([(b, version, buckets) for b in touched], MANIFEST_SCHEMA).write.mode("append").parquet(
         f"{root}/_manifest"
     )
@@ -214,34 +228,38 @@ def upsert_index(spark: SparkSession, root: str, new_batches: DataFrame, width:
 # ------------------------------------------------------------ wide export
 
 
-def write_wide(wide: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a wide-layout frame as Snappy Parquet; reruns replace the partitions they write."""
-    writer = wide.write.mode("overwrite").option("compression", "snappy").option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_wide(wide: DataFrame, path: str) -> None:
+    """Write a wide-layout frame as Snappy Parquet to a new folder."""
+    wide.write.option("compression", "snappy").parquet(path)
+
+
+def write_wide_buckets(wide: DataFrame, root: str) -> None:
+    """Write a wide-layout frame split by ``bucket``; `read_wide_buckets` then takes these buckets from it."""
+    write_version(wide, root, by="bucket", compression="snappy")
 
 
 def read_wide(spark: SparkSession, path: str) -> DataFrame:
     return from_wide(spark.read.parquet(path))
 
 
+def read_wide_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """All buckets under ``root``, each as it was last written, in the array layout."""
+    return from_wide(read_parts(spark, root, "bucket"))
+
+
 # ----------------------------------------------------------- batch files
 
 
 def write_batch_files(batches: DataFrame, root: str, max_rows_per_file: int = 200_000) -> None:
-    """Store rows as one file set per batch (``batch_id=<n>``); a rerun replaces only its own batches.
+    """Store rows as one file set per batch (``batch_id=<n>``).
+
+    `read_parts` takes each batch as it was last written, so a rerun takes the
+    place of its own batches only.
 
     Each task writes the batches it holds, so a batch with many rows (a rerun
     that repeated a range) spreads over tasks instead of landing in one.
     """
-    (
-        batches.write.mode("overwrite")
-        .option("maxRecordsPerFile", max_rows_per_file)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(root)
-    )
+    write_version(batches, root, by="batch_id", maxRecordsPerFile=max_rows_per_file)
 
 
 _CHECK_SCHEMA = T.StructType(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from payscope.sources.store import matching_paths, write_version
+
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None,
                 name_glob: str | None = None) -> DataFrame:
@@ -29,16 +31,21 @@ def drain(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def write_batch(df: DataFrame, root: str, epoch_id: int, mode: str = "overwrite") -> None:
-    """Write one micro-batch's output to its own folder, so a replay replaces it."""
-    df.write.mode(mode).parquet(f"{root}/epoch={epoch_id:012d}")
+def write_batch(df: DataFrame, root: str, epoch_id: int) -> None:
+    """Write one micro-batch's output as the next version in its own folder; readers take the newest, so a replay counts once."""
+    write_version(df, f"{root}/epoch={epoch_id:012d}")
+
+
+def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of each micro-batch's newest complete output under ``root``, by its number."""
+    found = sorted(path.removesuffix("/_SUCCESS") for path in matching_paths(spark, f"{root}/epoch=*/v=*/_SUCCESS"))
+    return {int(path.rpartition("/epoch=")[2].partition("/")[0]): path for path in found}
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
     """All per-batch outputs under ``root``; an empty result when no batch wrote anything."""
-    from payscope.sources.store import _exists
-
     empty = spark.createDataFrame([], schema)
-    if not _exists(spark, root):
+    paths = committed_batches(spark, root)
+    if not paths:
         return empty
-    return spark.read.parquet(root).select(*empty.columns)
+    return spark.read.option("basePath", root).parquet(*paths.values()).select(*empty.columns)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from payscope.operators.index import current_vectors, quarantine, valid_rows
 from payscope.schemas import EMBEDDING_BATCHES
-from payscope.sources.store import INDEX_SCHEMA, committed_versions, version_path
-from payscope.streaming.common import drain, file_stream, read_batches, write_batch
+from payscope.sources.store import INDEX_SCHEMA
+from payscope.streaming.common import committed_batches, drain, file_stream, read_batches, write_batch
 
 
 def upsert_stream(spark: SparkSession, source: str, root: str, checkpoint: str, max_files: int | None = None, name_glob: str | None = None) -> DataFrame:
@@ -20,7 +20,7 @@ def upsert_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
 
     Which row of an id is current does not depend on arrival order, so a batch
     that arrives after a later one never hides it. Output is written per
-    micro-batch id, so a replay replaces it.
+    micro-batch id, so a replay counts once.
     """
     rows = file_stream(spark, source, EMBEDDING_BATCHES, max_files, name_glob)
 
@@ -35,10 +35,11 @@ def upsert_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
 
 def _rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The newest merged version, and the batches that arrived after it."""
-    merged = committed_versions(spark, f"{root}/merged")
-    old = spark.read.schema(INDEX_SCHEMA).parquet(version_path(f"{root}/merged", merged[-1])) if merged else spark.createDataFrame([], INDEX_SCHEMA)
+    merged = committed_batches(spark, f"{root}/merged")
+    last = max(merged, default=0)
+    old = spark.read.schema(INDEX_SCHEMA).parquet(merged[last]) if merged else spark.createDataFrame([], INDEX_SCHEMA)
     arrived = read_batches(spark, f"{root}/arrived", "transaction_id bigint, batch_id int, text string, embedding array<float>, epoch bigint")
-    return old, arrived.where(F.col("epoch") >= (merged[-1] if merged else 0))
+    return old, arrived.where(F.col("epoch") >= last)
 
 
 def read_upserted(spark: SparkSession, root: str) -> DataFrame:
@@ -54,6 +55,6 @@ def compact(spark: SparkSession, root: str) -> None:
     """
     old, new = _rows(spark, root)
     last = new.agg(F.max("epoch")).first()[0]
-    if last is not None:  # a version's number is that of the first batch not in it
+    if last is not None:  # filed under the number of the first batch not in it
         rows = old.unionByName(new.where(F.col("epoch") <= last).drop("epoch"))
-        current_vectors(rows).write.mode("overwrite").parquet(version_path(f"{root}/merged", last + 1))
+        write_batch(current_vectors(rows), f"{root}/merged", last + 1)

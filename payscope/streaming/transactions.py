@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from payscope.functions.models import HashingEncoder
 from payscope.operators.explore import category_counts, category_fraud_counts
 from payscope.schemas import RANGE_SIZE, TRANSACTIONS
+from payscope.sources.store import read_current, write_version
 from payscope.streaming.common import drain, file_stream
 
 
@@ -31,14 +32,14 @@ def append_stream(spark: SparkSession, source: str, target: str, checkpoint: str
 
 
 def _complete_counts(agg: DataFrame, target: str, checkpoint: str) -> None:
-    """Run a small keyed aggregate in complete mode, replacing the result table each batch.
+    """Run a small keyed aggregate in complete mode, writing the result table as a new version each batch.
 
     The running counts live in the state store (checkpointed); the result is
-    one row per key, so rewriting it per batch is cheap and replay-safe.
+    one row per key, so writing it anew per batch is cheap and replay-safe.
     """
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        write_version(batch, target)
 
     q = (
         agg.writeStream.outputMode("complete")
@@ -55,7 +56,7 @@ def category_count_stream(spark: SparkSession, source: str, target: str, checkpo
     """Per-category counts of every arrived row, kept in streaming state."""
     rows = file_stream(spark, source, TRANSACTIONS, max_files, name_glob)
     _complete_counts(category_counts(rows), target, checkpoint)
-    return spark.read.parquet(target).select("category", "count")
+    return read_current(spark, target).select("category", "count")
 
 
 def category_fraud_count_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -63,7 +64,7 @@ def category_fraud_count_stream(spark: SparkSession, source: str, target: str, c
     """Per-category rows, fraud rows and fraud share of every arrived row."""
     rows = file_stream(spark, source, TRANSACTIONS, max_files, name_glob)
     _complete_counts(category_fraud_counts(rows), target, checkpoint)
-    return spark.read.parquet(target).select("category", "rows", "fraud_rows", "fraud_rate")
+    return read_current(spark, target).select("category", "rows", "fraud_rows", "fraud_rate")
 
 
 def embed_stream(spark: SparkSession, source: str, target: str, checkpoint: str, encoder=HashingEncoder(),

@@ -61,7 +61,7 @@ def test_wide_files_hold_float_columns_split_by_bucket(spark):
     out = embed.embed_transactions_wide(spark, data)
     n = tb.read_table(spark, data, "transactions").count()
     assert out.count() == n
-    files = glob.glob(os.path.join(store_root(spark, "embeddings_wide"), "bucket=*", "*.parquet"))
+    files = glob.glob(os.path.join(store_root(spark, "embeddings_wide"), "v=*", "bucket=*", "*.parquet"))
     assert files
     meta = pq.read_metadata(files[0])
     names = meta.schema.to_arrow_schema().names
@@ -86,7 +86,7 @@ def test_batches_by_range_rerun_replaces_only_its_ranges(spark):
     )
     store.write_batch_files(rows, root)
     store.write_batch_files(rows.where("batch_id = 1").withColumn("text", F.lit("c2")), root)
-    back = {r["transaction_id"]: r["text"] for r in spark.read.parquet(root).collect()}
+    back = {r["transaction_id"]: r["text"] for r in store.read_parts(spark, root, "batch_id").collect()}
     assert back == {1: "a", 2: "b", 200_001: "c2"}
 
 

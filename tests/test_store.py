@@ -139,3 +139,27 @@ def test_search_over_a_built_index_checks_its_encoder(spark):
     assert from_built.exceptAll(direct).count() == 0 and direct.exceptAll(from_built).count() == 0
     with pytest.raises(ix.EncoderMismatchError):
         search.search_index(spark, data, index_root=root, encoder="txt-enc-tuned-v2")
+
+
+def test_nothing_stored_is_replaced(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from payscope.operators.training import save_weights
+    from payscope.streaming.common import read_batches, write_batch
+
+    rows, root = spark.range(3), str(tmp_path / "versions")
+    (tmp_path / "versions" / "v=00000001").mkdir(parents=True)  # as a stopped write leaves it
+    (tmp_path / "versions" / "v=00000001" / "part").write_text("kept")
+    assert store.committed_versions(spark, root) == []
+    assert store.write_version(rows, root).endswith("v=00000002") and store.committed_versions(spark, root) == [2]
+    assert (tmp_path / "versions" / "v=00000001" / "part").read_text() == "kept"
+
+    batches = str(tmp_path / "batches")
+    for epoch, ids in [(0, 3), (1, 5), (1, 5)]:  # the second micro-batch is replayed
+        write_batch(spark.range(ids), batches, epoch)
+    assert read_batches(spark, batches, "id bigint").count() == 8
+
+    (tmp_path / "own").mkdir()
+    for write in (lambda path: save_weights(spark, np.eye(2), path), lambda path: store.write_wide(rows, path)):
+        with pytest.raises(AnalysisException):
+            write(str(tmp_path / "own"))
