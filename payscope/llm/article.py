@@ -27,12 +27,17 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SILENT = frozenset("script style template noscript head title iframe object svg math canvas audio video select textarea button".split())
 _ASIDE = frozenset("nav footer aside form menu dialog".split())
+# Class and id words of parts beside the article. A page "with-sidebar" is no sidebar, and an article's own header has its title.
 _ASIDE_NAMES = re.compile(
-    r"(^|[-_\s])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|menu|modal|nav\w*|newsletter|"
-    r"notices?|pagination|popup|promo\w*|recommend\w*|related|replies|reply|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|"
-    r"subscribe|tags|teaser|toolbar|widget)([-_\s]|$)",
+    r"(?<![^-_\s])(?<!has[-_])(?<!no[-_])(?<!with[-_])(?<!without[-_])"
+    r"(ads?|ad-?(box|slot|unit|wrapper)|adsbygoogle|advert\w*|alerts?|banner|breadcrumbs?|comments?(area|form|list|section)?|consent|cookie\w*|"
+    r"disclaimer|disqus|footer|gdpr|(?<!article[-_])(?<!entry[-_])(?<!post[-_])(?<!story[-_])header|login|masthead|menu|modal|nav\w*|newsletter|"
+    r"notices?|notifications?|pagination|popup|promo\w*|recommend\w*|related|replies|reply|respond|search|share|sharing|side-?bar|signup|social|"
+    r"sponsor\w*|subscribe|tags|teaser|toolbar|widget)(?![^-_\s])",
     re.IGNORECASE,
 )
+_CAPITAL = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
 _ARTICLE = frozenset(("article", "main"))
 
@@ -59,6 +64,7 @@ class _BlockReader(HTMLParser):
         self._text: list[str] = []
         self._linked = 0
         self._links = 0
+        self._hidden = False  # the current paragraph, which may lack an end tag
 
     def _part(self) -> tuple[int, bool]:
         return self._open[-1][1:] if self._open else (PLAIN, False)
@@ -67,7 +73,7 @@ class _BlockReader(HTMLParser):
         text = " ".join("".join(self._text).split())
         if text:
             self.blocks.append(Block(text, len(text.split()), self._linked, self._part()[0]))
-        self._text, self._linked = [], 0
+        self._text, self._linked, self._hidden = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
@@ -78,12 +84,13 @@ class _BlockReader(HTMLParser):
             return
         self.end_block()
         self._links = 0
+        hidden = any(name == "hidden" or name == "style" and _NOT_SHOWN.search(value or "") for name, value in attrs)
         if tag in _VOID or tag in ("p", "html", "body"):
+            self._hidden = hidden and tag == "p"
             return
         part, silent = self._part()
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id"))
+        names = _CAPITAL.sub("-", " ".join(value or "" for name, value in attrs if name in ("class", "id")))
         role = next((value for name, value in attrs if name == "role"), None)
-        hidden = any(name == "hidden" for name, _ in attrs)
         if tag in _ASIDE or tag == "header" and part != INSIDE_ARTICLE or role in _ASIDE_ROLES or _ASIDE_NAMES.search(names):
             part = ASIDE
         elif tag in _ARTICLE and part == PLAIN:
@@ -102,7 +109,7 @@ class _BlockReader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self._part()[1]:
+        if not self._hidden and not self._part()[1]:
             self._text.append(data)
             if self._links:
                 self._linked += len(data.split())
@@ -134,6 +141,7 @@ LABELLED_BLOCKS = np.array(
         (1, 25, 0.3, 40, 0.0, 30, 0.1, 1), (1, 14, 0.0, 30, 0.0, 7, 0.0, 1), (1, 6, 0.0, 80, 0.0, 0, 0.0, 1),
         (1, 3, 1.0, 2, 1.0, 3, 1.0, 0), (1, 4, 1.0, 50, 0.0, 4, 1.0, 0), (1, 2, 1.0, 4, 1.0, 10, 0.0, 0),
         (1, 6, 0.9, 70, 0.0, 5, 1.0, 0), (1, 9, 1.0, 3, 1.0, 0, 0.0, 0),
+        (1, 6, 1.0, 0, 0.0, 40, 0.0, 1), (1, 11, 1.0, 40, 0.0, 30, 0.0, 1), (1, 4, 1.0, 12, 0.0, 60, 0.0, 1), (1, 8, 1.0, 70, 0.0, 0, 0.0, 1),
         (2, 1, 1.0, 0, 0.0, 1, 1.0, 0), (2, 1, 1.0, 1, 1.0, 14, 0.0, 0), (2, 14, 0.0, 1, 1.0, 7, 0.0, 0),
         (2, 40, 0.0, 60, 0.0, 35, 0.0, 0), (2, 9, 0.1, 80, 0.0, 0, 0.0, 0), (2, 120, 0.0, 30, 0.0, 20, 0.0, 0),
         (2, 22, 0.0, 5, 0.0, 25, 0.0, 0), (2, 3, 0.0, 22, 0.0, 4, 0.5, 0), (2, 70, 0.0, 3, 0.0, 90, 0.0, 0),

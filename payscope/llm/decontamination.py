@@ -25,6 +25,7 @@ EDIT_SHARE = 0.05  # edits allowed per character of an item
 BLOCK_CHARS = 4_000_000  # benchmark characters searched for in one pass over the documents
 
 _BITS = 22
+_PLACES = 1_000_000  # shared q-grams looked at together: texts and items that repeat themselves share many
 
 
 def normalised(text: str | None) -> str:
@@ -76,17 +77,15 @@ class BenchmarkIndex:
         counts = np.searchsorted(self._hashes, grams[at], "right") - low
         if not counts.any():
             return []
-        # Every (document position, item position) with the same q-gram.
-        places = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        items = self._items[places]
-        diagonals = np.repeat(at, counts) - self._positions[places]
-        step = self.budgets[items] + 1
-        band = diagonals // step
-        keys = np.concatenate([items << 40 | band + 2**39, items << 40 | band - 1 + 2**39])
-        bands, shared = np.unique(keys, return_counts=True)
+        cuts = np.searchsorted(np.cumsum(counts), np.arange(_PLACES, counts.sum(), _PLACES))
+        parts = [self._bands(*part) for part in zip(*(np.split(column, cuts) for column in (at, low, counts)))]
+        bands, which = np.unique(np.concatenate([found for found, _ in parts]), return_inverse=True)
+        shared = np.bincount(which, np.concatenate([grams_in for _, grams_in in parts]))
         found: dict[int, tuple[int, int, int]] = {}
         for key in bands[shared >= self.least[bands >> 40]].tolist():
             item, band_no = key >> 40, (key & (1 << 40) - 1) - 2**39
+            if item in found and not found[item][2]:
+                continue
             budget, pattern = int(self.budgets[item]), self.texts[item]
             start = max(0, band_no * (budget + 1) - budget)
             region = text[start : (band_no + 2) * (budget + 1) + len(pattern) + budget]
@@ -95,6 +94,13 @@ class BenchmarkIndex:
                 found[item] = (start + place[0], start + place[1], place[2])
         return [(int(self.ids[item]), *place) for item, place in sorted(found.items())]
 
+    def _bands(self, at: np.ndarray, low: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bands of diagonals, as (item, band) in one number, with the q-grams that document and item share there."""
+        places = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        items = self._items[places]
+        band = (np.repeat(at, counts) - self._positions[places]) // (self.budgets[items] + 1)
+        return np.unique(np.concatenate([items << 40 | band + 2**39, items << 40 | band - 1 + 2**39]), return_counts=True)
+
 
 def align(pattern: str, region: str, budget: int) -> tuple[int, int, int] | None:
     """Where `pattern` fits best in `region` with at most `budget` edits: (start, end, edits).

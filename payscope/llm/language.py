@@ -113,7 +113,7 @@ class LanguageModels:
     def predict(self, text: str | None) -> tuple[str, float, float | None, bool]:
         """Language, confidence (its share when entropies become odds), cross-entropy, and whether it is within the limit."""
         entropies = self.entropies(text)
-        if entropies is None:
+        if entropies is None or not any(map(str.isalpha, text or "")):  # marks alone are no letters
             return UNKNOWN, 0.0, None, False
         best = int(np.argmin(entropies))
         odds = np.exp(-10 * (entropies - entropies[best]))

@@ -174,6 +174,33 @@ def test_article_text_leaves_the_rest_of_the_page():
     assert article.main_text(None, tree) == article.main_text("", tree) == ""
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<div class='page has-sidebar no-ads'><article><p>Kept here</article></div>", "Kept here"),
+        ("<article><header class='entry-header'><h1><a href=x>Linked title of it</a></h1></header><p>Then forty more words</article>", "Linked title of it\n\nThen forty more words"),
+        ("<div id=cookieBanner><p>We use them</div><div class=alert>New terms</div><article><p>Kept<div class=adbox>Buy</div></article>", "Kept"),
+        ("<article><p hidden>Not shown<p style='display: none'>Nor this<p>Shown</article>", "Shown"),
+        ("<article><p>One &lt;b&gt; two</article><ol class=commentlist><li>First!</ol>", "One <b> two"),
+    ],
+)
+def test_article_text_by_names_of_parts(page, text):
+    assert article.main_text(page, article.block_classifier()) == text
+
+
+def test_texts_that_repeat_themselves_match_items_that_do():
+    index = decontamination.BenchmarkIndex([(1, "a" * 400), (2, "again " * 60 + "end"), (3, "b" * 400)])
+    found = index.matches("a" * 9_000 + " " + "again " * 2_000 + "end")
+    assert [(item, end - start, edits) for item, start, end, edits in found] == [(1, 400, 0), (2, 363, 0)]
+
+
+def test_languages_need_letters(spark):
+    learnt = documents(spark, [" ".join(words(i, 30)) for i in range(40)])
+    texts = [None, "", "12 - 3", "\u0301\u0301", "\u0301a"]  # combining accents alone are no letters
+    rows = language.identify_languages(documents(spark, texts), language.fit_languages(learnt)).sort("doc_id").collect()
+    assert [row.lang_pred for row in rows] == ["und"] * 4 + ["en"]
+
+
 def test_shards_are_gapless_and_near_equal_with_a_hot_text(spark):
     texts = ["hot text " * 20] * 400 + [" ".join(words(i, i % 50)) for i in range(600)]
     docs = documents(spark, texts).selectExpr("doc_id", "text", "octet_length(text) + 1 AS size").withColumn("place", sharding.text_place())
