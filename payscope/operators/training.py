@@ -7,8 +7,8 @@ frozen and learns a linear map ``W`` on top of its vectors:
 * features (both texts' base vectors) are computed once with the Arrow UDF
   and checkpointed to the shared folder;
 * every epoch, each partition computes the exact gradient of its pairs in
-  ``mapInPandas`` and emits one row; the rows are summed position by position
-  in a distributed aggregation, so no task or driver holds per-pair data;
+  ``mapInPandas`` and emits one row; the rows are summed in groups, then
+  position by position, so no task or driver holds per-pair data;
 * the driver holds only ``W`` (bounded by the model size) and takes an Adam
   step, then broadcasts the new weights.
 
@@ -18,6 +18,8 @@ text pair, so a pair and its swapped copy never straddle the split.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -146,11 +148,21 @@ def _epoch(features: DataFrame, w: np.ndarray):
         yield pd.DataFrame({"g": [g.ravel()], "loss": [loss], "n": [n], "hloss": [hloss], "hn": [hn]})
 
     parts = features.mapInPandas(part, _GRAD_SCHEMA)
-    # One distributed reduction: the gradient positions, then the four totals after them.
+    # The gradient positions, then the four totals after them: summed in groups of tasks first, then by position.
     size = int(np.prod(shape))
+
+    def add(frames):
+        total = np.zeros(size + 4)
+        for pdf in frames:
+            for one in pdf["g"]:
+                total += one
+        yield pd.DataFrame({"g": [total]})
+
     stacked = parts.select(
         F.concat("g", F.array(F.col("loss"), F.col("n").cast("double"), F.col("hloss"), F.col("hn").cast("double"))).alias("g")
     )
+    groups = math.isqrt(features.rdd.getNumPartitions()) + 1
+    stacked = stacked.repartition(groups).mapInPandas(add, "g array<double>")
     sums = stacked.select(F.posexplode("g").alias("pos", "v")).groupBy("pos").agg(F.sum("v").alias("v")).toArrow()
     shared.unpersist()
     flat = np.zeros(size + 4)
