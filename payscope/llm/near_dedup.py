@@ -4,10 +4,12 @@ Documents with equal shingle sets form one class at once, so a text that
 fills a third of the table costs as much as one copy. Classes that share a
 band are candidates. Comparing everything within a band would take the square
 of its size; instead each band first compares its members with the smallest
-one only, which ties nearly all true groups together. Where groups that
-resemble the same documents then still lie apart, their members are compared
-across groups, in blocks of bounded size and by signature first, so that no
-link between groups is lost. All links are confirmed on whole sets.
+one only, which ties nearly all true groups together. Documents that resemble
+each other by half of what links them form clusters. Members of a band that lie
+in different clusters are compared by signature, and clusters with a close pair
+become one. Within a cluster, members of different groups are then compared.
+Both comparisons run in blocks of bounded size. So every pair that shares a
+band is judged, and all links are confirmed on whole sets.
 """
 
 from __future__ import annotations
@@ -72,12 +74,19 @@ def near_duplicates(documents: DataFrame, words: int = 5) -> DataFrame:
     leaders = named.join(leading, ["set_key", "doc_id"], "left_semi").dropDuplicates(["doc_id", "set_key"])
     members = leaders.select(F.col("doc_id").alias("member"), F.explode("bands").alias("band"))
     bands = members.groupBy("band").agg(F.min("member").alias("first"), F.max("member").alias("last")).where("first < last")
-    pairs = members.join(bands, "band").where("member > first").select(F.col("first").alias("a"), F.col("member").alias("b")).distinct()
-    pairs = cut_lineage(pairs)
+    shared = stored(members.join(bands, "band").where("member > first").select("band", "first", "member"), "bands")
+    pairs = cut_lineage(shared.select(F.col("first").alias("a"), F.col("member").alias("b")).distinct())
     sets = stored(_paired_sets(pairs, documents, leaders, words), "shingles")
     compared = cut_lineage(_compared(pairs, sets))
     groups = connected_components(compared.where("linked").select("a", "b"))
-    more = cut_lineage(_links_between_groups(compared, groups, sets))
+    clusters = connected_components(compared.select("a", "b"))
+    # A band's smallest member has been compared with all others.
+    others = shared.select(F.col("member").alias("doc_id"), F.col("band").alias("cluster"))
+    close = cut_lineage(_links_between_groups(others, clusters, sets.drop("shingles")))
+    if not close.isEmpty():
+        clusters = connected_components(clusters.toDF("a", "b").union(close))
+    clusters = clusters.union(clusters.select("component", "component").distinct()).toDF("doc_id", "cluster")
+    more = cut_lineage(_links_between_groups(clusters, groups, sets))
     if not more.isEmpty():
         groups = connected_components(groups.toDF("a", "b").union(more))
 
@@ -118,15 +127,13 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _links_between_groups(compared: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between members of different groups that resemble the same documents.
+def _links_between_groups(clusters: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that join the groups met in each cluster (`doc_id`, `cluster`).
 
-    Two documents of similarity 0.8 that share a band resemble its smallest
-    member alike, so they lie in one cluster of pairs of similarity 0.4. A
-    cluster's largest group is not compared with itself, only with the rest.
+    Links are confirmed on `shingles` if `sets` has them, else judged by
+    signature. A cluster's largest group is not compared with itself, only
+    with the rest.
     """
-    clusters = connected_components(compared.select("a", "b"))
-    clusters = clusters.union(clusters.select("component", "component").distinct()).toDF("doc_id", "cluster")
     placed = clusters.join(groups.toDF("doc_id", "component"), "doc_id", "left").select(
         "doc_id", "cluster", F.coalesce("component", "doc_id").alias("component")
     )
@@ -159,12 +166,13 @@ def _links_between_groups(compared: DataFrame, groups: DataFrame, sets: DataFram
 
 
 def _links_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Confirmed links that join groups, for each pair of blocks; groups already joined are not compared again."""
+    """Links that join groups, for each pair of blocks; groups already joined are not compared again."""
     for table in _whole_groups(batches, ["cluster", "x", "y"]):
         keys = np.stack([table.column(name).to_numpy() for name in ("cluster", "x", "y")])
         blocks, groups, ids = (table.column(name).to_numpy() for name in ("block", "component", "doc_id"))
         slots = np.frombuffer(b"".join(table.column("slots").to_pylist()), np.uint8).reshape(len(ids), -1)
-        sets = [row.values.to_numpy() for chunk in table.column("shingles").chunks for row in chunk]
+        whole = "shingles" in table.column_names
+        sets = [row.values.to_numpy() for chunk in table.column("shingles").chunks for row in chunk] if whole else []
         groups = groups.copy()
         links = []
         starts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(0)])
@@ -175,7 +183,7 @@ def _links_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
                 apart = right[groups[right] != groups[at]]
                 equal = (slots[apart] == slots[at]).sum(1)
                 for other in apart[np.argsort(-equal)][: (equal >= _CLOSE).sum()]:
-                    if groups[other] != groups[at] and _similar(sets[at], sets[other]):
+                    if groups[other] != groups[at] and (not whole or _similar(sets[at], sets[other])):
                         links.append((ids[at], ids[other]))
                         groups[rows[groups[rows] == groups[other]]] = groups[at]
         a, b = zip(*links) if links else ((), ())

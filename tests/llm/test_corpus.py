@@ -100,6 +100,14 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert sorted(map(tuple, got)) == [(i, len(sets[i]), g, g == i) for i, g in enumerate(group)]
 
 
+def test_near_copies_among_many_texts_that_share_a_third(spark):
+    rng, base = random.Random(8), [f"shared{i}" for i in range(100)]
+    texts = [" ".join(rng.sample(base, 54) + [f"own{i}x{k}" for k in range(46)]) for i in range(2_000)]
+    texts += [" ".join(base), " ".join(base[:-10] + [f"new{k}" for k in range(10)])]
+    got = near_dedup.near_duplicates(documents(spark, texts), words=1).where("component_id != doc_id").collect()
+    assert [(row.doc_id, row.component_id) for row in got] == [(2_001, 2_000)]
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200) if i != 120] + [(7, 7), (3, 2)], "a bigint, b bigint").repartition(7)
     got = {row.node: row.component for row in connected_components(links).collect()}
