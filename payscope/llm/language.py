@@ -3,8 +3,9 @@
 Each language has a model of its letters: the probability of a character after
 the three before it, interpolated with shorter contexts whose counts are the
 numbers of different characters they follow (Kneser-Ney). Counts are taken by
-Spark over all labelled texts. A model is stored as sorted arrays of n-gram
-hashes beside their probabilities and back-off weights. A text has the
+Spark over all labelled texts. Every n-gram is kept, under a key of its own,
+with its probabilities and back-off weights. Models too large for one worker
+are split into parts, and texts are scored in one pass for each. A text has the
 language whose model gives it the lowest cross-entropy per character; a limit
 per language, calibrated on labelled texts left out of the counts, marks texts
 that resemble none.
@@ -19,9 +20,11 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +36,7 @@ DISCOUNT = 0.75
 UNKNOWN = "und"
 CALIBRATION = 16  # one labelled text in so many sets the limits instead of the counts
 REJECTED = 0.001  # share of a language's own texts that its limit rejects
-HASH_BITS = 20  # n-grams of one length and language share this many hashes: at most 12 MB a language and length
+PART_BYTES = 1 << 28  # of the models that a worker holds at once
 
 _SPACE = 32
 _letters = np.zeros(0, np.uint32)
@@ -74,53 +77,93 @@ def grams(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return packed[starts], np.diff(np.append(starts, len(packed)))
 
 
-def _hashes(packed: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the last `length` characters of packed runs."""
-    kept = packed if length == ORDER else packed & np.uint64((1 << 16 * length) - 1)
-    return (mix(kept + np.uint64(length)) >> np.uint64(64 - HASH_BITS)).astype(np.uint32)
+def _part(context, parts: int):
+    """The part of the models that has a run, from the two characters before its last; for arrays and columns."""
+    return context % 65_521 % parts
+
+
+class Table:
+    """Values per language of n-grams of one length, found by a directory of their mixed keys; mixing keeps keys apart."""
+
+    def __init__(self, grams: np.ndarray, languages: np.ndarray, values: np.ndarray, width: int, missing: float):
+        keys, rows = np.unique(mix(grams.astype(np.uint64)), return_inverse=True)
+        # The last row stands for all n-grams that are missing.
+        self.keys = np.append(keys, np.uint64(2**64 - 1))
+        self.values = np.full((len(self.keys), width), missing, np.float32)
+        self.values[rows, languages] = values
+        bits = max(len(keys).bit_length(), 1)
+        self.shift = np.uint64(64 - bits)
+        self.starts = np.searchsorted(keys >> self.shift, np.arange(1 << bits, dtype=np.uint64)).astype(np.int32)
+
+    def look_up(self, grams: np.ndarray) -> np.ndarray:
+        wanted = mix(grams)
+        at = self.starts[wanted >> self.shift]
+        while (before := self.keys[at] < wanted).any():
+            at += before
+        return self.values[np.where(self.keys[at] == wanted, at, -1)]
 
 
 @dataclass
 class LanguageModels:
-    """A table for each n-gram length and each context length: sorted hashes, and a column of values per language."""
+    """Names of the languages and their n-grams: `kind`, `length`, `part` (null: in all), `gram`, `language`, `value`."""
 
     names: list[str]
-    tables: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]]
+    entries: DataFrame | None = None
+    parts: int = 1
     limits: dict[str, float] = field(default_factory=dict)
-    _rows: dict[tuple[str, int], np.ndarray] = field(default_factory=dict, repr=False)
 
-    def entropies(self, text: str | None) -> np.ndarray | None:
-        """Cross-entropy per character, in nats, by each language's model; None for a text without letters."""
-        packed, counts = grams(letters(text))
-        if not len(packed) or not self.names:
-            return None
-        probability = np.full((len(packed), len(self.names)), 1e-5)
-        for length in range(1, ORDER + 1):
-            if length > 1:
-                probability *= self._look_up("context", length - 1, packed >> np.uint64(16))
-            probability += self._look_up("run", length, packed)
-        return -(np.log(probability) * counts[:, None]).sum(0) / counts.sum()
-
-    def _look_up(self, kind: str, length: int, packed: np.ndarray) -> np.ndarray:
-        """One row of values per run; runs that no language has get 0, contexts 1."""
-        keys, values = self.tables[kind, length]
-        if (kind, length) not in self._rows:  # a directory of the sorted hashes, made by each worker for itself
-            rows = np.full(1 << HASH_BITS, len(keys) - 1, np.int32)
-            rows[keys[:-1]] = np.arange(len(keys) - 1)
-            self._rows[kind, length] = rows
-        return values[self._rows[kind, length][_hashes(packed, length)]]
-
-    def predict(self, text: str | None) -> tuple[str, float, float | None, bool]:
+    def part(self, number: int) -> ModelPart:
+        tables = {}
+        if self.names:
+            found = self.entries.where(F.col("part").isNull() | (F.col("part") == number)).drop("part").toPandas()
+            kinds, lengths = found["kind"].to_numpy(), found["length"].to_numpy()
+            for kind, length in [("run", n) for n in range(1, ORDER + 1)] + [("context", n) for n in range(1, ORDER)]:
+                rows = found[(kinds == kind) & (lengths == length)]
+                columns = (rows["gram"].to_numpy(np.int64).view(np.uint64), rows["language"].to_numpy(np.int64), rows["value"].to_numpy(np.float32))
+                tables[kind, length] = Table(*columns, len(self.names), 1 if kind == "context" else 0)
+        return ModelPart(number, self.parts, len(self.names), tables)
+
+    def decide(self, text: str | None, sums: np.ndarray) -> tuple[str, float, float | None, bool]:
         """Language, confidence (its share when entropies become odds), cross-entropy, and whether it is within the limit."""
-        entropies = self.entropies(text)
-        if entropies is None or not any(map(str.isalpha, text or "")):  # marks alone are no letters
+        if not sums[-1] or not self.names or not any(map(str.isalpha, text or "")):  # marks alone are no letters
             return UNKNOWN, 0.0, None, False
+        entropies = -sums[:-1] / sums[-1]
         best = int(np.argmin(entropies))
         odds = np.exp(-10 * (entropies - entropies[best]))
         name = self.names[best]
         return name, float(1 / odds.sum()), float(entropies[best]), bool(entropies[best] <= self.limits.get(name, np.inf))
 
 
+@dataclass
+class ModelPart:
+    """All that is needed to judge the runs of one part."""
+
+    number: int
+    parts: int
+    width: int
+    tables: dict[tuple[str, int], Table]
+
+    def sums(self, text: str | None) -> np.ndarray:
+        """Log-likelihood of the part's runs in a text by each language's model, and the number of these runs."""
+        packed, counts = grams(letters(text))
+        if self.parts > 1:
+            own = _part(packed >> np.uint64(16) & np.uint64(2**32 - 1), self.parts) == self.number
+            packed, counts = packed[own], counts[own]
+        if not len(packed) or not self.width:
+            return np.zeros(self.width + 1)
+        probability = np.full((len(packed), self.width), 1e-5)
+        for length in range(1, ORDER + 1):
+            if length > 1:
+                probability *= self.tables["context", length - 1].look_up(_last(packed >> np.uint64(16), length - 1))
+            probability += self.tables["run", length].look_up(_last(packed, length))
+        return np.append((np.log(probability) * counts[:, None]).sum(0), counts.sum())
+
+
+def _last(packed: np.ndarray, length: int) -> np.ndarray:
+    """The last `length` characters of packed runs."""
+    return packed if length == ORDER else packed & np.uint64((1 << 16 * length) - 1)
+
+
 def _count(labelled: DataFrame) -> DataFrame:
     """How often each language's texts hold each run of four characters."""
 
@@ -140,16 +183,16 @@ def _count(labelled: DataFrame) -> DataFrame:
 def fit_languages(documents: DataFrame) -> LanguageModels:
     """Models of every language in the non-null `lang` of `documents` (`doc_id`, `text`, `lang`).
 
-    All texts count. What reaches Spark's driver and the tasks is bounded by
-    the number of languages and of hashes, not by the texts.
+    All texts and n-grams count. Spark's driver and the tasks hold one part of
+    the models at a time, besides the pairs of characters, which are in all.
     """
     labelled = documents.where("lang is not null and text is not null")
     calibrating = F.pmod(F.xxhash64("doc_id", "text"), F.lit(CALIBRATION)) == 0
     runs = stored(_count(labelled.where(~calibrating)), "runs")
     names = sorted(row.lang for row in runs.select("lang").distinct().collect())
-    tables: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
     if not names:
-        return LanguageModels([], {})
+        return LanguageModels([])
+    tables = []
 
     shorter = runs
     for length in range(ORDER, 0, -1):
@@ -158,13 +201,17 @@ def fit_languages(documents: DataFrame) -> LanguageModels:
         by_context = shorter.groupBy("lang", context.alias("context")).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
         weights = shorter.withColumn("context", context).join(by_context, ["lang", "context"])
         probability = (F.col("n") - DISCOUNT) / F.col("total")
-        _collect(weights.select("lang", "run", probability.alias("value")), tables, names, "run", length)
+        tables.append(_entries(weights.select("lang", "run", probability.alias("value")), names, "run", length))
         if length > 1:
             back_off = by_context.select("lang", F.col("context").alias("run"), (DISCOUNT * F.col("kinds") / F.col("total")).alias("value"))
-            _collect(back_off, tables, names, "context", length - 1)
+            tables.append(_entries(back_off, names, "context", length - 1))
             rest = F.col("run").bitwiseAND((1 << 16 * (length - 1)) - 1)
             shorter = shorter.groupBy("lang", rest.alias("run")).agg(F.count("*").alias("n"))
-    models = LanguageModels(names, tables)
+    entries = stored(reduce(DataFrame.union, tables), "language-models")
+    parts = -(-entries.count() * (16 + 4 * len(names)) // PART_BYTES)
+    context = F.when(F.col("kind") == "run", F.shiftrightunsigned("gram", 16)).otherwise(F.col("gram")).bitwiseAND(2**32 - 1)
+    in_all = F.col("length") < F.when(F.col("kind") == "run", 3).otherwise(2)
+    models = LanguageModels(names, entries.withColumn("part", F.when(~in_all, _part(context, parts))), parts)
 
     tried = identify_languages(labelled.where(calibrating).select("lang", "text"), models)
     own = tried.where("lang = lang_pred").groupBy("lang").agg(F.percentile_approx("cross_entropy", 1 - REJECTED, 10_000).alias("limit"))
@@ -172,21 +219,11 @@ def fit_languages(documents: DataFrame) -> LanguageModels:
     return models
 
 
-def _collect(values: DataFrame, tables: dict, names: list[str], kind: str, length: int) -> None:
-    """Store one value per language and hash, the greatest where runs share a hash, sorted by hash."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            hashes = _hashes(batch.column("run").to_numpy().view(np.uint64), length)
-            yield {"lang": batch.column("lang"), "hash": hashes.astype(np.int32), "value": batch.column("value")}
-
-    hashed = map_batches(values, "lang string, hash int, value double", rows).groupBy("lang", "hash").agg(F.max("value").alias("value"))
-    found = hashed.toPandas()
-    keys, rows_of = np.unique(found["hash"].to_numpy(np.uint32), return_inverse=True)
-    # The last row, under a hash that none has, stands for all that are missing.
-    matrix = np.full((len(keys) + 1, len(names)), 1 if kind == "context" else 0, np.float32)
-    matrix[rows_of, np.searchsorted(names, found["lang"].to_numpy(str))] = found["value"].to_numpy(np.float32)
-    tables[kind, length] = (np.append(keys, np.uint32(2**32 - 1)), matrix)
+def _entries(values: DataFrame, names: list[str], kind: str, length: int) -> DataFrame:
+    language = (F.array_position(F.lit(names), F.col("lang")) - 1).cast("int")
+    return values.select(
+        F.lit(kind).alias("kind"), F.lit(length).alias("length"), F.col("run").alias("gram"), language.alias("language"), F.col("value").cast("float").alias("value")
+    )
 
 
 def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
@@ -197,13 +234,45 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
     keeps the nearest language but is not accepted. Columns of `documents`
     named like the added ones are replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(models)
+    context = documents.sparkSession.sparkContext
+    decider = LanguageModels(models.names, limits=models.limits)
+    added = "lang_pred string, score double, cross_entropy double, accepted boolean"
 
-    def compute(batch: pa.RecordBatch) -> dict:
-        found = [shared.value.predict(text) for text in batch.column("text").to_pylist()]
+    def decided(texts: list, sums: list) -> dict:
+        found = [decider.decide(text, np.asarray(row)) for text, row in zip(texts, sums)]
         return dict(zip(("lang_pred", "score", "cross_entropy", "accepted"), zip(*found) if found else [()] * 4))
 
-    return add_columns(documents, "lang_pred string, score double, cross_entropy double, accepted boolean", compute)
+    if models.parts == 1:
+        shared = context.broadcast(models.part(0))
+
+        def compute(batch: pa.RecordBatch) -> dict:
+            texts = batch.column("text").to_pylist()
+            return decided(texts, [shared.value.sums(text) for text in texts])
+
+        return add_columns(documents, added, compute)
+
+    rows = stored(documents.withColumn("document row", F.monotonically_increasing_id()), "texts")
+    passes = []
+    for number in range(models.parts):
+        part = context.broadcast(models.part(number))
+        passes.append(stored(_part_sums(rows, part), "language-sums"))
+        part.unpersist()
+    total = reduce(DataFrame.union, passes).groupBy("document row").agg(
+        F.array(*(F.sum(F.col("document sums")[i]) for i in range(len(models.names) + 1))).alias("document sums")
+    )
+    scored = add_columns(
+        rows.join(total, "document row"), added, lambda batch: decided(batch.column("text").to_pylist(), batch.column("document sums").to_pylist())
+    )
+    return scored.drop("document row", "document sums")
+
+
+def _part_sums(rows: DataFrame, part: Broadcast) -> DataFrame:
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            sums = [part.value.sums(text) for text in batch.column("text").to_pylist()]
+            yield {"document row": batch.column("document row"), "document sums": sums}
+
+    return map_batches(rows.select("document row", "text"), "`document row` bigint, `document sums` array<double>", compute)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

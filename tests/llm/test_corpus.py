@@ -209,6 +209,28 @@ def test_languages_need_letters(spark):
     assert [row.lang_pred for row in rows] == ["und"] * 4 + ["en"]
 
 
+def test_language_models_keep_every_run_apart_in_one_part_or_many(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    signs = ["".join(map(chr, rng.integers(0x4E00, 0x5E00, 20_000))) for _ in range(64)]
+    texts = [(i, t, "signs") for i, t in enumerate(signs)] + [(1_000 + i, " ".join(words(i, 200)), "words") for i in range(60)]
+    learnt = spark.createDataFrame(texts, "doc_id bigint, text string, lang string")
+    models = language.fit_languages(learnt)
+    grams = models.entries.where("kind = 'run' and length = 4 and language = 0")
+    assert models.parts == 1 and grams.count() == grams.select("gram").distinct().count() > 1 << 20
+    unseen = np.random.default_rng(4).integers(0x6E00, 0x7E00, (1_000, 4)).astype(np.uint64)
+    packed = (unseen << np.arange(0, 64, 16, dtype=np.uint64)).sum(1, dtype=np.uint64)
+    assert not models.part(0).tables["run", 4].look_up(packed).any()
+    asked = documents(spark, [None, "", signs[0][:300], *(" ".join(words(900 + i, 30)) for i in range(20))])
+    whole = sorted(language.identify_languages(asked, models).collect(), key=lambda row: row.doc_id)
+    assert [row.lang_pred for row in whole] == ["und"] * 2 + ["signs"] + ["words"] * 20
+    monkeypatch.setattr(language, "PART_BYTES", 40 << 20)
+    split = language.fit_languages(learnt)
+    assert split.parts > 1
+    parted = sorted(language.identify_languages(asked, split).collect(), key=lambda row: row.doc_id)
+    assert [row.lang_pred for row in parted] == [row.lang_pred for row in whole]
+    assert [row.cross_entropy for row in parted[2:]] == pytest.approx([row.cross_entropy for row in whole[2:]])
+
+
 def test_shards_are_gapless_and_near_equal_with_a_hot_text(spark):
     texts = ["hot text " * 20] * 400 + [" ".join(words(i, i % 50)) for i in range(600)]
     docs = documents(spark, texts).selectExpr("doc_id", "text", "octet_length(text) + 1 AS size").withColumn("place", sharding.text_place())
