@@ -176,13 +176,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     not count. Without labels every text scores 0.
     """
     marked = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    labelled = documents.select("doc_id", "text").where("text is not null").join(marked, "doc_id")
+    # Joined once, and alike at every size: labels are too many to broadcast.
+    labelled = stored(documents.select("doc_id", "text").where("text is not null").join(marked.hint("merge"), "doc_id").drop("doc_id"), "labelled")
     entries = stored(_figures(stored(_count(labelled), "runs")), "toxicity-model")
     parts = max(1, -(-entries.count() // PART_ENTRIES))
     context = F.when(F.col("kind") == "run", F.shiftrightunsigned("gram", 16)).otherwise(F.col("gram"))
     model = ToxicityModel(entries.withColumn("part", _part(context, parts)), parts)
 
-    judged = _with_evidence(labelled.select("text", "toxic"), model, own="toxic").where("`text characters` > 0")
+    judged = _with_evidence(labelled, model, own="toxic").where("`text characters` > 0")
     place = F.floor(F.col("text evidence") / F.col("text characters") / _STEP).alias("place")
     bins = judged.groupBy(place).agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).orderBy("place").toPandas()
     if len(bins):
