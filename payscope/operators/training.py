@@ -179,7 +179,7 @@ def _epoch(features: DataFrame, w: np.ndarray):
 
 def train_head(features: DataFrame, dim_in: int, dim_out: int, epochs: int = 20, lr: float = 0.05,
                init: str = "random", seed: int = 42, warmup_epochs: int = 0):
-    """Adam on full-batch gradients; returns the weights and one history row per epoch.
+    """Adam on full-batch gradients; returns the weights of the lowest training loss and one history row per epoch.
 
     The learning rate rises linearly over the first ``warmup_epochs`` steps.
     """
@@ -192,8 +192,10 @@ def train_head(features: DataFrame, dim_in: int, dim_out: int, epochs: int = 20,
     v = np.zeros_like(w)
     b1, b2, eps = 0.9, 0.999, 1e-8
     history = []
+    best = (math.inf, w)
     for epoch in range(1, epochs + 1):
         loss, grad, hloss, n, hn = _epoch(features, w)
+        best = min(best, (loss, w), key=lambda found: found[0])
         history.append({"epoch": epoch - 1, "train_pairs": n, "train_loss": loss, "holdout_pairs": hn, "holdout_loss": hloss})
         m = b1 * m + (1 - b1) * grad
         v = b2 * v + (1 - b2) * grad * grad
@@ -203,7 +205,7 @@ def train_head(features: DataFrame, dim_in: int, dim_out: int, epochs: int = 20,
         w = w - rate * mh / (np.sqrt(vh) + eps)
     loss, _grad, hloss, n, hn = _epoch(features, w)
     history.append({"epoch": epochs, "train_pairs": n, "train_loss": loss, "holdout_pairs": hn, "holdout_loss": hloss})
-    return w, history
+    return min(best, (loss, w), key=lambda found: found[0])[1], history
 
 
 HISTORY_SCHEMA = "epoch int, train_pairs bigint, train_loss double, holdout_pairs bigint, holdout_loss double"
@@ -219,15 +221,15 @@ def train_pair_head(pairs: DataFrame, encoder=HashingEncoder(), dim_out: int = 6
 
 
 def fine_tune(pairs: DataFrame, base: HashingEncoder = HashingEncoder(), name: str = TUNED_ENCODER,
-              epochs: int = 10, lr: float = 0.01, seed: int = 42, warmup_epochs: int = 2):
+              epochs: int = 10, lr: float = 0.01, seed: int = 42, warmup_epochs: int = 2, holdout_tenths: int = 1):
     """Tune a full linear map on top of the base encoder, starting from the identity.
 
     Returns the tuned encoder (usable wherever an encoder is) and a one-row summary.
     """
-    feats = pair_features(pairs, base, seed=seed)
+    feats = pair_features(pairs, base, holdout_tenths, seed)
     w, history = train_head(feats, base.dim, base.dim, epochs, lr, "identity", seed, warmup_epochs)
     tuned = ProjectedEncoder.from_matrix(w, name=name, base=base)
-    first, last = history[0], history[-1]
+    first, last = history[0], min(history, key=lambda epoch: epoch["train_loss"])
     summary = pairs.sparkSession.createDataFrame(
         [(name, base.name, first["train_pairs"], epochs, first["train_loss"], last["train_loss"],
           first["holdout_loss"], last["holdout_loss"])],
@@ -243,11 +245,6 @@ def save_weights(spark, w: np.ndarray, path: str) -> None:
         .write.parquet(path)
 
 
-def load_weights(spark, path: str) -> np.ndarray:
-    rows = spark.read.parquet(path).orderBy("row").collect()
-    return np.array([r["weights"] for r in rows], dtype=np.float64)
-
-
 # ------------------------------------------------ result statements in SQL
 
 LOAD_LABELED_PAIRS_SQL = """

@@ -6,11 +6,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payscope.operators import clean as cl
 from payscope.operators import explore as xp
 from payscope.operators.generate import BATCH_ROWS, transactions_frame
 from payscope.schemas import TRANSACTIONS_DDL
 from payscope.session import run_dir
 from payscope.sources import tables as tb
+from payscope.sources.store import write_version
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +98,7 @@ def generate_transactions(spark: SparkSession, data_dir: str, n: int = 1_000_000
     The stored transactions give only the column order and types. `table` is
     created if missing, and a rerun appends again; without it a new one is made.
     """
-    schema = transactions(spark, data_dir).schema
+    schema = spark.read.parquet(tb.table_path(data_dir, "transactions")).schema
     if table is None:
         table = tb.table_name_for(run_dir(spark, "transactions_generated"), "transactions_generated")
     if not spark.catalog.tableExists(table):
@@ -106,3 +108,14 @@ def generate_transactions(spark: SparkSession, data_dir: str, n: int = 1_000_000
         rows = min(BATCH_ROWS, start_id + n - first)
         tb.append_transactions(transactions_frame(spark, rows, first, seed, end_time, fraud_rate), table)
     return spark.table(table)
+
+
+def clean_transactions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish one row per payment with every value in its domain; what cannot be settled is written aside with its reason.
+
+    Given the same `root` again, both become its next version.
+    """
+    root = root or run_dir(spark, "transactions_clean")
+    payments, aside = cl.clean(cl.checked(transactions(spark, data_dir)))
+    write_version(aside, f"{root}/quarantine")
+    return spark.read.parquet(write_version(payments, f"{root}/transactions"))

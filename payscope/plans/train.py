@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from payscope.operators import training as tr
 from payscope.session import run_dir
+from payscope.sources.encoders import save_encoder
 from payscope.sources.tables import read_table
 
 
@@ -44,8 +45,6 @@ def train_pair_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fine_tune_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fine-tune the encoder; saves the tuned weights and returns the run summary."""
+    """Fine-tune the encoder, save it under its name and return the run summary."""
     tuned, summary = tr.fine_tune(tr.valid_pairs(pairs(spark, data_dir)))
-    path = run_dir(spark, "tuned_encoder")
-    tr.save_weights(spark, tuned.matrix, path)
-    return summary.withColumn("model_path", F.lit(path))
+    return summary.withColumn("model_path", F.lit(save_encoder(spark, tuned)))

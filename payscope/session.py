@@ -66,6 +66,11 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """Where things stay that later applications use too: the folder that `spark.checkpoint.dir` names, or this session's own."""
+    return (spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared_dir(spark)).rstrip("/")
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from payscope.operators.explore import range_of
-from payscope.operators.training import save_weights
+from payscope.functions.models import HashingEncoder, ProjectedEncoder
 from payscope.plans import embed
+from payscope.sources.encoders import load_encoder, save_encoder
 from payscope.sources.tables import scan_transactions, table_path
 
 
@@ -27,11 +28,31 @@ def test_resumed_run_embeds_nothing_twice(spark, sf0001, tmp_path):
 def test_encoders_load_by_name_and_unknown_names_are_refused(spark, sf0001, tmp_path):
     with pytest.raises(ValueError):
         embed.embed_query_texts(spark, sf0001, "txt-enc-tuned-v2")
-    path = str(tmp_path / "weights")
-    save_weights(spark, np.eye(384)[::-1], path)
+    turned = ProjectedEncoder.from_matrix(np.eye(384)[::-1], name="turned")
+    path = save_encoder(spark, turned, str(tmp_path))
     base = {r.query_id: r.embedding for r in embed.embed_query_texts(spark, sf0001).collect()}
-    tuned = {r.query_id: r.embedding for r in embed.embed_query_texts(spark, sf0001, "txt-enc-tuned-v2", path).collect()}
+    tuned = {r.query_id: r.embedding for r in embed.embed_query_texts(spark, sf0001, "turned", path).collect()}
     assert base.keys() == tuned.keys() and base != tuned
+    assert load_encoder(spark, "turned", root=str(tmp_path)) == turned  # the name alone is enough
+    for name, weights in (("another", None), ("txt-enc-base-v1", path)):  # no such encoder; another one's weights
+        with pytest.raises(ValueError):
+            load_encoder(spark, name, weights, str(tmp_path))
+
+
+def test_no_text_is_encoded_twice(spark, tmp_path):
+    root = str(tmp_path / "vectors")
+    texts = spark.createDataFrame([("food US",), ("food US",), ("travel DE",), (None,), ("",)], "text string")
+    first = embed.text_vectors(texts, HashingEncoder(), root)
+    assert sorted(r.text for r in first.collect()) == ["", "food US", "travel DE"]
+    folders = sorted(tmp_path.glob("vectors/*/part-*"))
+    again = embed.text_vectors(texts, HashingEncoder(), root)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
+    assert sorted(tmp_path.glob("vectors/*/part-*")) == folders  # nothing new was encoded
+    more = embed.text_vectors(texts.union(spark.createDataFrame([("crypto NG",)], "text string")), HashingEncoder(), root)
+    (added,) = set(tmp_path.glob("vectors/*/part-*")) - set(folders)
+    assert more.count() == 4 and [r.text for r in spark.read.parquet(str(added)).collect()] == ["crypto NG"]
+    embed.text_vectors(texts, ProjectedEncoder.from_matrix(np.eye(384)), root)
+    assert len(list(tmp_path.glob("vectors/*"))) == 2  # another encoder has its own vectors
 
 
 def test_transactions_scan_by_path(spark, sf0001):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from payscope.operators import examples, explore, index, log, queries as query_ops, training
+from payscope.operators import clean, examples, explore, index, log, queries as query_ops, training
 from payscope.plans import explain, profile, search, store, train, velocity
 from tests.conftest import assert_same_rows, duck, sf_dir
 
@@ -19,6 +19,8 @@ CASES = {
     "transactions_in_bucket": (profile.transactions_in_bucket, explore.TRANSACTIONS_IN_BUCKET_SQL),
     "user_velocity": (velocity.user_velocity, velocity.USER_VELOCITY_SQL),
     "incoming_against_history": (velocity.incoming_against_history, velocity.INCOMING_AGAINST_HISTORY_SQL),
+    "backtest_velocity_rule": (velocity.backtest_velocity_rule, velocity.BACKTEST_VELOCITY_RULE_SQL),
+    "clean_transactions": (profile.clean_transactions, clean.CLEAN_TRANSACTIONS_SQL),
     "search_with_built_index": (search.search_with_built_index, examples.SEARCH_WITH_BUILT_INDEX_SQL),
     "search_quality": (search.search_quality, examples.SEARCH_QUALITY_SQL),
     "row_text_full": (profile.row_text_full, explore.ROW_TEXT_FULL_SQL),
