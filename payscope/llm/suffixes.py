@@ -4,9 +4,10 @@ A passage of 50 words or more that stands in two places is found through the
 suffixes at content-selected positions: among any 26 neighbouring positions,
 the one whose next 25 words have the least hash. Equal passages select equal
 positions, so about one position in fourteen is enough. The selected suffixes
-are sorted, each is compared with its neighbours, and those that agree over 25
-words are extended to the left and right as far as 50-word runs around them
-stand elsewhere too. The first place of a passage stays; later ones can be cut.
+are sorted and compared with their neighbours. Those that agree over 25 words
+and go on alike to both sides lie inside a longer match, so only a match's two
+ends are passed on. Around it, 50-word runs that stand elsewhere too give the
+passage to the word. The first place of a passage stays; later ones can be cut.
 
 Documents with equal word sequences are reduced to one before anything is
 sorted, and sorting also splits suffixes that are equal, by document.
@@ -61,42 +62,60 @@ def _text_key(words: WordRuns) -> int:
     return int(words.hashes(words.count)[0].view(np.int64)) if words.count else 0
 
 
-def _with_equal_neighbour(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """From rows sorted by prefix, those whose prefix equals that of the row before or after.
+def _ends_of_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """From rows sorted by prefix, following and previous prefix, the first and last suffix of each match.
 
-    The first and last row of a partition also stay: their neighbours may be
-    in the next partition, and the extension decides about them exactly.
+    A suffix matches if the row before or after has its prefix. If such a row
+    also has the same prefixes on both sides, these match as well, and the
+    suffix lies inside the match. `goes_on` tells whether the match reaches the
+    next suffix passed on from the same text. The first and last row of a
+    partition also stay, as if they went on: their neighbours may be in the
+    next partition, and the 50-word runs decide exactly.
     """
-    held, held_stays = None, True
+    names = ("prefix", "following", "previous", "text_key", "position")
+    held = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = np.stack([batch.column(name).to_numpy() for name in ("prefix", "doc_id", "position")])
-        if held is not None:
-            rows = np.concatenate([held, rows], axis=1)
-        equal = rows[0, 1:] == rows[0, :-1]
-        stays = np.r_[held_stays, equal] | np.r_[equal, False]
-        yield {"doc_id": rows[1, :-1][stays[:-1]], "position": rows[2, :-1][stays[:-1]]}
-        held, held_stays = rows[:, -1:], bool(stays[-1])
+        rows = np.stack([batch.column(name).to_numpy() for name in names])
+        # `before` tells how many leading keys the held row shares with the row before it; -1 where that is unknown.
+        if held is None:
+            before = np.zeros(0, np.int64)
+        else:
+            rows, before = np.concatenate([held[0], rows], axis=1), held[1]
+        equal = np.cumprod(rows[:3, 1:] == rows[:3, :-1], axis=0).sum(0)
+        shared = np.concatenate([before if held else [-1], equal])
+        yield _passed_on(rows[:, :-1], shared[:-1], equal)
+        held = rows[:, -1:], shared[-1:]
     if held is not None:
-        yield {"doc_id": held[1], "position": held[2]}
+        yield _passed_on(held[0], held[1], np.array([-1]))
+
+
+def _passed_on(rows: np.ndarray, before: np.ndarray, after: np.ndarray) -> dict:
+    """Rows that end a match, from the number of keys that each shares with the row before and after."""
+    shared, unknown = np.maximum(before, after), np.minimum(before, after) < 0
+    inside = (shared == 3) & (rows[1] != 0) & (rows[2] != 0)
+    stays = unknown | (shared > 0) & ~inside
+    return {"text_key": rows[3][stays], "position": rows[4][stays], "goes_on": ((shared > 1) | unknown)[stays]}
 
 
 def _runs_around(documents: DataFrame, hints: DataFrame) -> DataFrame:
-    """Every 50-word run that covers the prefix of a hinted suffix, with its place."""
+    """Every 50-word run that covers the prefix of a matching suffix, with its place."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            for doc_id, text, hinted in zip(*(batch.column(name).to_pylist() for name in ("doc_id", "text", "hints"))):
+            for doc_id, text, key, hinted in zip(*(batch.column(name).to_pylist() for name in ("doc_id", "text", "text_key", "hints"))):
                 words = WordRuns(text)
+                if _text_key(words) != key:  # another text of this id
+                    continue
                 runs = words.hashes(PASSAGE_WORDS)
-                covered = np.zeros(words.count + PASSAGE_WORDS + 1, np.int64)
-                hinted = np.array([h for h in hinted if h < words.count], np.int64)
-                np.add.at(covered, np.maximum(hinted - _WINDOW + 1, 0), 1)
-                np.add.at(covered, hinted + 1, -1)
+                first = np.array([hint["position"] for hint in hinted], np.int64)
+                last = np.where([hint["goes_on"] for hint in hinted], np.append(first[1:], words.count), first)
+                covered = np.zeros(words.count + 2, np.int64)
+                np.add.at(covered, np.maximum(first - _WINDOW + 1, 0), 1)
+                np.add.at(covered, last + 1, -1)
                 starts = np.flatnonzero(np.cumsum(covered)[: len(runs)])
                 if len(starts):
-                    key = _text_key(words)
                     yield {
                         "run": runs[starts].view(np.int64),
                         "doc_id": np.full(len(starts), doc_id),
@@ -104,7 +123,7 @@ def _runs_around(documents: DataFrame, hints: DataFrame) -> DataFrame:
                         "position": starts.astype(np.int32),
                     }
 
-    grouped = hints.groupBy("doc_id").agg(F.collect_list("position").alias("hints"))
+    grouped = hints.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct("position", "goes_on"))).alias("hints"))
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(grouped, "doc_id")
     return map_batches(texts, "run bigint, doc_id bigint, text_key bigint, position int", rows)
 
@@ -128,12 +147,18 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         .select("doc_id", "text_key", F.lit(0).alias("start"), F.col("n_words").alias("end"), F.col("owner").alias("first_id"))
     )
 
-    alone = outline.join(owners.select("text_key", F.col("owner").alias("doc_id")), ["text_key", "doc_id"], "left_semi")
-    suffixes = alone.select("doc_id", F.explode(F.arrays_zip("prefixes", "positions")).alias("at")).select(
-        F.col("at.prefixes").alias("prefix"), "doc_id", F.col("at.positions").alias("position")
+    # One text of each word sequence; the prefixes before and after each one tell how far a match goes on.
+    alone = outline.join(owners.select("text_key", F.col("owner").alias("doc_id")), ["text_key", "doc_id"], "left_semi").dropDuplicates(["text_key"])
+    none, others = F.array(F.lit(0).cast("bigint")), F.size("prefixes") - 1
+    previous = F.concat(none, F.slice("prefixes", F.lit(1), others)).alias("previous")
+    following = F.concat(F.slice("prefixes", F.lit(2), others), none).alias("following")
+    suffixes = alone.where("size(prefixes) > 0").select("text_key", "prefixes", "positions", previous, following).select(
+        "text_key", F.inline(F.arrays_zip("prefixes", "positions", "previous", "following")).alias("prefix", "position", "previous", "following")
     )
-    suffixes = suffixes.repartitionByRange("prefix", "doc_id", "position").sortWithinPartitions("prefix", "doc_id", "position")
-    hints = map_batches(suffixes, "doc_id bigint, position int", _with_equal_neighbour)
+    order = ["prefix", "following", "previous", "text_key", "position"]
+    suffixes = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+    hints = map_batches(suffixes, "text_key bigint, position int, goes_on boolean", _ends_of_matches)
+    hints = hints.join(owners.withColumnRenamed("owner", "doc_id"), "text_key")
 
     runs = stored(_runs_around(documents, hints), "runs")
     first = F.min(F.struct("doc_id", "text_key", "position"))
