@@ -7,10 +7,12 @@ Shared q-grams are counted in overlapping bands of diagonals; only regions
 that reach the bound are aligned with the item, within the band.
 
 Texts are compared in lower case with every run of white space as one space.
+Items of fewer characters than a q-gram are found exactly, as whole words.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +26,7 @@ GRAM = 12
 EDIT_SHARE = 0.05  # edits allowed per character of an item
 BLOCK_CHARS = 4_000_000  # benchmark characters searched for in one pass over the documents
 
+_WORD = re.compile(r"\w+")
 _BITS = 22
 _PLACES = 1_000_000  # shared q-grams looked at together: texts and items that repeat themselves share many
 
@@ -53,8 +56,10 @@ def _grams(codes: np.ndarray) -> np.ndarray:
 class BenchmarkIndex:
     """The q-grams of a block of benchmark items, sorted, with a bit table in front."""
 
-    def __init__(self, items: list[tuple[int, str]]):
-        self.ids = np.array([item_id for item_id, _ in items], np.int64)
+    def __init__(self, items: list[tuple[int | None, str]]):
+        self._short = ShortItems([item for item in items if len(item[1]) < GRAM])
+        items = [item for item in items if len(item[1]) >= GRAM]
+        self.ids = [item_id for item_id, _ in items]
         self.texts = [text for _, text in items]
         grams = [_grams(_codes(text)) for text in self.texts]
         counts = np.array([len(g) for g in grams], np.int64)
@@ -68,9 +73,12 @@ class BenchmarkIndex:
         self._present = np.zeros(1 << _BITS, bool)
         self._present[hashes >> np.uint32(32 - _BITS)] = True
 
-    def matches(self, text: str | None) -> list[tuple[int, int, int, int]]:
+    def matches(self, text: str | None) -> list[tuple[int | None, int, int, int]]:
         """Items found in a text: (item_id, start, end, edits), offsets in the normalised text, the best place of each item."""
         text = normalised(text)
+        return [*self._short.matches(text), *self._long_matches(text)]
+
+    def _long_matches(self, text: str) -> list[tuple[int | None, int, int, int]]:
         grams = _grams(_codes(text))
         at = np.flatnonzero(self._present[grams >> np.uint32(32 - _BITS)])
         low = np.searchsorted(self._hashes, grams[at], "left")
@@ -92,7 +100,7 @@ class BenchmarkIndex:
             place = align(pattern, region, budget)
             if place and (item not in found or place[2] < found[item][2]):
                 found[item] = (start + place[0], start + place[1], place[2])
-        return [(int(self.ids[item]), *place) for item, place in sorted(found.items())]
+        return [(self.ids[item], *place) for item, place in sorted(found.items())]
 
     def _bands(self, at: np.ndarray, low: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bands of diagonals, as (item, band) in one number, with the q-grams that document and item share there."""
@@ -102,6 +110,30 @@ class BenchmarkIndex:
         return np.unique(np.concatenate([items << 40 | band + 2**39, items << 40 | band - 1 + 2**39]), return_counts=True)
 
 
+class ShortItems:
+    """Items shorter than a q-gram, by their words."""
+
+    def __init__(self, items: list[tuple[int | None, str]]):
+        self._items: dict[tuple[str, ...], list[int | None]] = {}
+        for item_id, text in items:
+            self._items.setdefault(tuple(_WORD.findall(text)), []).append(item_id)
+        self._items.pop((), None)
+        self._lengths = sorted({len(words) for words in self._items})
+
+    def matches(self, text: str) -> list[tuple[int | None, int, int, int]]:
+        """The first place of each item whose words follow each other in the text."""
+        if not self._items:
+            return []
+        words = [match.span() for match in _WORD.finditer(text)]
+        names = [text[start:end] for start, end in words]
+        found: dict[tuple[str, ...], tuple[int, int, int]] = {}
+        for length in self._lengths:
+            for at, run in enumerate(zip(*(names[i:] for i in range(length)))):
+                if run in self._items and run not in found:
+                    found[run] = (words[at][0], words[at + length - 1][1], 0)
+        return [(item_id, *place) for run, place in found.items() for item_id in self._items[run]]
+
+
 def align(pattern: str, region: str, budget: int) -> tuple[int, int, int] | None:
     """Where `pattern` fits best in `region` with at most `budget` edits: (start, end, edits).
 
@@ -141,13 +173,14 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every (document, item) where the document holds the item within its edit budget.
 
     Returns `doc_id`, `item_id`, `start`, `end` (offsets in the normalised
-    text) and `edits`. Items of fewer than 12 characters are too short to tell
-    a leak from chance and match nothing, as do null texts. Repeated items or
-    documents give repeated rows. A benchmark of more than 4 million
+    text) and `edits`. Items of fewer than 12 characters match where their
+    words (letters and digits) follow each other; those without any match
+    nothing, as do null texts. Items without an id are found too. Repeated
+    items or documents give repeated rows. A benchmark of more than 4 million
     characters is searched for in several passes, so that what is broadcast
     stays bounded however large it grows.
     """
-    items = benchmark.where(F.length("text") >= GRAM).select("item_id", "text")
+    items = benchmark.where("text is not null").select("item_id", "text")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = size // BLOCK_CHARS + 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
@@ -159,8 +192,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _search(documents: DataFrame, items: DataFrame) -> DataFrame:
-    texts = [(row.item_id, normalised(row.text)) for row in items.where("item_id is not null").collect()]
-    index = documents.sparkSession.sparkContext.broadcast([(i, text) for i, text in texts if len(text) >= GRAM])
+    index = documents.sparkSession.sparkContext.broadcast([(row.item_id, normalised(row.text)) for row in items.collect()])
     built: list[BenchmarkIndex] = []
     names = ("doc_id", "item_id", "start", "end", "edits")
 
@@ -180,7 +212,11 @@ def _search(documents: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns; rows without an id stay."""
+    """The documents that hold no benchmark item, with all their columns; rows without an id stay.
+
+    A benchmark with items like "yes" condemns every text that has the word:
+    leave such items out of `benchmark`.
+    """
     leaks = benchmark_matches(documents, benchmark).select("doc_id").distinct()
     return documents.join(leaks, "doc_id", "left_anti").select(*documents.columns)
 

@@ -27,6 +27,7 @@ SLICES = 4
 QUERY_BLOCK = 16_384  # queries held by every task at a time
 
 _EXACT = 2.0**53
+_MOST = 2**63 - 1  # scores beyond a long are given as its limits
 _SCHEMA = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -136,7 +137,7 @@ def _candidates(queries: np.ndarray, values: np.ndarray, asked: np.ndarray, ids:
         if cutoff is not None:
             rows, scores = rows[scores >= cutoff], scores[scores >= cutoff]
         if len(rows):
-            yield query, ids[rows], scores.astype(np.int64)
+            yield query, ids[rows], np.clip(scores, -_MOST, _MOST).astype(np.int64)
 
 
 def _first(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
@@ -154,8 +155,7 @@ def _products(queries: np.ndarray, values: np.ndarray) -> np.ndarray:
     bound = np.abs(queries).max(initial=0) * np.abs(values).max(initial=0) * max(queries.shape[1], 1)
     if bound < _EXACT / SLICES:
         return queries @ values.T
-    exact = np.array([[int(x) for x in row] for row in queries], object) @ np.array([[int(x) for x in row] for row in values], object).T
-    return np.clip(exact, -(2**60), 2**60).astype(np.int64)
+    return np.array([[int(x) for x in row] for row in queries], object) @ np.array([[int(x) for x in row] for row in values], object).T
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

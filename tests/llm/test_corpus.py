@@ -135,6 +135,28 @@ def test_repeated_passages_equal_brute_force(spark):
     assert all(out[i].split() == want[i].split() for i in want)
 
 
+def test_passages_in_many_mixed_places_equal_brute_force(spark):
+    rng, pool = random.Random(6), [words(200 + i, 150) for i in range(5)]
+    texts = []
+    for i in range(60):
+        parts = []
+        for _ in range(rng.randint(1, 4)):
+            source, start = rng.choice(pool), rng.randrange(100)
+            parts += source[start : start + rng.choice([20, 40, 49, 50, 51, 80, 150])] + words(1_000 + rng.randrange(10**6), rng.choice([0, 1, 30]))
+        texts.append(" ".join(parts))
+    seen, want = set(), []
+    for text in texts:
+        run = text.split()
+        marks = [False] * len(run)
+        for at in range(len(run) - 49):
+            if (key := tuple(run[at : at + 50])) in seen:
+                marks[at : at + 50] = [True] * 50
+            seen.add(key)
+        want.append([w for w, m in zip(run, marks) if not m])
+    out = suffixes.drop_repeated_passages(documents(spark, texts)).sort("doc_id").collect()
+    assert [row.text.split() for row in out] == want
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     item = " ".join(words(11, 40))
     typo = item[:50] + "#" + item[51:120] + item[121:]
@@ -145,6 +167,24 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert [r.doc_id for r in decontamination.drop_contaminated(documents(spark, texts), benchmark).sort("doc_id").collect()] == [2, 3]
 
 
+def test_short_items_and_items_without_an_id_are_found(spark):
+    rows = [(1, "Yes, 42"), (None, "an item that has no id"), (3, "?!"), (4, "no"), (5, None), (6, "")]
+    texts = ["He said yes 42 times", "yes 421", "An  item that\nhas no id.", "NO", "nobody", "?!"]
+    got = decontamination.benchmark_matches(documents(spark, texts), spark.createDataFrame(rows, "item_id bigint, text string")).collect()
+    want = [(0, 1), (2, None), (2, 4), (3, 4)]
+    assert sorted(((r.doc_id, r.item_id) for r in got), key=str) == sorted(want, key=str)
+
+
+def test_large_scores_are_exact(spark):
+    rows = [(0, [2.0**22, 3.0, 1.0]), (1, [2.0 * 7**8, 1.0, 0.0]), (2, [2.0 * 7**8, 1.5, 0.5]), (3, [1.5 * 7**8, -1.0, 0.0]), (4, [1e15, 1e15, 0.0])]
+    vectors = topk.integer_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    whole = {i: [int(256 * x) for x in v] for i, v in rows}
+    got = topk.top_inner_products(vectors.where("vec_id = 0"), vectors).collect()
+    scores = {i: min(sum(a * b for a, b in zip(whole[0], whole[i])), 2**63 - 1) for i in range(1, 5)}
+    assert 2**60 < scores[3] < scores[1] < scores[2] < scores[4]
+    assert [(r.vec_id, r.score) for r in sorted(got, key=lambda r: r.rank)] == sorted(scores.items(), key=lambda s: -s[1])
+
+
 def test_top_k_equals_brute_force_with_ties(spark):
     rng = np.random.default_rng(4)
     rows = [(i, [float(x) for x in rng.integers(-2, 3, 6) / 4]) for i in range(120)] + [(900, None), (901, [None] * 6), (902, [float("nan")] * 6), (903, [1.0])]
@@ -189,6 +229,9 @@ def test_article_text_leaves_the_rest_of_the_page():
         ("<article><header class='entry-header'><h1><a href=x>Linked title of it</a></h1></header><p>Then forty more words</article>", "Linked title of it\n\nThen forty more words"),
         ("<div id=cookieBanner><p>We use them</div><div class=alert>New terms</div><article><p>Kept<div class=adbox>Buy</div></article>", "Kept"),
         ("<article><p hidden>Not shown<p style='display: none'>Nor this<p>Shown</article>", "Shown"),
+        ("<body class='tag-social comments-enabled header-fixed'><div class='post category-search'><h1>Head</h1><p>Kept whole</div>", "Head\n\nKept whole"),
+        ("<form id=page><nav><a href=x>Home</a></nav><h1>Head</h1><p>An older page with one form around it<footer>Us</footer></form>", "Head\n\nAn older page with one form around it"),
+        ("<div class=search-page><div class=menu><a>A</a> <a>B</a></div><main><p>Kept</main><div class=comments><p>" + "I liked it " * 90 + "</div></div>", "Kept"),
         ("<article><p>One &lt;b&gt; two</article><ol class=commentlist><li>First!</ol>", "One <b> two"),
     ],
 )
@@ -196,6 +239,15 @@ def test_article_text_by_names_of_parts(page, text):
     assert article.main_text(page, article.block_classifier()) == text
 
 
+def test_words_and_links_of_blocks_decide_about_likely_asides():
+    tree, rest = article.block_classifier(), "<article><p>" + "word " * 200 + "</article>"
+
+    def kept(block: str) -> bool:
+        return "tested" in article.main_text(f"<div class=promo><p>{block}</div>{rest}", tree)
+
+    assert kept("tested " * 60) and not kept("tested " * 6) and not kept("<a href=x>" + "tested " * 60 + "</a>")
+
+
 def test_texts_that_repeat_themselves_match_items_that_do():
     index = decontamination.BenchmarkIndex([(1, "a" * 400), (2, "again " * 60 + "end"), (3, "b" * 400)])
     found = index.matches("a" * 9_000 + " " + "again " * 2_000 + "end")
