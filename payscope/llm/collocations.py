@@ -246,6 +246,8 @@ def collocations(documents: DataFrame, least: int = LEAST_COUNT, reported: int =
     frequent phrase, then to the first in byte order. Texts without a language
     count as `und`, null texts as empty; repeated rows count again.
     """
+    # Tasks pass on their own best phrases only; Spark does so up to a limit.
+    documents.sparkSession.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(max(reported, 1000)))
     texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
     words = stored(count_words(texts), "words")
     frequent = words.where(F.col("n") >= least)
