@@ -9,11 +9,11 @@ Plan, for queries Q and index rows N:
   Each task emits at most ``k`` rows per query, so the only shuffle moves
   ``partitions x k`` rows per query into a per-query top-k window. The index
   is never broadcast, collected or held whole.
-* **Sharded path** (query side over the bound): queries are cut into blocks
-  of bounded size and index partitions become shards; each query block is
-  replicated to every shard and each shard to every block, and every
-  (shard, block) group runs the same kernel in a pandas cogroup. Groups are
-  bounded by the block size and the index partition size, whatever the data.
+* **Sharded path** (query side over the bound): queries and index rows go to
+  the cell of their nearest pivot, and cells are cut into blocks of bounded
+  size. Distance bounds tell which index cells cannot hold a neighbour of a
+  query cell; blocks of all other pairs meet in a pandas cogroup with the same
+  kernel.
 
 Distances are exact: the matrix form ``|q|^2 + |x|^2 - 2 q.x`` only selects
 candidates (within a tolerance of the k-th value), which are then rescored as
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payscope.schemas import INDEX_WIDTH
-from payscope.session import ship_package
+from payscope.session import cut_lineage, ship_package
 
 # Largest query matrix (float32 bytes) shipped to every executor by broadcast.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -175,37 +175,82 @@ def _broadcast_candidates(queries: pa.Table, index: DataFrame, k: int, width: in
     return index.mapInArrow(scan, _CAND_SCHEMA)
 
 
+def _cells(rows: DataFrame, pivots: np.ndarray, width: int) -> DataFrame:
+    """Rows (`id`, `vector`) with the `cell` of their nearest pivot and the distance to it (`reach`)."""
+    shared = rows.sparkSession.sparkContext.broadcast(pivots)
+    norms = np.einsum("ij,ij->i", pivots, pivots)
+
+    def place(batches):
+        for batch in batches:
+            x = _matrix(batch.column(1), width)
+            cell = np.argmin(norms[None, :] - 2.0 * (x @ shared.value.T), axis=1).astype(np.int32)
+            reach = np.sqrt(_exact_distances(x, shared.value[cell]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(cell), pa.array(reach)], ["id", "vector", "cell", "reach"])
+
+    return rows.mapInArrow(place, "id bigint, vector array<float>, cell int, reach double")
+
+
+def near_cells(pivots: np.ndarray, asked: dict[int, float], stored: dict[int, tuple[float, int]], k: int) -> list[tuple[int, int]]:
+    """Pairs (query cell, index cell) that can hold one of the k nearest rows of a query.
+
+    `asked` has the reach of each query cell, `stored` the reach and the rows
+    of each index cell. By the triangle inequality, every query of a cell has k
+    rows within the farthest point of the nearest index cells that hold k rows
+    together; cells that begin beyond it are left out.
+    """
+    cells = np.array(sorted(stored), np.int64)
+    reach = np.array([stored[c][0] for c in cells.tolist()])
+    rows = np.array([stored[c][1] for c in cells.tolist()])
+    pairs = []
+    for cell, own in asked.items():
+        apart = np.sqrt(((pivots[cells] - pivots[cell]) ** 2).sum(1))
+        farthest = apart + reach + own
+        order = np.argsort(farthest)
+        enough = min(int(np.searchsorted(np.cumsum(rows[order]), k)), len(order) - 1)
+        limit = farthest[order[enough]] * (1 + 1e-6) + 1e-9 if rows.sum() >= k else np.inf
+        pairs += [(cell, int(c)) for c in cells[apart - reach - own <= limit]]
+    return pairs
+
+
 def _sharded_candidates(queries: DataFrame, index: DataFrame, k: int, width: int, exclude_self: bool,
-                        n_queries: int, block_rows: int) -> DataFrame:
-    shards = max(1, index.rdd.getNumPartitions())
-    blocks = max(1, -(-n_queries // block_rows))
-    q = queries.select(
-        F.col("query_id"),
-        F.col("qvec"),
-        F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-    )
-    x = index.select(
-        F.col("transaction_id"),
-        F.col("embedding"),
-        F.spark_partition_id().alias("shard"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
-    )
+                        n_queries: int, block_rows: int, max_pivots: int = 256) -> DataFrame:
+    """Candidates from pairs of bounded blocks of queries and index rows, without blocks too far apart to matter."""
+    spark = index.sparkSession
+    n_index = index.count()
+    sample = index.orderBy(F.xxhash64("transaction_id"), "transaction_id").limit(int(min(max_pivots, max(1, n_index // 64)))).toArrow()
+    if not sample.num_rows or not n_queries:
+        return spark.createDataFrame([], _CAND_SCHEMA)
+    pivots = np.unique(_matrix(sample.column(1).combine_chunks(), width), axis=0)
+    q = cut_lineage(_cells(queries.toDF("id", "vector"), pivots, width))
+    x = cut_lineage(_cells(index.toDF("id", "vector"), pivots, width))
+    # One row per cell reaches Spark's driver.
+    sizes = [df.groupBy("cell").agg(F.max("reach").alias("reach"), F.count("*").alias("rows")).collect() for df in (q, x)]
+    own = x.groupBy("id").count().agg(F.max("count")).first()[0] if exclude_self else 0
+    pairs = near_cells(pivots, {r.cell: r.reach for r in sizes[0]}, {r.cell: (r.reach, r.rows) for r in sizes[1]}, k + own)
+    cuts = [{r.cell: -(-r.rows // block_rows) for r in side} for side in sizes]
+    met = spark.createDataFrame([(a, b, cuts[0][a], cuts[1][b]) for a, b in pairs], "q_cell int, x_cell int, q_blocks int, x_blocks int")
+
+    def blocks(rows: DataFrame, side: str, other: str) -> DataFrame:
+        """Each row once for every block of the other side that its own block meets."""
+        return (
+            rows.withColumnRenamed("cell", f"{side}_cell")
+            .join(F.broadcast(met), f"{side}_cell")
+            .withColumn(f"{side}_block", F.pmod(F.xxhash64("id", "vector"), F.col(f"{side}_blocks")).cast("int"))
+            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+            .select("q_cell", "x_cell", "q_block", "x_block", "id", "vector")
+        )
 
     def group(qpdf: pd.DataFrame, xpdf: pd.DataFrame) -> pd.DataFrame:
         if len(qpdf) == 0 or len(xpdf) == 0:
             return pd.DataFrame({"query_id": [], "transaction_id": [], "distance": []}).astype(
                 {"query_id": "int64", "transaction_id": "int64", "distance": "float64"}
             )
-        top = TopK(qpdf["query_id"].to_numpy(), _matrix(qpdf["qvec"], width), k, exclude_self)
-        top.offer(xpdf["transaction_id"].to_numpy(), _matrix(xpdf["embedding"], width))
+        top = TopK(qpdf["id"].to_numpy(), _matrix(qpdf["vector"], width), k, exclude_self)
+        top.offer(xpdf["id"].to_numpy(), _matrix(xpdf["vector"], width))
         return top.result()
 
-    return (
-        q.groupBy("shard", "block")
-        .cogroup(x.groupBy("shard", "block"))
-        .applyInPandas(group, _CAND_SCHEMA)
-    )
+    keys = ["q_cell", "x_cell", "q_block", "x_block"]
+    return blocks(q, "q", "x").groupBy(*keys).cogroup(blocks(x, "x", "q").groupBy(*keys)).applyInPandas(group, _CAND_SCHEMA)
 
 
 def knn_join(

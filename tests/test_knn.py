@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from payscope.operators.knn import knn_join
+from payscope.operators.knn import knn_join, near_cells
 
 
 def brute(qids, q, ids, x, k, exclude_self=False):
@@ -118,3 +118,17 @@ def test_thousands_of_equal_vectors_tie_to_smaller_ids(spark):
     qdf, xdf = frames(spark, np.ones((3, 4), np.float32), x, np.arange(3), np.arange(5000))
     got = rows(knn_join(qdf, xdf, k=3, width=4))
     assert [g[:3] for g in got] == [(q, r + 1, r) for q in range(3) for r in range(3)]
+
+
+def test_cells_too_far_away_are_skipped_and_results_stay_exact(spark):
+    rng = np.random.default_rng(12)
+    centres = rng.standard_normal((10, 6)) * 50
+    x = (centres[np.arange(1_500) % 10] + rng.standard_normal((1_500, 6))).astype(np.float32)
+    pivots = x[:10].astype(np.float64)
+    apart = np.sqrt(((x[:, None] - pivots) ** 2).sum(2))
+    reach = {c: float(apart[apart.argmin(1) == c].min(1).max()) for c in range(10)}
+    pairs = near_cells(pivots, reach, {c: (r, 150) for c, r in reach.items()}, 5)
+    assert {(c, c) for c in range(10)} <= set(pairs) and len(pairs) < 30  # of 100
+    qdf, xdf = frames(spark, x[:200], x, np.arange(200), np.arange(1_500))
+    sharded = rows(knn_join(qdf, xdf, k=5, width=6, exclude_self=True, strategy="sharded", max_broadcast_bytes=32 * 60))
+    assert sharded == rows(knn_join(qdf, xdf, k=5, width=6, exclude_self=True, strategy="broadcast"))
