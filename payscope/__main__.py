@@ -12,12 +12,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from payscope.plans import answers, embed, explain, profile, search, store, streams, train, velocity
+from payscope.plans import answers, deliveries, embed, explain, profile, search, store, streams, train, velocity
 
-_MODULES = (profile, store, search, explain, embed, train, streams, velocity, answers)
+_MODULES = (profile, store, search, explain, embed, train, streams, velocity, answers, deliveries)
 # Readers and building blocks of the plan modules that are not jobs themselves.
 _HELPERS = {"transactions", "batches", "pairs", "justification_log", "search_index", "search_queries", "ivf_lists",
-            "searched", "nearest", "prompts_for", "hit_texts"}
+            "searched", "nearest", "prompts_for", "hit_texts", "all_payments", "logged_answers", "loaded_transactions",
+            "loaded_batches"}
 
 
 def jobs() -> dict:
