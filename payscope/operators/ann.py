@@ -15,8 +15,11 @@
   list's rows are cut into sub-lists of bounded size, and the queries that
   probe it into blocks. Every sub-list meets every block; no group grows with
   the largest cluster or the most wanted list.
-* **Exact distances.** Within each (list, sub-list) group the exact kernel
-  of :mod:`payscope.operators.knn` ranks candidates, so every returned
+* **Codes.** A query goes to every list that it probes, so what travels there is
+  not its vector but a code of an eighth of the size, and rows are compared by
+  their codes too. Only the best ``finalists`` of each query then meet its
+  vector.
+* **Exact distances.** Finalists are ranked by their vectors, so every returned
   distance is the true distance; only recall is approximate.
 * **No short answers.** A query whose probed lists hold fewer rows than it
   needs is searched exactly over all lists instead, so every query gets
@@ -30,13 +33,15 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payscope.operators.knn import TopK, _CAND_SCHEMA, _matrix, rank_candidates
+from payscope.functions.codes import unpack, vector_code
+from payscope.operators.knn import TopK, _CAND_SCHEMA, _exact_distances, _matrix, rank_candidates
 from payscope.schemas import INDEX_WIDTH
 from payscope.session import cut_lineage, ship_package
 
@@ -78,8 +83,9 @@ def build_ivf(index: DataFrame, root: str, n_lists: int | None = None, width: in
     """Build the IVF lists of an index and store them under ``root``; returns the list count.
 
     ``root/centroids`` holds one row per list; ``root/lists`` holds every index
-    row with its ``list`` and ``sub`` (sub-list) ids, partitioned by list, so a
-    search reads only the lists it probes.
+    row with its ``list`` and ``sub`` (sub-list) ids, a number of its own (``row``)
+    and its vector's ``code``, partitioned by list, so a search reads only the
+    lists it probes.
     """
     ship_package(index.sparkSession)
     spark = index.sparkSession
@@ -91,14 +97,14 @@ def build_ivf(index: DataFrame, root: str, n_lists: int | None = None, width: in
     lists = min(n_lists or max(1, int(round(math.sqrt(total)))), total, MAX_CENTROID_BYTES // (4 * width))
     centroids = train_lists(x, lists, seed)
     nearest_one = _nearest_lists(centroids, 1, width)
-    assigned = x.withColumn("list", nearest_one(F.col("embedding"))[0])
+    assigned = x.select("*", nearest_one(F.col("embedding"))[0].alias("list"), F.monotonically_increasing_id().alias("row"))
     sizes = assigned.groupBy("list").agg(F.count(F.lit(1)).alias("n"))
     # One row per list (bounded by the list count): how many sub-lists it is cut into.
     subs = sizes.select("list", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(max_group_rows))).cast("int").alias("subs"))
     (
         assigned.join(F.broadcast(subs), "list")
         .withColumn("sub", F.pmod(F.xxhash64("transaction_id", F.spark_partition_id()), F.col("subs")).cast("int"))
-        .select("list", "sub", "transaction_id", "embedding")
+        .select("list", "sub", "row", "transaction_id", vector_code("embedding", width).alias("code"), "embedding")
         .write.partitionBy("list")
         .parquet(f"{root}/lists")
     )
@@ -109,12 +115,13 @@ def build_ivf(index: DataFrame, root: str, n_lists: int | None = None, width: in
 
 
 def ivf_search(queries: DataFrame, root: str, k: int = 5, n_probe: int | None = None, width: int = INDEX_WIDTH,
-               exclude_self: bool = False, max_group_queries: int = 20_000) -> DataFrame:
+               exclude_self: bool = False, max_group_queries: int = 20_000, finalists: int | None = None) -> DataFrame:
     """Approximate top-k per query from stored IVF lists: ``(query_id, rank, transaction_id, distance)``.
 
     Each query goes to its ``n_probe`` nearest lists (and all their
-    sub-lists); only the probed list partitions are read. Distances are exact
-    for the rows returned.
+    sub-lists); only the probed list partitions are read. The ``finalists``
+    rows (default ``4 * k``) with the nearest codes are ranked by their exact
+    distances.
     """
     spark = queries.sparkSession
     ship_package(spark)
@@ -124,7 +131,8 @@ def ivf_search(queries: DataFrame, root: str, k: int = 5, n_probe: int | None =
     probes = n_probe or min(lists, max(8, 2 * int(math.ceil(math.sqrt(lists)))))
     near = _nearest_lists(centroids, probes, width)
     asked = cut_lineage(queries.select(F.col("query_id").cast("bigint"), F.col("qvec").cast("array<float>")))
-    probing = asked.withColumn("list", F.explode(near(F.col("qvec"))))
+    coded = cut_lineage(asked.select("query_id", vector_code("qvec", width).alias("qcode"), near(F.col("qvec")).alias("lists")))
+    probing = coded.select("query_id", "qcode", F.explode("lists").alias("list"))
     # One row per probed list reaches Spark's driver: into how many blocks its queries are cut.
     wanted = {r["list"]: r["count"] for r in probing.groupBy("list").count().collect()}
     cuts = spark.createDataFrame(
@@ -136,29 +144,42 @@ def ivf_search(queries: DataFrame, root: str, k: int = 5, n_probe: int | None =
         .withColumn("block", F.pmod(F.xxhash64("query_id"), F.col("blocks")).cast("int"))
         .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)))
     )
+    rows = spark.read.parquet(f"{root}/lists").where(F.col("list").isin(list(wanted)))
     xs = (
-        spark.read.parquet(f"{root}/lists")
-        .where(F.col("list").isin(list(wanted)))
+        rows.select("list", "sub", "row", "transaction_id", "code")
         .join(F.broadcast(cuts.drop("subs")), "list")
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
 
     def group(qpdf: pd.DataFrame, xpdf: pd.DataFrame) -> pd.DataFrame:
         if len(qpdf) == 0 or len(xpdf) == 0:
-            return pd.DataFrame({"query_id": [], "transaction_id": [], "distance": []}).astype(
-                {"query_id": "int64", "transaction_id": "int64", "distance": "float64"}
+            return pd.DataFrame({"query_id": [], "row": [], "distance": []}).astype(
+                {"query_id": "int64", "row": "int64", "distance": "float64"}
             )
-        top = TopK(qpdf["query_id"].to_numpy(), _matrix(qpdf["qvec"], width), k, exclude_self)
-        top.offer(xpdf["transaction_id"].to_numpy(), _matrix(xpdf["embedding"], width))
-        return top.result()
+        top = TopK(qpdf["query_id"].to_numpy(), unpack(qpdf["qcode"], width), finalists or 4 * k, exclude_self)
+        top.offer(xpdf["row"].to_numpy(), unpack(xpdf["code"], width), xpdf["transaction_id"].to_numpy())
+        return top.result().rename(columns={"transaction_id": "row"})
 
-    cands = (
-        qs.select("list", "sub", "block", "query_id", "qvec")
+    near_codes = (
+        qs.select("list", "sub", "block", "query_id", "qcode")
         .groupBy("list", "sub", "block")
-        .cogroup(xs.select("list", "sub", "block", "transaction_id", "embedding").groupBy("list", "sub", "block"))
-        .applyInPandas(group, _CAND_SCHEMA)
+        .cogroup(xs.groupBy("list", "sub", "block"))
+        .applyInPandas(group, "query_id bigint, row bigint, distance double")
     )
-    found = cut_lineage(rank_candidates(cands, k))
+    pairs = (
+        rank_candidates(near_codes, finalists or 4 * k, id_col="row")
+        .select("query_id", "row")
+        .join(asked, "query_id")
+        .join(rows.select("row", "transaction_id", "embedding"), "row")
+        .select("query_id", "transaction_id", "qvec", "embedding")
+    )
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distances = _exact_distances(_matrix(batch.column(2), width), _matrix(batch.column(3), width))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(distances)], ["query_id", "transaction_id", "distance"])
+
+    found = cut_lineage(rank_candidates(pairs.mapInArrow(measure, _CAND_SCHEMA), k))
     # Queries whose probed lists held fewer rows than the answer needs get an
     # exact search over every list, so each query still gets min(k, rows) ranks.
     need = min(k, int(cents[0]["total"]) - (1 if exclude_self else 0)) if cents else 0

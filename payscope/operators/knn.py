@@ -94,13 +94,18 @@ class TopK:
         self.dist = np.zeros(0, dtype=np.float64)
         self.ids = np.zeros(0, dtype=np.int64)
 
-    def offer(self, ids: np.ndarray, x: np.ndarray) -> None:
-        """Take one block of index rows (ids, float64 matrix)."""
+    def offer(self, ids: np.ndarray, x: np.ndarray, owners: np.ndarray | None = None) -> None:
+        """Take one block of index rows (ids, float64 matrix).
+
+        ``owners`` are what ``exclude_self`` compares with the query ids, where
+        that is not the rows' ids.
+        """
         m = len(ids)
         nq = len(self.qids)
         if m == 0 or nq == 0:
             return
         ids = np.asarray(ids, dtype=np.int64)
+        owners = ids if owners is None else np.asarray(owners, dtype=np.int64)
         xn = np.einsum("ij,ij->i", x, x)
         chunk = max(1, _BLOCK_ELEMENTS // m)
         kk = min(self.k, m)
@@ -110,7 +115,7 @@ class TopK:
             qc = self.q[lo:hi]
             approx = self.qn[lo:hi, None] + xn[None, :] - 2.0 * (qc @ x.T)
             if self.exclude_self:
-                approx[self.qids[lo:hi, None] == ids[None, :]] = np.inf
+                approx[self.qids[lo:hi, None] == owners[None, :]] = np.inf
             kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
             tol = 1e-9 * (self.qn[lo:hi] + xn.max()) + 1e-300
             r, c = np.nonzero(approx <= (kth + tol)[:, None])
@@ -122,7 +127,7 @@ class TopK:
                 rs, cs = r[at : at + step], c[at : at + step]
                 exact = _exact_distances(qc[rs], x[cs])
                 if self.exclude_self:
-                    exact[self.qids[lo + rs] == ids[cs]] = np.inf
+                    exact[self.qids[lo + rs] == owners[cs]] = np.inf
                 finite = np.isfinite(exact)
                 rows, dist, cids = _select(rs[finite] + lo, exact[finite], ids[cs][finite], nq, self.k)
                 new_rows.append(rows)
