@@ -18,7 +18,7 @@ _MODULES = (profile, store, search, explain, embed, train, streams, velocity, an
 # Readers and building blocks of the plan modules that are not jobs themselves.
 _HELPERS = {"transactions", "batches", "pairs", "justification_log", "search_index", "search_queries", "ivf_lists",
             "searched", "nearest", "prompts_for", "hit_texts", "all_payments", "logged_answers", "loaded_transactions",
-            "loaded_batches"}
+            "loaded_batches", "labelled_payment_texts"}
 
 
 def jobs() -> dict:

@@ -10,6 +10,7 @@ from payscope.functions.models import EchoGenerator, LexiconClassifier
 from payscope.functions.text import is_blank, strip_prompt
 from payscope.operators import log as lg
 from payscope.operators import queries as qs
+from payscope.operators.writer import AnswerWriter
 from payscope.plans.search import prompts_for
 from payscope.session import run_dir
 from payscope.sources.store import write_version
@@ -93,6 +94,13 @@ def justify_transactions(spark: SparkSession, data_dir: str, root: str | None =
     return spark.read.parquet(path)
 
 
+def justify_like_logged_answers(spark: SparkSession, data_dir: str, temperature: float = 0.7) -> DataFrame:
+    """Answers for every valid query, written word by word by a generator learned from all logged answers."""
+    writer = AnswerWriter.learn(lg.with_response(justification_log(spark, data_dir)))
+    written = generated(prompts_for(spark, data_dir), writer, temperature=temperature)
+    return written.select("query_id", "transaction", "examples", "prompt", strip_prompt("generated_text", "prompt").alias("justification"))
+
+
 def classify_transaction_text(spark: SparkSession, data_dir: str, classifier=LexiconClassifier()) -> DataFrame:
     """Label every distinct non-blank query text with the classifier's label and score."""
     queries = qs.dedupe_queries(read_table(spark, data_dir, "fraud_queries")).where(~is_blank("transaction"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payscope.operators import index as ix
 from payscope.session import cut_lineage, run_dir
 from payscope.sources import store
-from payscope.sources.tables import read_table, table_path
+from payscope.sources.tables import bucketed_table, read_table, table_path
 
 
 def batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,21 @@ def stale_index_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ix.stale_texts(read_table(spark, data_dir, "transactions"), batches(spark, data_dir))
 
 
+def indexed_payments(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
+    """Every stored payment that has an index text, beside that text.
+
+    Both sides become tables bucketed by id, so this join, and each later one of
+    them by id, moves no rows.
+    """
+    root = run_dir(spark, "by_id")
+    suffix = root.rsplit("-", 1)[1]
+    payments = bucketed_table(read_table(spark, data_dir, "transactions"), f"payments_{suffix}", f"{root}/payments", buckets)
+    texts = bucketed_table(
+        ix.id_to_text(read_table(spark, data_dir, "embedding_batches")), f"index_texts_{suffix}", f"{root}/texts", buckets
+    )
+    return payments.join(texts, "transaction_id")
+
+
 def index_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide export and return it, its columns gathered into vectors."""
     return wide_embeddings_roundtrip(spark, data_dir)

@@ -77,3 +77,21 @@ def append_transactions(df: DataFrame, table: str) -> None:
     """
     target = df.sparkSession.table(table).schema
     conform(df, target).write.mode("append").insertInto(table)
+
+
+def bucketed_table(df: DataFrame, name: str, location: str, buckets: int = 64, key: str = "transaction_id") -> DataFrame:
+    """Write a frame as a new catalog table whose files are split and sorted by a hash of `key`.
+
+    Tables with the same number of buckets join and group by the key without a
+    shuffle. Choose the number so that a bucket fits a task's memory. The table
+    is external: dropping it keeps the files.
+    """
+    (
+        df.repartition(buckets, key)
+        .write.bucketBy(buckets, key)
+        .sortBy(key)
+        .format("parquet")
+        .option("path", location)
+        .saveAsTable(name)
+    )
+    return df.sparkSession.table(name)
