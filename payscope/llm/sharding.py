@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from payscope.llm.frames import read, stored
 
 SHARDS = 8
-RANGE_ROWS = 20_000  # rows in one range, on average at most; also what one task orders
+RANGE_ROWS = 20_000  # rows in one range, on average at most, until there are as many ranges as allowed
+MAX_RANGES = 20_000  # bounds the sample and the range sizes that pass through Spark's driver; beyond it, ranges grow
 _SAMPLES = 40  # per range
 
 
@@ -25,11 +26,13 @@ def equal_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     Shards are contiguous in `place` and their total sizes differ by less than
     two rows. Every row gets a shard, repeated rows too; a table without rows
-    gives none. Sizes must be positive.
+    gives none. Sizes must be positive. Columns named like the added ones are
+    replaced; all others pass through.
     """
-    rows = stored(rows, "sized")
+    columns = [c for c in rows.columns if c not in ("shard", "slot")]
+    rows = stored(rows.select("place", "size", F.struct("*").alias("record")), "sized")
     count, total = rows.agg(F.count("*"), F.sum("size")).first()
-    ranges = count // RANGE_ROWS + shards * 2
+    ranges = min(count // RANGE_ROWS, MAX_RANGES) + shards * 2
     # A row is drawn with a probability in proportion to its size, by a hash, so that a retried task draws it again.
     chance = F.col("size") * (_SAMPLES * ranges / max(total or 1, 1))
     draw = F.pmod(F.xxhash64("place", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
@@ -44,29 +47,32 @@ def equal_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
         "range int, rows_before bigint, bytes_before bigint",
     )
 
-    inside = Window.partitionBy("range").orderBy("place", *[c for c in rows.columns if c != "place"])
+    inside = Window.partitionBy("range").orderBy("place", "record")
     up_to_here = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = numbered.withColumns({"row_in_range": F.row_number().over(inside), "bytes_in_range": F.sum("size").over(up_to_here)})
     placed = placed.join(F.broadcast(before), "range").select(
-        *rows.columns,
+        "record",
         (F.col("rows_before") + F.col("row_in_range") - 1).alias("row"),
         F.floor((F.col("bytes_before") + F.col("bytes_in_range") - F.col("size")) * shards / F.lit(max(total or 1, 1))).cast("int").alias("shard"),
     )
     placed = stored(placed, "placed")
     firsts = placed.groupBy("shard").agg(F.min("row").alias("first"))
-    return placed.join(F.broadcast(firsts), "shard").select(*rows.columns, "shard", (F.col("row") - F.col("first")).alias("slot"))
+    return placed.join(F.broadcast(firsts), "shard").select(
+        *(F.col("record")[c].alias(c) for c in columns), "shard", (F.col("row") - F.col("first")).alias("slot")
+    )
 
 
 def _range_of(place, splitters: np.ndarray):
-    """Number of splitters at or below the place, by halving the sorted list; one splitter per 20,000 rows at most."""
+    """Number of splitters at or below the place, by halving the sorted list."""
     if not len(splitters):
         return F.lit(0)
     listed = F.split(F.lit(",".join(map(str, splitters))), ",").cast("array<bigint>")
-    low = F.lit(0)
-    for power in range(int(len(splitters)).bit_length() - 1, -1, -1):
-        step = low + (1 << power)
-        low = F.when((step <= len(splitters)) & (F.try_element_at(listed, F.least(step, F.lit(len(splitters)))) <= place), step).otherwise(low)
-    return low.cast("int")
+    powers = F.array(*(F.lit(1 << power) for power in range(len(splitters).bit_length() - 1, -1, -1)))
+
+    def halve(low, power):
+        return F.when(F.try_element_at(listed, low + power) <= place, low + power).otherwise(low)
+
+    return F.aggregate(powers, F.lit(0), halve)
 
 
 def text_place(text: str = "text", row_id: str = "doc_id"):
@@ -75,9 +81,11 @@ def text_place(text: str = "text", row_id: str = "doc_id"):
 
 
 def write_shards(documents: DataFrame, path: str, shards: int = SHARDS) -> None:
-    """Write whole documents (with `doc_id` and `text`) as one folder per shard."""
-    sized = documents.withColumns({"place": text_place(), "size": F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(1)})
-    equal_shards(sized, shards).drop("place").write.partitionBy("shard").parquet(path)
+    """Write whole documents (with `doc_id` and `text`) as one folder per shard; a column named `shard` is replaced."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(1)
+    placed = equal_shards(documents.select(F.struct("*").alias("document"), text_place().alias("place"), size.alias("size")), shards)
+    kept = [F.col("document")[c].alias(c) for c in documents.columns if c != "shard"]
+    placed.select(*kept, "shard").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,10 +113,10 @@ def judge_urls(pages: DataFrame, blocked: DataFrame, allowed: DataFrame, url: st
         fitting = F.filter(keys, cascade.holds)
         return F.array_max(F.transform(fitting, lambda key: F.struct(F.length(key).alias("length"), key.alias("rule"))))
 
-    found = pages.withColumns({"rule": F.lit(None).cast("string"), "blocking": longest(block), "allowing": longest(allow)})
-    blocks = F.coalesce(F.col("blocking.length"), F.lit(-1)) >= F.coalesce(F.col("allowing.length"), F.lit(0))
-    rule = F.when(blocks, F.col("blocking.rule")).otherwise(F.col("allowing.rule"))
-    return found.withColumns({"rule": rule, "verdict": F.when(blocks, "block").otherwise("allow")}).drop("blocking", "allowing")
+    found = pages.withColumn("rule", F.struct(longest(block).alias("blocking"), longest(allow).alias("allowing")))
+    blocks = F.coalesce(F.col("rule.blocking.length"), F.lit(-1)) >= F.coalesce(F.col("rule.allowing.length"), F.lit(0))
+    rule = F.when(blocks, F.col("rule.blocking.rule")).otherwise(F.col("rule.allowing.rule"))
+    return found.withColumns({"rule": rule, "verdict": F.when(blocks, "block").otherwise("allow")})
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,6 +207,37 @@ def test_url_rules_are_exact(spark):
     assert [r.verdict for r in got] == ["allow", "allow", "block", "allow", "allow", "allow", "block", "allow"]
 
 
+def test_judged_pages_keep_other_columns_and_empty_tables_stay_empty(spark):
+    lists = [spark.createDataFrame([(r,) for r in rules], "rule string") for rules in (url_filter.BLOCKED, url_filter.ALLOWED)]
+    pages = spark.createDataFrame([("http://a.net/", "b", "a", "k")], "url string, blocking string, allowing string, key string")
+    got = url_filter.judge_urls(pages, *lists).first()
+    assert (got.blocking, got.allowing, got.key, got.rule, got.verdict) == ("b", "a", "k", "net/", "block")
+    assert url_filter.judge_urls(pages.limit(0), *lists).count() == 0
+
+
+def test_rule_choice_equals_brute_force(spark):
+    rng = random.Random(3)
+    hosts = [".".join(rng.choices(["a", "b", "net", "x-net"], k=rng.randint(1, 4))) for _ in range(300)]
+    urls = [f"http://{host}/{rng.choice(['', 'a', 'a/b', 'ab/c'])}" for host in hosts]
+    blocked, allowed = ["net/", "a.net/a/", "b/a", "a.b/"], ["b.net/", "a.net/a", "a/", "a.b/"]
+
+    def verdict(url: str) -> tuple:
+        host, path = url.removeprefix("http://").split("/", 1)
+        fitting = []
+        for rules, blocks in ((blocked, True), (allowed, False)):
+            for rule in rules:
+                domain, start = rule.split("/", 1)
+                if f".{host}".endswith(f".{domain}") and path.startswith(start):
+                    fitting.append((len(rule), blocks, rule))
+        _, blocks, rule = max(fitting, default=(0, False, None))
+        return rule, "block" if blocks else "allow"
+
+    lists = [spark.createDataFrame([(r,) for r in rules], "rule string") for rules in (blocked, allowed)]
+    got = url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), *lists).collect()
+    # Rules of one length can fit only by different hosts or paths, so only their verdicts are compared.
+    assert all((len(r.rule or ""), r.verdict) == (len(verdict(r.url)[0] or ""), verdict(r.url)[1]) for r in got)
+
+
 def test_cascade_answers_exactly_for_a_large_list(spark):
     keys = spark.range(30_000).selectExpr("concat('k', id) AS key", "id % 7 = 0 AS listed")
     cascade = url_filter.FilterCascade(keys.where("listed").select("key"), keys.select("key"))
@@ -292,6 +323,23 @@ def test_shards_are_gapless_and_near_equal_with_a_hot_text(spark):
     assert all(sorted(g.slot) == list(range(len(g))) for _, g in rows.groupby("shard"))
 
 
+def test_shards_stay_whole_when_ranges_are_few(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "RANGE_ROWS", 10)
+    rows = spark.range(3000).selectExpr("id", "xxhash64(id) AS place", "id % 90 + 1 AS size")
+    many = sharding.equal_shards(rows)
+    monkeypatch.setattr(sharding, "MAX_RANGES", 5)
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, sharding.equal_shards(rows).collect()))
+
+
+def test_written_shards_hold_whole_documents_with_clashing_columns(spark, tmp_path):
+    clashing = "range size row slot place record first".split()
+    docs = odd_documents(spark).selectExpr("*", *(f"'{c}' AS {c}" for c in clashing))
+    sharding.write_shards(docs, str(tmp_path / "shards"))
+    back = spark.read.parquet(str(tmp_path / "shards"))
+    assert back.columns == [*docs.columns, "shard"]
+    assert back.drop("shard").exceptAll(docs).count() == 0 and back.count() == docs.count()
+
+
 def test_held_out_languages_and_quality(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
