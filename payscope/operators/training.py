@@ -4,13 +4,16 @@ The objective is the cosine-similarity loss: the mean of
 ``(cosine(f(text1), f(text2)) - label)^2``. Training keeps the base encoder
 frozen and learns a linear map ``W`` on top of its vectors:
 
-* features (both texts' base vectors) are computed once with the Arrow UDF
-  and checkpointed to the shared folder;
-* every epoch, each partition computes the exact gradient of its pairs in
-  ``mapInPandas`` and emits one row; the rows are summed in groups, then
-  position by position, so no task or driver holds per-pair data;
-* the driver holds only ``W`` (bounded by the model size) and takes an Adam
-  step, then broadcasts the new weights.
+* the pairs are spread evenly and shuffled once; features (both texts' base
+  vectors) are computed with the Arrow UDF and checkpointed to the shared folder;
+* every epoch, each partition starts from the shared weights and takes an Adam
+  step for each small batch of its pairs in ``mapInPandas``;
+* what the partitions learned is averaged by their numbers of pairs, in slices
+  of the model, so that the driver and each task hold a few copies of the model
+  and never data of all pairs.
+
+A lost task is simply run again: it gives the same weights, since the order of
+the pairs and of the sums is fixed.
 
 Pairs are split into training and held-out rows by a hash of the unordered
 text pair, so a pair and its swapped copy never straddle the split.
@@ -19,12 +22,12 @@ text pair, so a pair and its swapped copy never straddle the split.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from payscope.functions import udfs
 from payscope.functions.models import HashingEncoder, ProjectedEncoder
@@ -97,10 +100,20 @@ def loss_and_grad(w: np.ndarray, a: np.ndarray, b: np.ndarray, y: np.ndarray):
     return float(np.sum(r * r)), grad, int(ok.sum())
 
 
+def pair_loss(w: np.ndarray, a: np.ndarray, b: np.ndarray, y: np.ndarray) -> tuple[float, int]:
+    """Sum of squared cosine errors under ``W``, and the number of pairs that have a cosine."""
+    u, v = a @ w.T, b @ w.T
+    lengths = np.sqrt(np.einsum("ij,ij->i", u, u) * np.einsum("ij,ij->i", v, v))
+    ok = lengths > 0
+    errors = np.einsum("ij,ij->i", u, v)[ok] / lengths[ok] - y[ok]
+    return float(errors @ errors), int(ok.sum())
+
+
 def pair_features(pairs: DataFrame, encoder=HashingEncoder(), holdout_tenths: int = 1, seed: int = 42) -> DataFrame:
-    """Both texts' frozen vectors and a stable train/held-out flag, checkpointed once."""
+    """Both texts' frozen vectors and a stable train/held-out flag, in random but repeatable order, checkpointed once."""
     key = F.xxhash64(F.least("text1", "text2"), F.greatest("text1", "text2"), F.lit(seed))
-    feats = pairs.select(
+    shuffled = pairs.hint("rebalance").sortWithinPartitions(F.xxhash64("text1", "text2", "label", F.lit(seed)))
+    feats = shuffled.select(
         "label",
         udfs.embed("text1", encoder).alias("a"),
         udfs.embed("text2", encoder).alias("b"),
@@ -109,110 +122,108 @@ def pair_features(pairs: DataFrame, encoder=HashingEncoder(), holdout_tenths: in
     return cut_lineage(feats)
 
 
-_GRAD_SCHEMA = T.StructType(
-    [
-        T.StructField("g", T.ArrayType(T.DoubleType())),
-        T.StructField("loss", T.DoubleType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("hloss", T.DoubleType()),
-        T.StructField("hn", T.LongType()),
-    ]
-)
+_SLICES = "slice int, v array<double>"
+_SLICE = 1 << 14  # values of the model that are summed together
+
+
+@dataclass
+class AdamState:
+    """Weights with Adam's running means of gradients and of their squares, as one array, and the steps taken."""
+
+    arrays: np.ndarray  # weights, means, means of squares
+    steps: float = 0.0
 
+    def step(self, grad: np.ndarray, rate: float) -> None:
+        w, mean, square = self.arrays
+        self.steps += 1
+        mean += 0.1 * (grad - mean)
+        square += 0.001 * (grad * grad - square)
+        w -= rate * (mean / (1 - 0.9**self.steps)) / (np.sqrt(square / (1 - 0.999**self.steps)) + 1e-8)
 
-def _epoch(features: DataFrame, w: np.ndarray):
-    """Full-batch loss and gradient over the training rows, and the held-out loss, for weights ``w``."""
+
+def _epoch(features: DataFrame, state: AdamState, rate: float, batch: int, seed: int) -> tuple[AdamState, list[float]]:
+    """The average of what each partition makes of `state` in one pass over its pairs.
+
+    Also returns the loss and the number of the training pairs, then of the
+    held-out ones, under the weights that the pass began with. With a `rate` of
+    0 nothing is learned.
+    """
     ship_package(features.sparkSession)
-    sc = features.sparkSession.sparkContext
-    shared = sc.broadcast(w)
-    shape = w.shape
-
-    def part(frames):
-        wv = shared.value
-        g = np.zeros(shape)
-        loss = hloss = 0.0
-        n = hn = 0
+    shared = features.sparkSession.sparkContext.broadcast(state)
+    shape = state.arrays.shape
+
+    def learn(frames):
+        start = shared.value
+        own = AdamState(start.arrays.copy(), start.steps)
+        order = np.random.default_rng(seed)
+        totals = np.zeros(4)
         for pdf in frames:
-            if len(pdf) == 0:
+            if pdf.empty:
                 continue
-            a = np.stack(pdf["a"].to_numpy()).astype(np.float64)
-            b = np.stack(pdf["b"].to_numpy()).astype(np.float64)
-            y = pdf["label"].to_numpy(dtype=np.float64)
-            hold = pdf["holdout"].to_numpy(dtype=bool)
-            if (~hold).any():
-                l_, g_, n_ = loss_and_grad(wv, a[~hold], b[~hold], y[~hold])
-                loss, n, g = loss + l_, n + n_, g + g_
-            if hold.any():
-                l_, _g, n_ = loss_and_grad(wv, a[hold], b[hold], y[hold])
-                hloss, hn = hloss + l_, hn + n_
-        yield pd.DataFrame({"g": [g.ravel()], "loss": [loss], "n": [n], "hloss": [hloss], "hn": [hn]})
-
-    parts = features.mapInPandas(part, _GRAD_SCHEMA)
-    # The gradient positions, then the four totals after them: summed in groups of tasks first, then by position.
-    size = int(np.prod(shape))
+            a, b = (np.stack(pdf[side].to_numpy()).astype(np.float64) for side in ("a", "b"))
+            y, held_out = pdf["label"].to_numpy(np.float64), pdf["holdout"].to_numpy(bool)
+            for place, rows in ((0, ~held_out), (2, held_out)):
+                totals[place : place + 2] += pair_loss(start.arrays[0], a[rows], b[rows], y[rows])
+            training = order.permutation(np.flatnonzero(~held_out)) if rate else ()
+            for first in range(0, len(training), batch):
+                rows = training[first : first + batch]
+                _loss, grad, n = loss_and_grad(own.arrays[0], a[rows], b[rows], y[rows])
+                if n:
+                    own.step(grad / n, rate)
+        learned = np.append(own.arrays.ravel(), own.steps) * totals[1]
+        values = np.concatenate([totals, learned]) if rate else totals
+        slices = range(0, len(values), _SLICE)
+        yield pd.DataFrame({"slice": slices, "v": [values[at : at + _SLICE] for at in slices]})
 
     def add(frames):
-        total = np.zeros(size + 4)
+        sums: dict[int, np.ndarray] = {}
         for pdf in frames:
-            for one in pdf["g"]:
-                total += one
-        yield pd.DataFrame({"g": [total]})
+            for at, values in zip(pdf["slice"], pdf["v"]):
+                sums[at] = sums[at] + values if at in sums else values
+        yield pd.DataFrame({"slice": list(sums), "v": list(sums.values())})
 
-    stacked = parts.select(
-        F.concat("g", F.array(F.col("loss"), F.col("n").cast("double"), F.col("hloss"), F.col("hn").cast("double"))).alias("g")
-    )
-    groups = math.isqrt(features.rdd.getNumPartitions()) + 1
-    stacked = stacked.repartition(groups).mapInPandas(add, "g array<double>")
-    sums = stacked.select(F.posexplode("g").alias("pos", "v")).groupBy("pos").agg(F.sum("v").alias("v")).toArrow()
+    parts = features.mapInPandas(learn, _SLICES).withColumn("part", F.spark_partition_id())
+    sums = parts.repartition("slice").sortWithinPartitions("slice", "part").drop("part").mapInPandas(add, _SLICES).toPandas()
     shared.unpersist()
-    flat = np.zeros(size + 4)
-    flat[sums.column("pos").to_numpy()] = sums.column("v").to_numpy()
-    loss, n, hloss, hn = flat[size], int(flat[size + 1]), flat[size + 2], int(flat[size + 3])
-    return (
-        float(loss / max(n, 1)),
-        flat[:size].reshape(shape) / max(n, 1),
-        float(hloss / hn) if hn else None,
-        n,
-        hn,
-    )
+    flat = np.concatenate([np.zeros(0), *sums.sort_values("slice")["v"]])
+    totals = flat[:4] if len(flat) else np.zeros(4)
+    if rate and totals[1]:
+        learned = flat[4:] / totals[1]
+        state = AdamState(learned[:-1].reshape(shape), float(learned[-1]))
+    return state, totals.tolist()
 
 
-def train_head(features: DataFrame, dim_in: int, dim_out: int, epochs: int = 20, lr: float = 0.05,
-               init: str = "random", seed: int = 42, warmup_epochs: int = 0):
-    """Adam on full-batch gradients; returns the weights of the lowest training loss and one history row per epoch.
+def train_head(features: DataFrame, dim_in: int, dim_out: int, epochs: int = 8, lr: float = 0.005,
+               init: str = "random", seed: int = 42, warmup_epochs: int = 0, batch: int = 64):
+    """Adam on small batches; returns the weights of the lowest training loss and one history row per epoch.
 
-    The learning rate rises linearly over the first ``warmup_epochs`` steps.
+    The learning rate rises linearly over the first ``warmup_epochs`` epochs.
     """
-    rng = np.random.default_rng(seed)
     if init == "identity":
         w = np.eye(dim_out, dim_in)
     else:
-        w = rng.normal(0.0, 1.0 / np.sqrt(dim_in), size=(dim_out, dim_in))
-    m = np.zeros_like(w)
-    v = np.zeros_like(w)
-    b1, b2, eps = 0.9, 0.999, 1e-8
+        w = np.random.default_rng(seed).normal(0.0, 1.0 / np.sqrt(dim_in), size=(dim_out, dim_in))
+    state = AdamState(np.stack([w, np.zeros_like(w), np.zeros_like(w)]))
     history = []
     best = (math.inf, w)
-    for epoch in range(1, epochs + 1):
-        loss, grad, hloss, n, hn = _epoch(features, w)
+    for epoch in range(epochs + 1):
+        w = state.arrays[0]
+        rate = lr * min(1.0, (epoch + 1) / (warmup_epochs + 1)) if epoch < epochs else 0.0  # the last pass only measures
+        state, (loss, n, held_out_loss, held_out) = _epoch(features, state, rate, batch, seed + epoch)
+        loss = loss / max(n, 1)
         best = min(best, (loss, w), key=lambda found: found[0])
-        history.append({"epoch": epoch - 1, "train_pairs": n, "train_loss": loss, "holdout_pairs": hn, "holdout_loss": hloss})
-        m = b1 * m + (1 - b1) * grad
-        v = b2 * v + (1 - b2) * grad * grad
-        mh = m / (1 - b1**epoch)
-        vh = v / (1 - b2**epoch)
-        rate = lr * min(1.0, epoch / warmup_epochs) if warmup_epochs > 0 else lr
-        w = w - rate * mh / (np.sqrt(vh) + eps)
-    loss, _grad, hloss, n, hn = _epoch(features, w)
-    history.append({"epoch": epochs, "train_pairs": n, "train_loss": loss, "holdout_pairs": hn, "holdout_loss": hloss})
-    return min(best, (loss, w), key=lambda found: found[0])[1], history
+        history.append({
+            "epoch": epoch, "train_pairs": int(n), "train_loss": loss,
+            "holdout_pairs": int(held_out), "holdout_loss": held_out_loss / held_out if held_out else None,
+        })
+    return best[1], history
 
 
 HISTORY_SCHEMA = "epoch int, train_pairs bigint, train_loss double, holdout_pairs bigint, holdout_loss double"
 
 
-def train_pair_head(pairs: DataFrame, encoder=HashingEncoder(), dim_out: int = 64, epochs: int = 20,
-                    lr: float = 0.05, seed: int = 42):
+def train_pair_head(pairs: DataFrame, encoder=HashingEncoder(), dim_out: int = 64, epochs: int = 8,
+                    lr: float = 0.005, seed: int = 42):
     """Train a ``dim_out x dim`` similarity head on frozen vectors; returns (weights, history frame)."""
     feats = pair_features(pairs, encoder, seed=seed)
     w, history = train_head(feats, encoder.dim, dim_out, epochs, lr, "random", seed)
@@ -221,7 +232,7 @@ def train_pair_head(pairs: DataFrame, encoder=HashingEncoder(), dim_out: int = 6
 
 
 def fine_tune(pairs: DataFrame, base: HashingEncoder = HashingEncoder(), name: str = TUNED_ENCODER,
-              epochs: int = 10, lr: float = 0.01, seed: int = 42, warmup_epochs: int = 2, holdout_tenths: int = 1):
+              epochs: int = 5, lr: float = 0.008, seed: int = 42, warmup_epochs: int = 1, holdout_tenths: int = 1):
     """Tune a full linear map on top of the base encoder, starting from the identity.
 
     Returns the tuned encoder (usable wherever an encoder is) and a one-row summary.
