@@ -13,15 +13,14 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
                 name_glob: str | None = None) -> DataFrame:
     """Arriving Parquet files in folder ``path`` as a stream with a fixed schema.
 
-    ``name_glob`` keeps only file names that match it (for a folder holding
-    several tables).
+    ``name_glob`` keeps only the entries that match it (for a folder holding
+    several tables): files, and folders with all the files in them.
     """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
-    return reader.parquet(path)
+    # In braces a plain name is a pattern too: as a path of its own, a stream would take it for a folder.
+    return reader.parquet(f"{path.rstrip('/')}/{{{name_glob}}}" if name_glob else path)
 
 
 def drain(query: StreamingQuery) -> None:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from payscope.operators import explore, index as ix
+from payscope.plans import streams
 from payscope.schemas import EMBEDDING_BATCHES, TRANSACTIONS
 from payscope.sources import store
 from payscope.streaming import index as si
@@ -130,3 +133,16 @@ def test_justify_stream_answers_each_query_once(spark):
     for r in got:
         assert r["justification"] and r["prompt"] not in r["justification"]
         assert r["justification"] == r["justification"].strip()
+
+
+@pytest.mark.parametrize("job", [streams.stream_category_counts])
+def test_streams_read_tables_of_several_files(spark, tmp_path, job):
+    """Made-up payments in a folder of files give what they give in one file."""
+    rows = [(i, i % 3, float(i), "food" if i % 2 else "travel", datetime(2026, 1, 1), "US", "mobile", int(i % 5 == 0)) for i in range(40)]
+    payments = spark.createDataFrame(rows, TRANSACTIONS)
+    payments.repartition(3).write.parquet(f"{tmp_path}/folder/transactions.parquet")
+    payments.coalesce(1).write.parquet(f"{tmp_path}/whole")
+    os.mkdir(f"{tmp_path}/file")
+    os.link(next(tmp_path.glob("whole/*.parquet")), f"{tmp_path}/file/transactions.parquet")
+    found = spark_rows(job(spark, f"{tmp_path}/folder"))
+    assert found and found == spark_rows(job(spark, f"{tmp_path}/file"))
