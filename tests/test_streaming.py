@@ -135,7 +135,7 @@ def test_justify_stream_answers_each_query_once(spark):
         assert r["justification"] == r["justification"].strip()
 
 
-@pytest.mark.parametrize("job", [streams.stream_category_counts, streams.stream_category_fraud_counts])
+@pytest.mark.parametrize("job", [streams.stream_category_counts, streams.stream_category_fraud_counts, streams.stream_embed_transactions])
 def test_streams_read_tables_of_several_files(spark, tmp_path, job):
     """Made-up payments in a folder of files give what they give in one file."""
     rows = [(i, i % 3, float(i), "food" if i % 2 else "travel", datetime(2026, 1, 1), "US", "mobile", int(i % 5 == 0)) for i in range(40)]
