@@ -9,20 +9,22 @@ Plan, for queries Q and index rows N:
   Each task emits at most ``k`` rows per query, so the only shuffle moves
   ``partitions x k`` rows per query into a per-query top-k window. The index
   is never broadcast, collected or held whole.
-* **Sharded path** (query side over the bound): queries and index rows go to
-  the cell of their nearest pivot, and cells are cut into blocks of bounded
-  size. Distance bounds tell which index cells cannot hold a neighbour of a
-  query cell; blocks of all other pairs meet in a pandas cogroup with the same
-  kernel.
-
-Distances are exact: the matrix form ``|q|^2 + |x|^2 - 2 q.x`` only selects
-candidates (within a tolerance of the k-th value), which are then rescored as
-a left-to-right double sum of squared float differences. Ties are broken by
+* **Sharded path** (query side over the bound): queries and index rows are
+  packed into blocks of bounded size, one row each, with rows near each other
+  in one block. Every task reads one block of either side and runs the same
+  kernel, so vectors are stored once however many blocks there are. Distance
+  bounds tell which blocks need not meet.
+
+Distances are exact: the matrix form ``|q|^2 + |x|^2 - 2 q.x``, in floats, only
+selects candidates (within its rounding error of the k-th value), which are then
+rescored as a left-to-right double sum of squared float differences. Ties are broken by
 index id, so results do not depend on partitioning or batch size.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -33,10 +35,11 @@ from pyspark.sql import types as T
 from payscope.schemas import INDEX_WIDTH
 from payscope.session import cut_lineage, ship_package
 
-# Largest query matrix (float32 bytes) shipped to every executor by broadcast.
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-# Elements of one distance block (query chunk x index batch), about 64 MB of doubles.
-_BLOCK_ELEMENTS = 1 << 23
+# Largest query matrix (float32 bytes) shipped to every executor by broadcast, and largest block of vectors.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# Index rows compared at a time, and elements of one matrix of distances or differences.
+_CHUNK_ROWS = 4096
+_BLOCK_ELEMENTS = 1 << 21
 _NO_ID = np.iinfo(np.int64).max
 
 _CAND_SCHEMA = T.StructType(
@@ -61,11 +64,14 @@ def _matrix(values, width: int) -> np.ndarray:
 
 def _exact_distances(q: np.ndarray, x: np.ndarray) -> np.ndarray:
     """Row-wise squared distance, summed left to right in double (as SQL would)."""
-    diff = q - x
-    acc = np.zeros(diff.shape[0], dtype=np.float64)
-    for j in range(diff.shape[1]):
-        col = diff[:, j]
-        acc += col * col
+    acc = np.zeros(len(q), dtype=np.float64)
+    step = max(1, _BLOCK_ELEMENTS // 8 // max(1, q.shape[1]))
+    for at in range(0, len(q), step):
+        # One row per component, so that each addition runs over adjacent values.
+        diff = np.subtract(q[at : at + step], x[at : at + step], dtype=np.float64).T.copy()
+        diff *= diff
+        for column in diff:
+            acc[at : at + step] += column
     return acc
 
 
@@ -86,59 +92,65 @@ class TopK:
 
     def __init__(self, qids: np.ndarray, qmat: np.ndarray, k: int, exclude_self: bool = False):
         self.qids = np.asarray(qids, dtype=np.int64)
-        self.q = np.asarray(qmat, dtype=np.float64)
-        self.qn = np.einsum("ij,ij->i", self.q, self.q) if len(self.q) else np.zeros(0)
+        self.q = np.asarray(qmat)
+        self.qn = np.einsum("ij,ij->i", self.q, self.q, dtype=np.float64) if len(self.q) else np.zeros(0)
         self.k = k
         self.exclude_self = exclude_self
         self.rows = np.zeros(0, dtype=np.int64)
         self.dist = np.zeros(0, dtype=np.float64)
         self.ids = np.zeros(0, dtype=np.int64)
+        self.worst = np.full(len(self.qids), np.inf)  # the k-th distance so far
 
     def offer(self, ids: np.ndarray, x: np.ndarray, owners: np.ndarray | None = None) -> None:
-        """Take one block of index rows (ids, float64 matrix).
+        """Take index rows (ids, matrix).
 
         ``owners`` are what ``exclude_self`` compares with the query ids, where
         that is not the rows' ids.
         """
-        m = len(ids)
-        nq = len(self.qids)
-        if m == 0 or nq == 0:
-            return
         ids = np.asarray(ids, dtype=np.int64)
         owners = ids if owners is None else np.asarray(owners, dtype=np.int64)
-        xn = np.einsum("ij,ij->i", x, x)
+        for at in range(0, len(ids) if len(self.qids) else 0, _CHUNK_ROWS):
+            part = slice(at, at + _CHUNK_ROWS)
+            self._offer(ids[part], x[part], owners[part])
+
+    def _offer(self, ids: np.ndarray, x: np.ndarray, owners: np.ndarray) -> None:
+        m, nq = len(ids), len(self.qids)
+        xn = np.einsum("ij,ij->i", x, x, dtype=np.float64)
+        # Floats are precise enough to choose candidates by, unless squares overflow.
+        kind = np.float32 if max(self.qn.max(), xn.max()) < 1e30 else np.float64
+        error = 4 * np.finfo(kind).eps * (x.shape[1] + 4)
+        xt, norms = x.astype(kind).T, xn.astype(kind)
         chunk = max(1, _BLOCK_ELEMENTS // m)
         kk = min(self.k, m)
-        new_rows, new_dist, new_ids = [], [], []
+        found = [(self.rows, self.dist, self.ids)]
         for lo in range(0, nq, chunk):
             hi = min(nq, lo + chunk)
-            qc = self.q[lo:hi]
-            approx = self.qn[lo:hi, None] + xn[None, :] - 2.0 * (qc @ x.T)
+            approx = self.q[lo:hi].astype(kind) @ xt  # becomes the distance without |q|^2
+            approx *= -2
+            approx += norms
             if self.exclude_self:
-                approx[self.qids[lo:hi, None] == owners[None, :]] = np.inf
-            kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
-            tol = 1e-9 * (self.qn[lo:hi] + xn.max()) + 1e-300
-            r, c = np.nonzero(approx <= (kth + tol)[:, None])
-            if len(r) == 0:
+                own = np.flatnonzero(np.isin(owners, self.qids[lo:hi]))
+                approx[:, own] = np.where(self.qids[lo:hi, None] == owners[own], np.inf, approx[:, own])
+            slack = error * (self.qn[lo:hi] + xn.max()) + 1e-30
+            limit = self.worst[lo:hi] - self.qn[lo:hi] + slack
+            near = np.flatnonzero(approx.min(axis=1) <= limit)
+            if len(near) == 0:
                 continue
+            approx = approx[near] if len(near) < hi - lo else approx
+            kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1] + 2 * slack[near]
+            # Rounded up: a limit cut to a float could fall below a candidate.
+            limit = np.nextafter(np.minimum(kth, limit[near]).astype(kind), kind(np.inf))
+            r, c = np.nonzero((approx <= limit[:, None]) & (approx < np.inf))
+            r = near[r] + lo
             # Equal vectors can tie by the thousand: rescore in slices and keep only the best of each.
             step = max(1, _BLOCK_ELEMENTS // max(1, x.shape[1]))
             for at in range(0, len(r), step):
                 rs, cs = r[at : at + step], c[at : at + step]
-                exact = _exact_distances(qc[rs], x[cs])
-                if self.exclude_self:
-                    exact[self.qids[lo + rs] == owners[cs]] = np.inf
-                finite = np.isfinite(exact)
-                rows, dist, cids = _select(rs[finite] + lo, exact[finite], ids[cs][finite], nq, self.k)
-                new_rows.append(rows)
-                new_dist.append(dist)
-                new_ids.append(cids)
-        if not new_rows:
-            return
-        rows = np.concatenate([self.rows, *new_rows])
-        dist = np.concatenate([self.dist, *new_dist])
-        cids = np.concatenate([self.ids, *new_ids])
-        self.rows, self.dist, self.ids = _select(rows, dist, cids, nq, self.k)
+                found.append(_select(rs, _exact_distances(self.q[rs], x[cs]), ids[cs], nq, self.k))
+        if len(found) > 1:
+            self.rows, self.dist, self.ids = _select(*map(np.concatenate, zip(*found)), nq, self.k)
+            last = np.flatnonzero(np.bincount(self.rows, minlength=nq) == self.k)
+            self.worst[last] = self.dist[np.searchsorted(self.rows, last, side="right") - 1]
 
     def result(self) -> pd.DataFrame:
         return pd.DataFrame(
@@ -168,31 +180,62 @@ def _broadcast_candidates(queries: pa.Table, index: DataFrame, k: int, width: in
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            x = _matrix(batch.column(1), width)
-            top.offer(ids, x)
-        out = top.result()
-        if len(out):
-            yield pa.RecordBatch.from_pandas(out, schema=pa.schema(
-                [("query_id", pa.int64()), ("transaction_id", pa.int64()), ("distance", pa.float64())]
-            ), preserve_index=False)
+            for at in range(0, batch.num_rows, _CHUNK_ROWS):
+                part = batch.slice(at, _CHUNK_ROWS)
+                top.offer(part.column(0).to_numpy(zero_copy_only=False), _matrix(part.column(1), width))
+        yield pa.RecordBatch.from_pandas(top.result(), preserve_index=False)
 
     return index.mapInArrow(scan, _CAND_SCHEMA)
 
 
-def _cells(rows: DataFrame, pivots: np.ndarray, width: int) -> DataFrame:
-    """Rows (`id`, `vector`) with the `cell` of their nearest pivot and the distance to it (`reach`)."""
+def _tour(pivots: np.ndarray) -> np.ndarray:
+    """The pivots in an order that goes from each to the nearest one left, so that neighbours have near numbers."""
+    left, order = list(range(1, len(pivots))), [0]
+    while left:
+        order.append(left.pop(int(((pivots[left] - pivots[order[-1]]) ** 2).sum(1).argmin())))
+    return pivots[order]
+
+
+def _blocks(rows: DataFrame, pivots: np.ndarray, width: int, count: int, block_rows: int) -> DataFrame:
+    """Rows (`id`, `vector`) packed into about `count` blocks of at most `block_rows`, one row per block.
+
+    Rows go by their nearest pivots, so a block holds neighbours. All of a
+    block's vectors are within `reach` of its `centre`.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(pivots)
     norms = np.einsum("ij,ij->i", pivots, pivots)
 
     def place(batches):
         for batch in batches:
-            x = _matrix(batch.column(1), width)
-            cell = np.argmin(norms[None, :] - 2.0 * (x @ shared.value.T), axis=1).astype(np.int32)
-            reach = np.sqrt(_exact_distances(x, shared.value[cell]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(cell), pa.array(reach)], ["id", "vector", "cell", "reach"])
+            cell = np.argmin(norms[None, :] - 2.0 * (_matrix(batch.column(1), width) @ shared.value.T), axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(cell.astype(np.int32))], ["id", "vector", "cell"])
+
+    def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        ids, x = (np.concatenate(side) for side in zip(*parts))
+        centre = x.mean(axis=0, dtype=np.float64)
+        reach = max(np.sqrt(((x[at : at + _CHUNK_ROWS] - centre) ** 2).sum(1).max()) for at in range(0, len(x), _CHUNK_ROWS))
+        return pa.RecordBatch.from_pylist(
+            [{"rows": len(ids), "centre": centre, "reach": reach, "ids": ids.tobytes(), "vectors": x.tobytes()}]
+        )
 
-    return rows.mapInArrow(place, "id bigint, vector array<float>, cell int, reach double")
+    def pack(batches):
+        held, parts = 0, []
+        for batch in batches:
+            at = 0
+            while at < batch.num_rows:
+                part = batch.slice(at, block_rows - held)
+                parts.append((part.column(0).to_numpy(), _matrix(part.column(1), width).astype(np.float32)))
+                at, held = at + part.num_rows, held + part.num_rows
+                if held == block_rows:
+                    yield packed(parts)
+                    held, parts = 0, []
+        if parts:
+            yield packed(parts)
+
+    placed = rows.mapInArrow(place, "id bigint, vector array<float>, cell int")
+    dealt = placed.repartitionByRange(count, "cell", F.xxhash64("id", "vector")).select("id", "vector")
+    blocks = dealt.mapInArrow(pack, "rows bigint, centre array<double>, reach double, ids binary, vectors binary")
+    return cut_lineage(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
 def near_cells(pivots: np.ndarray, asked: dict[int, float], stored: dict[int, tuple[float, int]], k: int) -> list[tuple[int, int]]:
@@ -217,49 +260,52 @@ def near_cells(pivots: np.ndarray, asked: dict[int, float], stored: dict[int, tu
     return pairs
 
 
-def _sharded_candidates(queries: DataFrame, index: DataFrame, k: int, width: int, exclude_self: bool,
-                        n_queries: int, block_rows: int, max_pivots: int = 256) -> DataFrame:
+def _sharded_candidates(queries: DataFrame | None, index: DataFrame, k: int, width: int, exclude_self: bool,
+                        block_rows: int, max_pivots: int = 256) -> DataFrame:
     """Candidates from pairs of bounded blocks of queries and index rows, without blocks too far apart to matter."""
     spark = index.sparkSession
-    n_index = index.count()
-    sample = index.orderBy(F.xxhash64("transaction_id"), "transaction_id").limit(int(min(max_pivots, max(1, n_index // 64)))).toArrow()
-    if not sample.num_rows or not n_queries:
+    n_index, copies = index.groupBy("transaction_id").count().agg(F.sum("count"), F.max("count")).first()
+    n_queries = n_index if queries is None else queries.count()
+    if not n_index or not n_queries:
         return spark.createDataFrame([], _CAND_SCHEMA)
-    pivots = np.unique(_matrix(sample.column(1).combine_chunks(), width), axis=0)
-    q = cut_lineage(_cells(queries.toDF("id", "vector"), pivots, width))
-    x = cut_lineage(_cells(index.toDF("id", "vector"), pivots, width))
-    # One row per cell reaches Spark's driver.
-    sizes = [df.groupBy("cell").agg(F.max("reach").alias("reach"), F.count("*").alias("rows")).collect() for df in (q, x)]
-    own = x.groupBy("id").count().agg(F.max("count")).first()[0] if exclude_self else 0
-    pairs = near_cells(pivots, {r.cell: r.reach for r in sizes[0]}, {r.cell: (r.reach, r.rows) for r in sizes[1]}, k + own)
-    cuts = [{r.cell: -(-r.rows // block_rows) for r in side} for side in sizes]
-    met = spark.createDataFrame([(a, b, cuts[0][a], cuts[1][b]) for a, b in pairs], "q_cell int, x_cell int, q_blocks int, x_blocks int")
-
-    def blocks(rows: DataFrame, side: str, other: str) -> DataFrame:
-        """Each row once for every block of the other side that its own block meets."""
-        return (
-            rows.withColumnRenamed("cell", f"{side}_cell")
-            .join(F.broadcast(met), f"{side}_cell")
-            .withColumn(f"{side}_block", F.pmod(F.xxhash64("id", "vector"), F.col(f"{side}_blocks")).cast("int"))
-            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-            .select("q_cell", "x_cell", "q_block", "x_block", "id", "vector")
-        )
-
-    def group(qpdf: pd.DataFrame, xpdf: pd.DataFrame) -> pd.DataFrame:
-        if len(qpdf) == 0 or len(xpdf) == 0:
-            return pd.DataFrame({"query_id": [], "transaction_id": [], "distance": []}).astype(
-                {"query_id": "int64", "transaction_id": "int64", "distance": "float64"}
-            )
-        top = TopK(qpdf["id"].to_numpy(), _matrix(qpdf["vector"], width), k, exclude_self)
-        top.offer(xpdf["id"].to_numpy(), _matrix(xpdf["vector"], width))
-        return top.result()
+    sample = index.orderBy(F.xxhash64("transaction_id"), "transaction_id").limit(int(min(max_pivots, max(1, n_index // 64)))).toArrow()
+    pivots = _tour(np.unique(_matrix(sample.column(1).combine_chunks(), width), axis=0))
+    # Enough blocks that their pairs keep all cores busy.
+    least = math.ceil(math.sqrt(3 * spark.sparkContext.defaultParallelism))
+
+    def stored(rows: DataFrame, n: int) -> DataFrame:
+        return _blocks(rows.toDF("id", "vector"), pivots, width, max(least, -(-n // block_rows)), block_rows)
+
+    x = stored(index, n_index)
+    q = x if queries is None else stored(queries, n_queries)
+    # One row per block reaches Spark's driver, without its vectors.
+    sides = [df.select("block", "centre", "reach", "rows").collect() for df in (q, x)]
+    centres = np.array([r.centre for side in sides for r in side])
+    asked = {at: r.reach for at, r in enumerate(sides[0])}
+    found = {at: (r.reach, r.rows) for at, r in enumerate(sides[1], len(asked))}
+    meets: dict[int, list[int]] = {}
+    for a, b in near_cells(centres, asked, found, k + (copies if exclude_self else 0)):
+        meets.setdefault(sides[0][a].block, []).append(sides[1][b - len(asked)].block)
+    met = spark.createDataFrame(list(meets.items()), "block bigint, meets array<bigint>")
+
+    def compare(batches):
+        for batch in batches:
+            for pair in zip(*batch.columns):
+                q_ids, q_vectors, x_ids, x_vectors = (
+                    np.frombuffer(value.as_buffer(), kind) for value, kind in zip(pair, (np.int64, np.float32) * 2)
+                )
+                top = TopK(q_ids, q_vectors.reshape(-1, width), k, exclude_self)
+                top.offer(x_ids, x_vectors.reshape(-1, width))
+                yield pa.RecordBatch.from_pandas(top.result(), preserve_index=False)
 
-    keys = ["q_cell", "x_cell", "q_block", "x_block"]
-    return blocks(q, "q", "x").groupBy(*keys).cogroup(blocks(x, "x", "q").groupBy(*keys)).applyInPandas(group, _CAND_SCHEMA)
+    asking = q.join(F.broadcast(met), "block").select("meets", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
+    # This hint has each task read one partition of either side, instead of sending vectors to all pairs.
+    pairs = asking.hint("shuffle_replicate_nl").join(x.select("block", "ids", "vectors"), F.expr("array_contains(meets, block)"))
+    return pairs.select("q_ids", "q_vectors", "ids", "vectors").mapInArrow(compare, _CAND_SCHEMA)
 
 
 def knn_join(
-    queries: DataFrame,
+    queries: DataFrame | None,
     index: DataFrame,
     k: int = 5,
     width: int = INDEX_WIDTH,
@@ -273,21 +319,20 @@ def knn_join(
     has ``transaction_id`` and ``embedding`` (valid float vectors). Repeated
     index ids and rows all take part. Each query gets ``min(k, index rows)``
     ranks ordered by distance then id; with ``exclude_self`` a query never
-    matches an index row of its own id.
+    matches an index row of its own id. Without ``queries``, every index row is
+    one, under its own id.
     """
-    ship_package(queries.sparkSession)
+    ship_package(index.sparkSession)
     cap_rows = max(1, max_broadcast_bytes // (4 * width + 8))
-    q = queries.select(F.col("query_id").cast("bigint"), F.col("qvec").cast("array<float>"))
     x = index.select(F.col("transaction_id").cast("bigint"), F.col("embedding").cast("array<float>"))
+    q = None if queries is None else queries.select(F.col("query_id").cast("bigint"), F.col("qvec").cast("array<float>"))
     if strategy not in ("auto", "broadcast", "sharded"):
         raise ValueError(f"unknown strategy {strategy!r}")
     if strategy != "sharded":
-        sample = q.limit(cap_rows + 1).toArrow()
+        sample = (x if q is None else q).limit(cap_rows + 1).toArrow()
         if sample.num_rows <= cap_rows or strategy == "broadcast":
             if sample.num_rows > cap_rows:
                 raise ValueError("query side exceeds the broadcast bound")
             cands = _broadcast_candidates(sample, x, k, width, exclude_self)
             return rank_candidates(cands, k)
-    n = q.count()
-    cands = _sharded_candidates(q, x, k, width, exclude_self, n, cap_rows)
-    return rank_candidates(cands, k)
+    return rank_candidates(_sharded_candidates(q, x, k, width, exclude_self, cap_rows), k)

@@ -136,8 +136,7 @@ def neighbour_fraud_share(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
 def index_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Five nearest other ids of every indexed id, over the current vector per id."""
     current = ix.current_vectors(ix.valid_rows(read_table(spark, data_dir, "embedding_batches")))
-    queries = current.select(F.col("transaction_id").alias("query_id"), F.col("embedding").alias("qvec"))
-    hits = knn_join(queries, current.select("transaction_id", "embedding"), k=k, exclude_self=True)
+    hits = knn_join(None, cut_lineage(current.select("transaction_id", "embedding")), k=k, exclude_self=True)
     return hits.select(
         F.col("query_id").alias("transaction_id"), "rank", F.col("transaction_id").alias("neighbour_id"), "distance"
     )

@@ -132,3 +132,21 @@ def test_cells_too_far_away_are_skipped_and_results_stay_exact(spark):
     qdf, xdf = frames(spark, x[:200], x, np.arange(200), np.arange(1_500))
     sharded = rows(knn_join(qdf, xdf, k=5, width=6, exclude_self=True, strategy="sharded", max_broadcast_bytes=32 * 60))
     assert sharded == rows(knn_join(qdf, xdf, k=5, width=6, exclude_self=True, strategy="broadcast"))
+
+
+def test_rows_that_meet_many_blocks_are_stored_once(spark):
+    rng = np.random.default_rng(21)
+    x = rng.standard_normal((300, 4)).astype(np.float32)
+    _, xdf = frames(spark, x[:1], x, [0], np.arange(300))
+    found = knn_join(None, xdf, k=3, width=4, exclude_self=True, strategy="sharded", max_broadcast_bytes=24 * 50)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "CoGroup" not in plan  # no copies of vectors for each block they meet
+    assert rows(found) == brute(np.arange(300), x, np.arange(300), x, 3, exclude_self=True)
+
+
+def test_large_and_tiny_vectors_keep_exact_order(spark):
+    rng = np.random.default_rng(22)
+    for scale in (1e18, 1e-21):
+        x = (rng.standard_normal((60, 4)) * scale).astype(np.float32)
+        qdf, xdf = frames(spark, x[:5], x, np.arange(5), np.arange(60))
+        assert rows(knn_join(qdf, xdf, k=4, width=4)) == brute(np.arange(5), x[:5], np.arange(60), x, 4)
