@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from payscope.functions.models import HashingEncoder
 from payscope.operators.knn import knn_join, near_cells
 
 
@@ -150,3 +151,13 @@ def test_large_and_tiny_vectors_keep_exact_order(spark):
         x = (rng.standard_normal((60, 4)) * scale).astype(np.float32)
         qdf, xdf = frames(spark, x[:5], x, np.arange(5), np.arange(60))
         assert rows(knn_join(qdf, xdf, k=4, width=4)) == brute(np.arange(5), x[:5], np.arange(60), x, 4)
+
+
+def test_texts_that_share_words_tie_in_blocks_as_in_one_scan(spark):
+    """Vectors of few distinct words have thousands of equal distances; the smaller id must win in every block."""
+    words = ["food", "travel", "US", "UK", "mobile", "desktop"]
+    texts = [f"{i % 40} {words[i % 2]} {words[2 + i // 2 % 2]} {words[4 + i // 4 % 2]}" for i in range(1_200)]
+    x = HashingEncoder(dim=32).encode(texts)
+    qdf, xdf = frames(spark, x[:90], x, np.arange(90), np.arange(1_200))
+    blocks = rows(knn_join(qdf, xdf, k=5, width=32, strategy="sharded", max_broadcast_bytes=136 * 200))
+    assert blocks == rows(knn_join(qdf, xdf, k=5, width=32)) == brute(np.arange(90), x[:90], np.arange(1_200), x, 5)
