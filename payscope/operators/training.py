@@ -160,14 +160,17 @@ def _epoch(features: DataFrame, state: AdamState, rate: float, batch: int, seed:
         for pdf in frames:
             if pdf.empty:
                 continue
-            a, b = (np.stack(pdf[side].to_numpy()).astype(np.float64) for side in ("a", "b"))
+            a, b = (np.stack(pdf.pop(side).to_numpy()) for side in ("a", "b"))  # floats, made doubles in small parts
             y, held_out = pdf["label"].to_numpy(np.float64), pdf["holdout"].to_numpy(bool)
             for place, rows in ((0, ~held_out), (2, held_out)):
-                totals[place : place + 2] += pair_loss(start.arrays[0], a[rows], b[rows], y[rows])
+                rows = np.flatnonzero(rows)
+                for first in range(0, len(rows), 1024):
+                    part = rows[first : first + 1024]
+                    totals[place : place + 2] += pair_loss(start.arrays[0], a[part].astype(np.float64), b[part].astype(np.float64), y[part])
             training = order.permutation(np.flatnonzero(~held_out)) if rate else ()
             for first in range(0, len(training), batch):
                 rows = training[first : first + batch]
-                _loss, grad, n = loss_and_grad(own.arrays[0], a[rows], b[rows], y[rows])
+                _loss, grad, n = loss_and_grad(own.arrays[0], a[rows].astype(np.float64), b[rows].astype(np.float64), y[rows])
                 if n:
                     own.step(grad / n, rate)
         learned = np.append(own.arrays.ravel(), own.steps) * totals[1]
