@@ -25,7 +25,9 @@ def test_resumed_run_embeds_nothing_twice(spark, sf0001, tmp_path):
     assert embed.resume_embedding(spark, sf0001, out).count() == 0
 
 
-def test_encoders_load_by_name_and_unknown_names_are_refused(spark, sf0001, tmp_path):
+def test_encoders_load_by_name_and_unknown_names_are_refused(spark, sf0001, tmp_path, monkeypatch):
+    # Other tests save encoders in the session's folder; this one starts without any.
+    monkeypatch.setattr("payscope.sources.encoders.lasting_dir", lambda _spark: str(tmp_path / "session"))
     with pytest.raises(ValueError):
         embed.embed_query_texts(spark, sf0001, "txt-enc-tuned-v2")
     turned = ProjectedEncoder.from_matrix(np.eye(384)[::-1], name="turned")
