@@ -15,9 +15,14 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def as_listed(column: str, domain: list[str]) -> Column:
-    """The listed spelling of a value, whatever its A-Z case and outer white space; null if it is not listed."""
+    """The listed spelling of a value, whatever its A-Z case and outer white space; null if it is not listed.
+
+    Values that are spelt as listed need no clean-up, and others get it once,
+    not once for every listed value.
+    """
     plain = F.translate(strip_outer_whitespace(column), _UPPER, _LOWER)
-    return F.coalesce(*(F.when(plain == value.lower(), value) for value in domain))
+    spelling = F.create_map(*(F.lit(text) for value in domain for text in (value.lower(), value)))
+    return F.when(F.col(column).isin(domain), F.col(column)).otherwise(F.try_element_at(spelling, plain))
 
 
 def row_problem() -> Column:

@@ -9,6 +9,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from payscope.functions.text import INLINE_TEMPLATE, LONG_TEMPLATE, render_prompt, strip_prompt, with_amount_text, with_row_text
+from payscope.operators.clean import as_listed
+from payscope.operators.generate import CATEGORIES
 
 
 def python_plain(x: float) -> str:
@@ -100,3 +102,10 @@ def test_squared_distance_has_no_square_root(spark):
 
     df = spark.createDataFrame([([0.0, 0.0], [3.0, 4.0])], "a array<float>, b array<float>")
     assert df.select(squared_l2("a", "b")).first()[0] == 25.0
+
+
+def test_listed_values_are_cleaned_up_once(spark):
+    """Not once for every value of the list."""
+    assert str(as_listed("category", CATEGORIES)).lower().count("regexp_replace") == 1
+    rows = spark.createDataFrame([("food",), (" FooD ",), ("fööd",), ("",), (None,)], "category string")
+    assert [r[0] for r in rows.select(as_listed("category", CATEGORIES)).collect()] == ["food", "food", None, None, None]
