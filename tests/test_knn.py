@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from payscope.functions.models import HashingEncoder
+from payscope.operators import knn
 from payscope.operators.knn import knn_join, near_cells
 
 
@@ -161,3 +162,34 @@ def test_texts_that_share_words_tie_in_blocks_as_in_one_scan(spark):
     qdf, xdf = frames(spark, x[:90], x, np.arange(90), np.arange(1_200))
     blocks = rows(knn_join(qdf, xdf, k=5, width=32, strategy="sharded", max_broadcast_bytes=136 * 200))
     assert blocks == rows(knn_join(qdf, xdf, k=5, width=32)) == brute(np.arange(90), x[:90], np.arange(1_200), x, 5)
+
+
+@pytest.mark.parametrize("words", [5, 200])
+def test_a_sample_of_the_index_spares_exact_distances(monkeypatch, words):
+    rng = np.random.default_rng(11)
+    q, x = (HashingEncoder().encode([" ".join(map(str, rng.integers(0, 40 * words, words))) for _ in range(n)]) for n in (60, 3000))
+    ranked, select = [], knn._select
+    monkeypatch.setattr(knn, "_select", lambda rows, *rest: (ranked.append(len(rows)), select(rows, *rest))[1])
+
+    def found(expected: bool) -> list:
+        top = knn.TopK(np.arange(60), q, 5)
+        if expected:
+            top.expect(x[::2], 5)
+        for at in range(0, 3000, 100):
+            top.offer(np.arange(at, at + 100), x[at : at + 100])
+        return list(top.result().itertuples(index=False, name=None))
+
+    without = found(False)
+    before = sum(ranked)
+    assert found(True) == without
+    assert sum(ranked) - before < before
+    assert [hit for hit in without if hit[0] < 3] == [(a, c, d) for a, _rank, c, d in brute(range(3), q[:3], range(3000), x, 5)]
+
+
+def test_distances_of_sparse_vectors_are_those_of_whole_ones():
+    rng = np.random.default_rng(5)
+    q, x = (np.where(rng.random((500, 40)) < 0.1, rng.standard_normal((500, 40)), 0).astype(np.float32) for _ in range(2))
+    q[0] = x[1] = 0
+    for rows in (slice(None), slice(0, 1), slice(1, 2), slice(2, 3)):
+        assert (knn._filled_distances(knn._filled(q[rows]), knn._filled(x[rows])) == knn._exact_distances(q[rows], x[rows])).all()
+    assert knn._filled(np.ones((2, 40), np.float32)) is None
