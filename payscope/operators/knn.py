@@ -36,9 +36,10 @@ from pyspark.sql import types as T
 from payscope.schemas import INDEX_WIDTH
 from payscope.session import cut_lineage, ship_package
 
-# Largest query matrix (float32 bytes) shipped to every executor by broadcast, and largest block of vectors.
-# Every Python worker holds one or two of them.
-MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+# Largest query matrix (float32 bytes) shipped to every executor by broadcast.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# Largest block of vectors where both sides are cut; every Python worker holds two of them.
+MAX_BLOCK_BYTES = 8 * 1024 * 1024
 # Index rows compared at a time, and elements of one matrix of distances or differences.
 _CHUNK_ROWS = 4096
 _BLOCK_ELEMENTS = 1 << 20
@@ -371,7 +372,8 @@ def _sharded_candidates(queries: DataFrame | None, index: DataFrame, k: int, wid
     meets: dict[int, list[int]] = {}
     for a, b in near_cells(centres, asked, found, needed):
         meets.setdefault(sides[0][a].block, []).append(sides[1][b - len(asked)].block)
-    met = spark.createDataFrame(list(meets.items()), "block bigint, meets array<bigint>")
+    # As an Arrow table it needs no Python workers of its own.
+    met = spark.createDataFrame(pa.table({"block": pa.array(meets, pa.int64()), "meets": pa.array(meets.values(), pa.list_(pa.int64()))}))
 
     def compare(batches):
         for batch in batches:
@@ -411,6 +413,7 @@ def knn_join(
     """
     ship_package(index.sparkSession)
     cap_rows = max(1, max_broadcast_bytes // (4 * width + 8))
+    block_rows = max(1, min(max_broadcast_bytes, MAX_BLOCK_BYTES) // (4 * width + 8))
     x = index.select(F.col("transaction_id").cast("bigint"), F.col("embedding").cast("array<float>"))
     q = None if queries is None else queries.select(F.col("query_id").cast("bigint"), F.col("qvec").cast("array<float>"))
     if strategy not in ("auto", "broadcast", "sharded"):
@@ -422,4 +425,4 @@ def knn_join(
                 raise ValueError("query side exceeds the broadcast bound")
             cands = _broadcast_candidates(sample, x, k, width, exclude_self)
             return rank_candidates(cands, k)
-    return rank_candidates(_sharded_candidates(q, x, k, width, exclude_self, cap_rows), k)
+    return rank_candidates(_sharded_candidates(q, x, k, width, exclude_self, block_rows), k)
