@@ -25,6 +25,23 @@ def test_resumed_run_embeds_nothing_twice(spark, sf0001, tmp_path):
     assert embed.resume_embedding(spark, sf0001, out).count() == 0
 
 
+def in_order(df, column: str) -> bool:
+    """Whether every task has its rows in the order of a column."""
+    parts = [[row[0] for row in part] for part in df.select(column).rdd.glom().collect()]
+    assert max(len(set(part)) for part in parts) > 1
+    return all(part == sorted(part) for part in parts)
+
+
+def payments(spark, n: int):
+    columns = "cast(hash(id) as bigint) transaction_id", "7 user_id", "1.5D amount", "'food' category", "'US' country", "'web' device_type"
+    return spark.range(n).selectExpr(*columns)
+
+
+def test_rows_get_vectors_in_the_order_of_their_batches(spark):
+    """Otherwise the writer would sort whole vectors."""
+    assert in_order(embed.range_batches(payments(spark, 500), range_size=10**9), "batch_id")
+
+
 def test_encoders_load_by_name_and_unknown_names_are_refused(spark, sf0001, tmp_path, monkeypatch):
     # Other tests save encoders in the session's folder; this one starts without any.
     monkeypatch.setattr("payscope.sources.encoders.lasting_dir", lambda _spark: str(tmp_path / "session"))
