@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from payscope.operators.explore import range_of
 from payscope.functions.models import HashingEncoder, ProjectedEncoder
@@ -42,6 +43,16 @@ def test_rows_get_vectors_in_the_order_of_their_batches(spark):
     assert in_order(embed.range_batches(payments(spark, 500), range_size=10**9), "batch_id")
 
 
+def test_rows_get_vectors_in_the_order_of_their_buckets(spark, tmp_path, monkeypatch):
+    """Otherwise the writer would sort whole vectors."""
+    payments(spark, 500).write.parquet(str(tmp_path / "transactions.parquet"))
+    written = []
+    monkeypatch.setattr(embed.store, "write_wide_buckets", lambda wide, root: written.append(wide))
+    monkeypatch.setattr(embed.store, "read_wide_buckets", lambda _spark, root: written[0].withColumn("embedding", F.array("emb_0")))
+    embed.embed_transactions_wide(spark, str(tmp_path))
+    assert in_order(written[0], "bucket")
+
+
 def test_encoders_load_by_name_and_unknown_names_are_refused(spark, sf0001, tmp_path, monkeypatch):
     # Other tests save encoders in the session's folder; this one starts without any.
     monkeypatch.setattr("payscope.sources.encoders.lasting_dir", lambda _spark: str(tmp_path / "session"))
