@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from payscope.operators.explore import range_of
 from payscope.functions.models import HashingEncoder, ProjectedEncoder
 from payscope.plans import embed
+from payscope.schemas import EMBEDDING_BATCHES
 from payscope.sources.encoders import load_encoder, save_encoder
 from payscope.sources.tables import scan_transactions, table_path
 
@@ -53,6 +54,12 @@ def test_rows_get_vectors_in_the_order_of_their_buckets(spark, tmp_path, monkeyp
     assert in_order(written[0], "bucket")
 
 
+def test_resumed_rows_get_vectors_in_the_order_of_their_batches(spark):
+    """Otherwise the writer would sort whole vectors."""
+    none = spark.createDataFrame([], EMBEDDING_BATCHES)
+    assert in_order(embed.resume_batches(payments(spark, 500), none, range_size=10**8), "batch_id")
+
+
 def test_encoders_load_by_name_and_unknown_names_are_refused(spark, sf0001, tmp_path, monkeypatch):
     # Other tests save encoders in the session's folder; this one starts without any.
     monkeypatch.setattr("payscope.sources.encoders.lasting_dir", lambda _spark: str(tmp_path / "session"))
